@@ -60,3 +60,8 @@ def is_json(col: Column | str) -> Column:
 def meta_get(meta: Column | str, key: str) -> Column:
     """A request-metadata value, null when the key is absent."""
     return F.try_element_at(_c(meta), F.lit(key))
+
+
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")

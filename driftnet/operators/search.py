@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftnet.functions.analysis import default_tokens, han_grams, over_elements
+from driftnet.functions.text import empty_strings
 
 K1, B = 1.2, 0.75
 
@@ -35,7 +36,7 @@ ALIASES = {
 }
 DEFAULT_FIELD = "title"
 
-_EMPTY = F.array().cast("array<string>")
+
 
 
 def _field_tokens(docs: DataFrame) -> Column:
@@ -44,10 +45,10 @@ def _field_tokens(docs: DataFrame) -> Column:
         toks = over_elements(F.col(f), default_tokens) if f in ARRAY_FIELDS else default_tokens(F.col(f))
         entries.append(F.struct(F.lit(f).alias("field"), toks.alias("tokens")))
     for f in HAN_FIELDS:
-        toks = over_elements(F.col(f), han_grams) if f in ARRAY_FIELDS else F.coalesce(han_grams(F.col(f)), _EMPTY)
+        toks = over_elements(F.col(f), han_grams) if f in ARRAY_FIELDS else F.coalesce(han_grams(F.col(f)), empty_strings())
         entries.append(F.struct(F.lit(f"{f}.cn").alias("field"), toks.alias("tokens")))
     for f in KEYWORD_FIELDS:
-        entries.append(F.struct(F.lit(f).alias("field"), F.coalesce(F.col(f), _EMPTY).alias("tokens")))
+        entries.append(F.struct(F.lit(f).alias("field"), F.coalesce(F.col(f), empty_strings()).alias("tokens")))
     return F.array(*entries)
 
 
