@@ -79,3 +79,25 @@ def dense_positions(df: DataFrame, order: Sequence[str], bucket: Column, start:
         .withColumn("_pos", F.col("_off") + F.row_number().over(within) - 1 + start_col)
         .drop("_off")
     )
+
+
+def prior_max(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column | str], src: Column | str, out: str) -> DataFrame:
+    """Add ``out``: the maximum of ``src`` over the strictly earlier rows of each key.
+
+    Like ``bucketed_scan``, the carried value of earlier buckets comes from a small table of
+    per-bucket maxima, so a hot key is spread over its buckets. Null for a key's first row.
+    """
+    keys = list(keys)
+    staged = df.withColumn("_pv", src if isinstance(src, Column) else F.col(src))
+    totals = staged.groupBy(*keys, bucket).agg(F.max("_pv").alias("_pt"))
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*keys, bucket, F.max("_pt").over(before).alias("_pc"))
+    within = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = staged.join(carried, [*keys, bucket], "inner")
+    return joined.withColumn(out, F.greatest(F.max("_pv").over(within), F.col("_pc"))).drop("_pv", "_pc")
+
+
+def segment_ids(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column | str], start: Column | str, out: str = "_seg") -> DataFrame:
+    """Add ``out``: the number of segment starts (``start`` true) up to each row of its key."""
+    flag = (start if isinstance(start, Column) else F.col(start)).cast("long")
+    return bucketed_scan(df, keys, bucket, order, sums={out: flag})
