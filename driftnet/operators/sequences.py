@@ -381,7 +381,8 @@ def merge3(base: list[str], mine: list[str], theirs: list[str]) -> tuple[list[st
     return out, conflicts
 
 
-def _lines(text) -> list[str]:
+def text_lines(text) -> list[str]:
+    """A text as its list of lines; null is no lines."""
     return [] if text is None or (isinstance(text, float) and pd.isna(text)) else str(text).split("\n")
 
 
@@ -396,11 +397,11 @@ def replay_document(pdf: pd.DataFrame) -> pd.DataFrame:
     syncs = conflicts = 0
     for action, client, text in zip(pdf["action"], pdf["client"], pdf["text"]):
         if action == "create":
-            master = _lines(text)
+            master = text_lines(text)
         elif action == "open":
             bases[client] = list(master)
         elif action == "sync":
-            merged, c = merge3(bases.get(client, master), _lines(text), master)
+            merged, c = merge3(bases.get(client, master), text_lines(text), master)
             master = merged
             bases[client] = list(merged)
             syncs += 1

@@ -148,27 +148,72 @@ def run_pages_to_text(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("seq", strip_tags("body").alias("text"))
 
 
+class MovieCatalogJob:
+    """The stored tables of the crawl-to-catalog job under ``root`` and the step of one run.
+
+    Every table commits by run id, so repeating a run after a stop writes nothing twice. The
+    catalog keeps each record's own fields; listing fields are merged when the catalog is
+    read, so a listing that arrives in a later run still reaches the export.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.progress = RunStore(spark, f"{root}/progress", T.StructType([T.StructField("seq", T.LongType())]))
+        self.quarantine = RunStore(
+            spark, f"{root}/quarantine", T.StructType([T.StructField("seq", T.LongType()), T.StructField("reason", T.StringType())])
+        )
+        self.queues = RunStore(spark, f"{root}/queues", T.StructType(list(_ROUTE_FIELDS)))
+        self.listings = RunStore(spark, f"{root}/listings", LISTING_SCHEMA)
+        self.frontier = RunStore(spark, f"{root}/frontier", _FRONTIER_SCHEMA)
+        self.catalog = RunStore(spark, f"{root}/catalog", MOVIE_SCHEMA)
+        self.export = RunStore(spark, f"{root}/export", _EXPORT_SCHEMA)
+        self.counts = RunStore(spark, f"{root}/export_counts", _COUNTS_SCHEMA)
+
+    def run(self, run: int, batch: DataFrame, last_seq: int | None = None) -> None:
+        """Validate, route and extract ``batch``, append its new ids, and replace the export."""
+        checked = crawl.ingest_responses(batch)
+        self.quarantine.commit(run, checked.where(~F.col("valid")).select("seq", "reason"))
+        valid = batch.join(checked.where("valid").select("seq"), "seq", "left_semi")
+        routed = crawl.route_responses(valid)
+        self.queues.commit(run, routed.where(F.col("action").isin("retry", "backoff")))
+        parse = valid.join(routed.where(F.col("action") == "parse").select("seq"), "seq", "left_semi")
+        self.listings.commit(run, crawl.explode_listings(parse))
+        known = self.catalog.read().select("doc_id").unionByName(catalog_ids(parse)).distinct()
+        self.frontier.commit(run, crawl.crawl_frontier(crawl.listing_pages(parse), known))
+        self.catalog.commit(run, movies.insert_new(self.catalog.read(), extracted(parse, None)))
+        export_obs = Observation(f"export_counts_{run}")
+        exported, _rejects = movies.export_catalog(self.stored(), export_obs)
+        if self.export.commit(run, exported, kind="snapshot"):
+            numbers = export_obs.get
+            report = self.spark.createDataFrame([(numbers.get("processed", 0), numbers.get("total", 0))], _COUNTS_SCHEMA)
+            self.counts.commit(run, report)
+        self.progress.commit(run, None, kind="progress", last_seq=last_seq)
+
+    def stored(self) -> DataFrame:
+        """The catalog with url, title and rate filled from the latest listing element."""
+        return movies.with_listing(self.catalog.read(), self.listings.read())
+
+    def result(self) -> dict[str, DataFrame]:
+        return {
+            "catalog": self.stored(),
+            "export": self.export.read(latest_only=True),
+            "frontier": self.frontier.read(),
+            "queues": self.queues.read(),
+            "quarantine": self.quarantine.read(),
+            "counts": self.counts.read(),
+        }
+
+
 def build_movie_catalog(
     spark: SparkSession, responses: DataFrame, root: str, bounds: Sequence[int | None] = (None,)
 ) -> dict[str, DataFrame]:
     """Run the crawl-to-catalog job over ``responses`` in runs ending at each seq of ``bounds``.
 
-    Every run reads only the rows after the last committed seq, writes its quarantine, retry
-    and backoff queues, listings and frontier, appends new ids to the catalog, and replaces
-    the export with a new snapshot. Each table commits by run id, so repeating a run after
-    a stop writes nothing twice, and the job resumes from the last committed seq. The
-    catalog keeps each record's own fields; listing fields are merged at export time, so a
-    listing that arrives in a later run still reaches the export.
+    Every run reads only the rows after the last committed seq, so the job resumes from
+    there after a stop, and a repeated run changes nothing.
     """
-    progress = RunStore(spark, f"{root}/progress", T.StructType([T.StructField("seq", T.LongType())]))
-    quarantine = RunStore(spark, f"{root}/quarantine", T.StructType([T.StructField("seq", T.LongType()), T.StructField("reason", T.StringType())]))
-    queues = RunStore(spark, f"{root}/queues", T.StructType([T.StructField(c.name, c.dataType) for c in _ROUTE_FIELDS]))
-    listings = RunStore(spark, f"{root}/listings", LISTING_SCHEMA)
-    frontier = RunStore(spark, f"{root}/frontier", _FRONTIER_SCHEMA)
-    catalog = RunStore(spark, f"{root}/catalog", MOVIE_SCHEMA)
-    export = RunStore(spark, f"{root}/export", _EXPORT_SCHEMA)
-    counts = RunStore(spark, f"{root}/export_counts", _COUNTS_SCHEMA)
-    last = progress.last()
+    job = MovieCatalogJob(spark, root)
+    last = job.progress.last()
     start_run = (last["run"] + 1) if last else 0
     lo = last["last_seq"] if last else None
     for run, hi in list(enumerate(bounds))[start_run:]:
@@ -177,34 +222,10 @@ def build_movie_catalog(
             batch = batch.where(F.col("seq") > lo)
         if hi is not None:
             batch = batch.where(F.col("seq") <= hi)
-        checked = crawl.ingest_responses(batch)
-        quarantine.commit(run, checked.where(~F.col("valid")).select("seq", "reason"))
-        valid = batch.join(checked.where("valid").select("seq"), "seq", "left_semi")
-        routed = crawl.route_responses(valid)
-        queues.commit(run, routed.where(F.col("action").isin("retry", "backoff")))
-        parse = valid.join(routed.where(F.col("action") == "parse").select("seq"), "seq", "left_semi")
-        listings.commit(run, crawl.explode_listings(parse))
-        known = catalog.read().select("doc_id").unionByName(catalog_ids(parse)).distinct()
-        frontier.commit(run, crawl.crawl_frontier(crawl.listing_pages(parse), known))
-        catalog.commit(run, movies.insert_new(catalog.read(), extracted(parse, None)))
-        full = movies.with_listing(catalog.read(), listings.read())
-        export_obs = Observation(f"export_counts_{run}")
-        exported, _rejects = movies.export_catalog(full, export_obs)
-        if export.commit(run, exported, kind="snapshot"):
-            numbers = export_obs.get
-            report = spark.createDataFrame([(numbers.get("processed", 0), numbers.get("total", 0))], _COUNTS_SCHEMA)
-            counts.commit(run, report)
         seen = batch.agg(F.max("seq")).first()[0]
         lo = hi if hi is not None else (seen if seen is not None else lo)
-        progress.commit(run, None, kind="progress", last_seq=lo)
-    return {
-        "catalog": movies.with_listing(catalog.read(), listings.read()),
-        "export": export.read(latest_only=True),
-        "frontier": frontier.read(),
-        "queues": queues.read(),
-        "quarantine": quarantine.read(),
-        "counts": counts.read(),
-    }
+        job.run(run, batch, lo)
+    return job.result()
 
 
 _ROUTE_FIELDS = [

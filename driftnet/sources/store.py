@@ -34,6 +34,10 @@ class RunStore:
         self.schema = schema
         self._known: list[dict] | None = None
 
+    def refresh(self) -> None:
+        """Forget the cached commit log, e.g. after another writer committed."""
+        self._known = None
+
     def commits(self) -> list[dict]:
         """Committed runs in run order (the log holds one small row per run)."""
         if self._known is not None:
