@@ -150,6 +150,8 @@ def tfidf(docs: DataFrame, max_features: int = 10_000) -> DataFrame:
 
 
 TARGETS = ["gender", "age", "region"]
+# L-BFGS iterations per model; held-out accuracy is flat well before this.
+MAX_ITER = 50
 
 
 def feature_vectors(docs: DataFrame, max_features: int = 10_000) -> DataFrame:
@@ -182,25 +184,36 @@ def predict_attributes(features: DataFrame, labels: DataFrame, targets: list[str
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import IndexToString, StringIndexer
 
+    from concurrent.futures import ThreadPoolExecutor
+
     data = features.join(labels.select("split", "uid", *targets), ["split", "uid"], "left")
     valid = data.where(F.col("split") == "valid").select("uid", "features", *targets)
-    out = valid.select("uid", *targets)
-    for target in targets:
+
+    def fit(target: str) -> DataFrame | None:
         known = F.col(target).isNotNull() & (F.col(target) != "")
         train = data.where(known).select("features", F.col(target).alias("_y"))
         n = train.count()
         if n == 0:
-            continue
+            return None
         indexer = StringIndexer(inputCol="_y", outputCol="label").fit(train)
-        indexed = indexer.transform(train)
         model = LogisticRegression(
-            regParam=1.0 / n, elasticNetParam=0.0, standardization=False, family="multinomial", maxIter=200
-        ).fit(indexed)
+            regParam=1.0 / n, elasticNetParam=0.0, standardization=False, family="multinomial", maxIter=MAX_ITER
+        ).fit(indexer.transform(train))
         unknown = valid.where(~known).select("uid", "features")
-        predicted = IndexToString(inputCol="prediction", outputCol=f"_p_{target}", labels=indexer.labels).transform(
+        return IndexToString(inputCol="prediction", outputCol=f"_p_{target}", labels=indexer.labels).transform(
             model.transform(unknown)
         ).select("uid", f"_p_{target}")
-        out = out.join(predicted, "uid", "left").withColumn(target, F.coalesce(F.nullif(F.col(target), F.lit("")), F.col(f"_p_{target}"))).drop(f"_p_{target}")
+
+    # The three models share the cached features and are fitted as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        predicted = dict(zip(targets, pool.map(fit, targets)))
+    out = valid.select("uid", *targets)
+    for target in targets:
+        if predicted[target] is None:
+            continue
+        out = out.join(predicted[target], "uid", "left").withColumn(
+            target, F.coalesce(F.nullif(F.col(target), F.lit("")), F.col(f"_p_{target}"))
+        ).drop(f"_p_{target}")
     return out.select("uid", *targets)
 
 

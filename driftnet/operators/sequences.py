@@ -132,20 +132,13 @@ def admission_rate(decisions: DataFrame, key: str = "host", ts: str = "ts", orde
 # ---------------------------------------------------------------- label smoothing
 
 
-def _with_context(frames: DataFrame, key: str, order: str, context: int) -> DataFrame:
-    """Rows tagged with ``_b`` (their own bucket of ``order``) plus, for every bucket, copies
-    of the last ``context`` rows of the previous non-empty bucket (``_ctx`` true)."""
-    staged = frames.withColumn("_own", F.floor(F.col(order) / F.lit(SEQ_BUCKET)).cast("long"))
-    buckets = staged.select(key, "_own").distinct()
-    nxt = buckets.select(key, "_own", F.lead("_own").over(Window.partitionBy(key).orderBy("_own")).alias("_next"))
-    tail = staged.withColumn(
-        "_rdesc", F.row_number().over(Window.partitionBy(key, "_own").orderBy(F.col(order).desc()))
-    ).where(F.col("_rdesc") <= context).drop("_rdesc")
-    copies = tail.join(nxt.where(F.col("_next").isNotNull()), [key, "_own"]).select(
-        *frames.columns, F.col("_next").alias("_b"), F.lit(True).alias("_ctx")
-    )
-    own = staged.select(*frames.columns, F.col("_own").alias("_b"), F.lit(False).alias("_ctx"))
-    return own.unionByName(copies)
+def _with_context(numbered: DataFrame, key: str, context: int) -> DataFrame:
+    """Rows tagged with ``_b``, their bucket of the dense frame number ``_n``, plus copies of
+    the last ``context`` frames of each bucket placed in the next bucket (``_ctx`` true)."""
+    size = max(SEQ_BUCKET, context + 1)
+    staged = numbered.withColumn("_b", F.floor(F.col("_n") / F.lit(size)).cast("long"))
+    copies = staged.where(F.pmod(F.col("_n"), F.lit(size)) >= size - context).withColumn("_b", F.col("_b") + 1)
+    return staged.withColumn("_ctx", F.lit(False)).unionByName(copies.withColumn("_ctx", F.lit(True)))
 
 
 def _buffer_mode(codes: Column, n: Column) -> Column:
@@ -177,15 +170,15 @@ def smooth_labels(frames: DataFrame, key: str = "device", order: str = "seq", co
     differs from the previous frame's (the first frame is compared with -1).
 
     Frames are numbered per key in ``order`` (repeated ``(key, order)`` rows are copies).
-    Windows run per bucket of ``order`` with the previous bucket's last five frames copied
-    in, so each frame sees its four predecessors and their predecessor's window.
+    Windows run per bucket of frame numbers with the previous bucket's last five frames
+    copied in, so each frame sees its four predecessors and their predecessor's window.
     """
     distinct = frames.dropDuplicates([key, order]).select(key, order, code)
     numbered = bucketed_scan(
         distinct.withColumn("_nb", F.floor(F.col(order) / F.lit(SEQ_BUCKET)).cast("long")),
         [key], "_nb", [order], sums={"_n": F.lit(1).cast("long")},
     ).withColumn("_n", F.col("_n") - 1).drop("_nb")
-    rows = _with_context(numbered, key, order, BUFFER)
+    rows = _with_context(numbered, key, BUFFER)
     w = Window.partitionBy(key, "_b").orderBy(order)
     windowed = rows.withColumn("_codes", F.collect_list(code).over(w.rowsBetween(-(BUFFER - 1), 0)))
     smoothed = windowed.withColumn("smoothed", _buffer_mode(F.col("_codes"), F.col("_n")).cast("int"))

@@ -14,5 +14,15 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    root = os.environ["TEST_DATA_DIR"]
-    return f"{root}/sf0.01"
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def small_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return f"{os.environ['TEST_DATA_DIR']}/odd"
