@@ -76,3 +76,20 @@ select * from t where not exists (
   select 1 from u where u.follower = t.owner and u.followee = t.author
     and u.from_ts is not null and t.ts >= u.from_ts and t.ts < u.to_ts)
 """
+
+POSTS_SINCE_SQL = """
+with p as (select distinct tid, uid, ts from posts where ts >= timestamp '2026-03-01 00:00:00')
+select uid, cast(row_number() over (partition by uid order by ts desc, tid desc) as integer) rank, tid, ts from p
+"""
+
+TOMBSTONED_TIMELINES_SQL = f"""
+with t as ({PUSHED_TIMELINES_SQL})
+select * from t where tid not in (select tid from posts where body = '')
+"""
+
+HYDRATED_PAGES_SQL = f"""
+with h as ({HOME_TIMELINE_PAGES_SQL}),
+r as (select owner, pos, tid from h union all select distinct owner, 0, -1 from h),
+p as (select distinct tid, uid, body, ts, location, original from posts)
+select r.owner, r.pos, r.tid, p.uid, p.body, p.ts, p.location, p.original from r left join p using (tid)
+"""
