@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,12 +97,7 @@ def route_responses(responses: DataFrame) -> DataFrame:
     return routed.select("seq", "url", "spider", "status", "action", not_before.alias("not_before"))
 
 
-def listing_pages(responses: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """Parsed movie listing pages: ``(seq, url, tag, offset, data)``; unparseable bodies are dropped.
-
-    When ``observation`` is given it receives ``rejected``, the count of listing responses
-    whose body is not a JSON object with a data array.
-    """
+def _parsed_listings(responses: DataFrame) -> DataFrame:
     pages = ok_spider(responses, "movie_list")
     parsed = pages.select(
         "seq",
@@ -111,10 +106,18 @@ def listing_pages(responses: DataFrame, observation: Observation | None = None)
         meta_get("meta", "offset").try_cast("int").alias("offset"),
         F.from_json("body", LISTING_SCHEMA)["data"].alias("data"),
         is_json_object("body").alias("_obj"),
-    ).withColumn("_ok", F.col("_obj") & F.col("data").isNotNull())
-    if observation is not None:
-        parsed = parsed.observe(observation, F.count_if(~F.col("_ok")).alias("rejected"))
-    return parsed.where("_ok").select("seq", "url", "tag", "offset", "data")
+    )
+    return parsed.withColumn("_ok", F.col("_obj") & F.col("data").isNotNull())
+
+
+def listing_pages(responses: DataFrame) -> DataFrame:
+    """Parsed movie listing pages: ``(seq, url, tag, offset, data)``; unparseable bodies are dropped."""
+    return _parsed_listings(responses).where("_ok").select("seq", "url", "tag", "offset", "data")
+
+
+def listing_reject_count(responses: DataFrame) -> DataFrame:
+    """One row, ``rejected``: listing responses whose body is not a JSON object with a data array."""
+    return _parsed_listings(responses).agg(F.count_if(~F.col("_ok")).alias("rejected"))
 
 
 def listing_rejects(responses: DataFrame) -> DataFrame:
@@ -123,12 +126,12 @@ def listing_rejects(responses: DataFrame) -> DataFrame:
     return pages.join(listing_pages(responses).select("seq"), "seq", "left_anti")
 
 
-def explode_listings(responses: DataFrame, observation: Observation | None = None) -> DataFrame:
+def explode_listings(responses: DataFrame) -> DataFrame:
     """One row per listed movie: ``(seq, pos, tag, offset, movie_id, url, title, rate)``.
 
     Ids, urls and titles are kept as given; an empty or non-numeric rate is null.
     """
-    pages = listing_pages(responses, observation)
+    pages = listing_pages(responses)
     rows = pages.select("seq", "tag", "offset", F.posexplode("data").alias("pos", "_e"))
     return rows.select(
         "seq",

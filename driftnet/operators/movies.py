@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -210,20 +210,23 @@ def insert_new(target: DataFrame | None, batch: DataFrame, key: str = "doc_id",
     return fresh.join(target.select(key).distinct(), key, "left_anti")
 
 
-def export_catalog(catalog: DataFrame, observation: Observation | None = None) -> tuple[DataFrame, DataFrame]:
-    """Search-ready rows and rejects (no ``doc_id`` or no title) of the stored catalog.
-
-    When ``observation`` is given it receives ``processed`` (exported rows) and ``total``.
-    """
+def _flag_exportable(catalog: DataFrame) -> DataFrame:
     cleaned = clean_movies(catalog.drop("seq", "cover", "cover_x", "cover_y", "star"))
-    flagged = cleaned.withColumn("_ok", F.col("doc_id").isNotNull() & F.col("title").isNotNull())
-    if observation is not None:
-        flagged = flagged.observe(
-            observation, F.count_if("_ok").alias("processed"), F.count(F.lit(1)).alias("total")
-        )
+    return cleaned.withColumn("_ok", F.col("doc_id").isNotNull() & F.col("title").isNotNull())
+
+
+def export_catalog(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search-ready rows and rejects (no ``doc_id`` or no title) of the stored catalog."""
+    flagged = _flag_exportable(catalog)
     return flagged.where("_ok").select(*EXPORT_COLUMNS), flagged.where(~F.col("_ok")).drop("_ok")
 
 
+def export_counts(catalog: DataFrame) -> DataFrame:
+    """One row: ``processed`` (exported rows) and ``total`` (catalog rows)."""
+    flagged = _flag_exportable(catalog)
+    return flagged.agg(F.count_if("_ok").alias("processed"), F.count(F.lit(1)).alias("total"))
+
+
 # Facets of the listing crawl: nation tags, genre tags and kind tags, in crawl order.
 NATIONS = "大陆 美国 香港 台湾 日本 韩国 英国 法国 德国 意大利 西班牙 印度 泰国 俄罗斯 伊朗 加拿大 澳大利亚 爱尔兰 瑞典 巴西 丹麦".split()
 GENRES = "剧情 爱情 喜剧 科幻 动作 悬疑 犯罪 恐怖 青春 励志 战争 文艺 黑色幽默 传记 情色 暴力 音乐 家庭".split()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,8 +79,10 @@ def run_route_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_explode_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Listed movies of every listing page; the reject count is observed as ``listing_rejects``."""
-    return crawl.explode_listings(responses_of(spark, folder), Observation("listing_rejects"))
+    """Listed movies of every listing page; the count of rejected listing bodies is written."""
+    responses = responses_of(spark, folder)
+    crawl.listing_reject_count(responses).write.mode("errorifexists").json(work_dir(spark, "listing_rejects"))
+    return crawl.explode_listings(responses)
 
 
 def run_crawl_next_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,15 +121,23 @@ def stored_catalog(responses: DataFrame) -> DataFrame:
 
 
 def run_insert_new_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """The catalog after appending every new id, in one run over the whole log."""
-    result = build_movie_catalog(spark, responses_of(spark, folder), work_dir(spark, "movie_catalog"))
-    return result["catalog"].select("doc_id", "seq", "title", "rate", "genres", "release_date", "summary")
+    """Append every new id of the whole log to a catalog store (one run; a repeat appends nothing)."""
+    responses = responses_of(spark, folder)
+    store = RunStore(spark, f"{work_dir(spark, 'movie_catalog')}/catalog", MOVIE_SCHEMA)
+    store.commit(0, movies.insert_new(store.read(), extracted(responses, None)))
+    stored = movies.with_listing(store.read(), crawl.explode_listings(responses))
+    return stored.select("doc_id", "seq", "title", "rate", "genres", "release_date", "summary")
 
 
 def run_export_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Search-ready export of the stored catalog (with processed and total counts)."""
-    result = build_movie_catalog(spark, responses_of(spark, folder), work_dir(spark, "movie_catalog"))
-    return result["export"]
+    """Replace the export table with the cleaned catalog; rejects and counts are written beside it."""
+    out = work_dir(spark, "catalog_export")
+    stored = stored_catalog(responses_of(spark, folder))
+    exported, rejects = movies.export_catalog(stored)
+    exported.write.mode("overwrite").parquet(f"{out}/export")
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    movies.export_counts(stored).write.mode("overwrite").json(f"{out}/counts")
+    return spark.read.parquet(f"{out}/export")
 
 
 def run_movie_catalog_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,6 +178,9 @@ class MovieCatalogJob:
         self.catalog = RunStore(spark, f"{root}/catalog", MOVIE_SCHEMA)
         self.export = RunStore(spark, f"{root}/export", _EXPORT_SCHEMA)
         self.counts = RunStore(spark, f"{root}/export_counts", _COUNTS_SCHEMA)
+        self.export_rejects = RunStore(
+            spark, f"{root}/export_rejects", T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("title", T.StringType())])
+        )
 
     def run(self, run: int, batch: DataFrame, last_seq: int | None = None) -> None:
         """Validate, route and extract ``batch``, append its new ids, and replace the export."""
@@ -181,12 +194,10 @@ class MovieCatalogJob:
         known = self.catalog.read().select("doc_id").unionByName(catalog_ids(parse)).distinct()
         self.frontier.commit(run, crawl.crawl_frontier(crawl.listing_pages(parse), known))
         self.catalog.commit(run, movies.insert_new(self.catalog.read(), extracted(parse, None)))
-        export_obs = Observation(f"export_counts_{run}")
-        exported, _rejects = movies.export_catalog(self.stored(), export_obs)
-        if self.export.commit(run, exported, kind="snapshot"):
-            numbers = export_obs.get
-            report = self.spark.createDataFrame([(numbers.get("processed", 0), numbers.get("total", 0))], _COUNTS_SCHEMA)
-            self.counts.commit(run, report)
+        exported, rejects = movies.export_catalog(self.stored())
+        self.export.commit(run, exported, kind="snapshot")
+        self.export_rejects.commit(run, rejects.select("doc_id", "title"), kind="snapshot")
+        self.counts.commit(run, movies.export_counts(self.stored()))
         self.progress.commit(run, None, kind="progress", last_seq=last_seq)
 
     def stored(self) -> DataFrame:
@@ -201,6 +212,7 @@ class MovieCatalogJob:
             "queues": self.queues.read(),
             "quarantine": self.quarantine.read(),
             "counts": self.counts.read(),
+            "export_rejects": self.export_rejects.read(latest_only=True),
         }
 
 

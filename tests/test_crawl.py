@@ -60,12 +60,10 @@ def test_listing_rejects_are_counted(spark):
         (2, t, "u", 200, '{"data":[', {"spider": "movie_list"}),
         (3, t, "u", 200, '[1,2]', {"spider": "movie_list"}),
     ]
-    from pyspark.sql import Observation
-
-    obs = Observation("rejects")
-    out = sorted(crawl.explode_listings(_responses(spark, rows), obs).collect(), key=lambda r: r["pos"])
+    responses = _responses(spark, rows)
+    out = sorted(crawl.explode_listings(responses).collect(), key=lambda r: r["pos"])
     assert [(r["movie_id"], r["title"], r["rate"], r["offset"]) for r in out] == [("1", " T ", None, 20), ("2", None, 7.5, 20)]
-    assert obs.get["rejected"] == 2
+    assert crawl.listing_reject_count(responses).first()["rejected"] == 2
 
 
 def test_clean_movies_example(spark):
