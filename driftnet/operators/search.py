@@ -164,9 +164,10 @@ def boolean_search(clauses: DataFrame, scored: DataFrame, doc_ids: DataFrame) ->
 
     A hit matches every must clause and no must_not clause, and at least one should clause
     when there is no must clause. The score sums matched must and should clause scores. A
-    query made only of must_not clauses returns every other document with score 0; that
-    result is by definition one row per (query, document), so it is a cross product of
-    those queries with the catalog.
+    query made only of must_not clauses returns every other document with score 0. That
+    answer has one row per catalog document, so it is built as an equi-join on a document
+    bucket: each such query is repeated once per bucket and meets only that bucket's
+    documents, which spreads the output over ``buckets`` tasks.
     """
     shape = clauses.groupBy("query_id").agg(
         F.count_if(F.col("occur") == "must").alias("_must"),
@@ -185,7 +186,11 @@ def boolean_search(clauses: DataFrame, scored: DataFrame, doc_ids: DataFrame) ->
     ).select("query_id", "doc_id", "score")
     negative_only = shape.where((F.col("_must") == 0) & (F.col("_should") == 0) & (F.col("_not") > 0)).select("query_id")
     excluded = matched.where(F.col("occur") == "must_not").select("query_id", "doc_id").distinct()
-    everything = negative_only.crossJoin(doc_ids.select("doc_id").distinct())
+    setting = clauses.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    buckets = int(setting) if setting.isdigit() else 200
+    docs = doc_ids.select("doc_id").distinct().withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+    fanned = negative_only.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    everything = fanned.join(docs, "_bucket").drop("_bucket")
     rest = everything.join(excluded, ["query_id", "doc_id"], "left_anti").select(
         "query_id", "doc_id", F.lit(0.0).alias("score")
     )
