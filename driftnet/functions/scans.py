@@ -3,6 +3,10 @@
 A window partitioned only by a hot key runs in one task. ``bucketed_scan`` splits each key's
 ordered rows into buckets (for example one per day), computes per-bucket totals on the small
 aggregated table, and adds the carried-in total to a window partitioned by (key, bucket).
+
+Each scan first hash-partitions its input by (key, bucket). The window and the per-bucket
+totals both read that one exchange, so the input is computed and shuffled once even though
+the scan uses it twice, and nested scans do not multiply the work upstream.
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ def bucketed_scan(
     staged = df
     for name, src in {**sums, **maxes}.items():
         staged = staged.withColumn(f"_v_{name}", src if isinstance(src, Column) else F.col(src))
+    staged = staged.repartition(*keys, bucket)
     totals_aggs = [F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums] + [
         F.max(f"_v_{n}").alias(f"_t_{n}") for n in maxes
     ]
@@ -68,7 +73,7 @@ def dense_positions(df: DataFrame, order: Sequence[str], bucket: Column, start:
     counts are prefix-summed on the small counts table, and a row number within each bucket
     is added. The result column is ``_pos``.
     """
-    staged = df.withColumn("_b", bucket)
+    staged = df.withColumn("_b", bucket).repartition("_b")
     counts = staged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -81,20 +86,34 @@ def dense_positions(df: DataFrame, order: Sequence[str], bucket: Column, start:
     )
 
 
-def prior_max(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column | str], src: Column | str, out: str) -> DataFrame:
-    """Add ``out``: the maximum of ``src`` over the strictly earlier rows of each key.
+def prior_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    bucket: str,
+    order: Sequence[Column | str],
+    src: Column | str | dict[str, Column | str],
+    out: str | None = None,
+) -> DataFrame:
+    """Add the maximum of ``src`` over the strictly earlier rows of each key (null for the first).
 
-    Like ``bucketed_scan``, the carried value of earlier buckets comes from a small table of
-    per-bucket maxima, so a hot key is spread over its buckets. Null for a key's first row.
+    ``src`` is one column (written to ``out``) or a mapping of output names to columns, all
+    computed in the same pass. As in ``bucketed_scan``, earlier buckets are carried in from a
+    small table of per-bucket maxima, so a hot key is spread over its buckets.
     """
     keys = list(keys)
-    staged = df.withColumn("_pv", src if isinstance(src, Column) else F.col(src))
-    totals = staged.groupBy(*keys, bucket).agg(F.max("_pv").alias("_pt"))
+    columns = src if isinstance(src, dict) else {out: src}
+    staged = df
+    for name, col in columns.items():
+        staged = staged.withColumn(f"_pv_{name}", col if isinstance(col, Column) else F.col(col))
+    staged = staged.repartition(*keys, bucket)
+    totals = staged.groupBy(*keys, bucket).agg(*[F.max(f"_pv_{n}").alias(f"_pt_{n}") for n in columns])
     before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*keys, bucket, F.max("_pt").over(before).alias("_pc"))
+    carried = totals.select(*keys, bucket, *[F.max(f"_pt_{n}").over(before).alias(f"_pc_{n}") for n in columns])
     within = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     joined = staged.join(carried, [*keys, bucket], "inner")
-    return joined.withColumn(out, F.greatest(F.max("_pv").over(within), F.col("_pc"))).drop("_pv", "_pc")
+    for n in columns:
+        joined = joined.withColumn(n, F.greatest(F.max(f"_pv_{n}").over(within), F.col(f"_pc_{n}")))
+    return joined.drop(*[c for c in joined.columns if c.startswith(("_pv_", "_pc_"))])
 
 
 def segment_ids(df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column | str], start: Column | str, out: str = "_seg") -> DataFrame:

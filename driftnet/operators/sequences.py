@@ -117,10 +117,11 @@ def admission_rate(decisions: DataFrame, key: str = "host", ts: str = "ts", orde
     staged = decisions.withColumn("_us", _micros(ts)).withColumn(
         "_b", F.floor(F.col("_us") / F.lit(MINUTE_MICROS)).cast("long")
     )
-    first = staged.groupBy(key).agg(F.min("_us").alias("_first"))
+    # The key's first time is its running minimum, taken as a running maximum of the negation.
     counted = bucketed_scan(
-        staged.join(first, key), [key], "_b", ["_us", order], sums={"admitted_so_far": F.col("admitted").cast("long")}
-    )
+        staged, [key], "_b", ["_us", order],
+        sums={"admitted_so_far": F.col("admitted").cast("long")}, maxes={"_neg_first": -F.col("_us")},
+    ).withColumn("_first", -F.col("_neg_first"))
     rate = F.try_divide(
         F.col("admitted_so_far").cast("double"), (F.col("_us") - F.col("_first")).cast("double") / F.lit(float(MICROS))
     )
@@ -235,8 +236,7 @@ def transfer_progress(chunks: DataFrame, key: str = "transfer", order: str = "se
     reports = ordered_replay(pieces, key, [order], step, schema).withColumn(
         "_b", F.floor(F.col(order) / F.lit(SEQ_BUCKET)).cast("long")
     )
-    prev_t = prior_max(reports, [key], "_b", [order], "_us", "_pt")
-    prev_r = prior_max(prev_t, [key], "_b", [order], "received", "_pr")
+    prev_r = prior_max(reports, [key], "_b", [order], {"_pt": "_us", "_pr": "received"})
     seconds = (F.col("_us") - F.coalesce("_pt", "_st")).cast("double") / F.lit(float(MICROS))
     rate = (F.col("received") - F.coalesce(F.col("_pr"), F.lit(0))).cast("double") / seconds
     out = prev_r.withColumn("rate", rate)

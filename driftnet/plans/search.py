@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftnet.operators import movies, search
 from driftnet.plans import catalog
-from driftnet.session import work_dir
+from driftnet.session import checkpoint_root, work_dir
 from driftnet.sources.tables import read_table
 
 WHITESPACE_RUN = r"[\s\x1c-\x1f\x85\p{Z}]+"
@@ -75,9 +75,14 @@ def run_search_query_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_search_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The requested results page of every logged query."""
+    """The requested results page of every logged query.
+
+    The hits feed both the ranking and the per-query totals, so they are checkpointed once
+    under the shared checkpoint folder instead of being answered twice.
+    """
+    checkpoint_root(spark)
     hits, _ = answers(spark, folder)
-    return search.search_page(hits, _queries(spark, folder).select("query_id", "page"))
+    return search.search_page(hits.checkpoint(), _queries(spark, folder).select("query_id", "page"))
 
 
 def run_search_index_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +108,8 @@ def run_search_service_batch(spark: SparkSession, folder: str) -> DataFrame:
     queries = _queries(spark, folder)
     hits, rejects = search.search_query_log(queries, s, docs.select("doc_id"))
     rejects.write.mode("errorifexists").parquet(f"{out}/rejected_queries")
-    page = search.search_page(hits, queries.select("query_id", "page"))
+    hits.write.mode("errorifexists").parquet(f"{out}/hits")
+    page = search.search_page(spark.read.parquet(f"{out}/hits"), queries.select("query_id", "page"))
     result = page.join(docs.select("doc_id", "title", "rate"), "doc_id", "left").select(
         "query_id", "rank", "doc_id", "title", "rate", "score", "total"
     )
