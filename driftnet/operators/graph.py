@@ -41,13 +41,13 @@ def edge_intervals(follow_log: DataFrame) -> DataFrame:
 
 
 def degree_counts(edges: DataFrame, users: DataFrame) -> DataFrame:
-    """Followers and followees per user in ``users(uid)``, 0 when there are none."""
-    followers = edges.groupBy(F.col("followee").alias("uid")).agg(
-        F.count_distinct("follower").alias("followers")
-    )
-    followees = edges.groupBy(F.col("follower").alias("uid")).agg(
-        F.count_distinct("followee").alias("followees")
-    )
+    """Followers and followees per user in ``users(uid)``, 0 when there are none.
+
+    ``edges`` holds one row per (follower, followee), so plain counts are distinct counts and
+    aggregate partially before the shuffle even for a user followed by much of the graph.
+    """
+    followers = edges.groupBy(F.col("followee").alias("uid")).agg(F.count(F.lit(1)).alias("followers"))
+    followees = edges.groupBy(F.col("follower").alias("uid")).agg(F.count(F.lit(1)).alias("followees"))
     return (
         users.select("uid")
         .distinct()

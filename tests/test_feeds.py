@@ -65,3 +65,13 @@ def test_zero_limit_returns_nothing(spark):
     posts = spark.createDataFrame([(1, 1, "x", _t(0))], "tid long, uid long, body string, ts timestamp")
     assert feeds.user_posts_page(posts, limit=0).count() == 0
     assert feeds.user_posts_page(posts, limit=1000).count() == 1
+
+
+def test_refresh_since_follow_recovers_unpushed(spark):
+    # Author 2 posts before owner 1's newest entry; only the follow-time refresh pulls it.
+    edges = spark.createDataFrame([(1, 2, _t(0))], "follower long, followee long, since timestamp")
+    posts = spark.createDataFrame([(10, 2, _t(5)), (11, 1, _t(9))], "tid long, uid long, ts timestamp")
+    timeline = spark.createDataFrame([(1, 11, 1, _t(9))], "owner long, tid long, author long, ts timestamp")
+    by_cursor = {r["tid"] for r in feeds.refresh_timelines(timeline, posts, edges).collect()}
+    by_follow = {r["tid"] for r in feeds.refresh_timelines(timeline, posts, edges, since="follow").collect()}
+    assert by_cursor == {11} and by_follow == {10, 11}
