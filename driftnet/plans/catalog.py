@@ -130,13 +130,17 @@ def run_insert_new_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_export_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the export table with the cleaned catalog; rejects and counts are written beside it."""
+    """Write the cleaned catalog as a new export table; rejects and counts are written beside it.
+
+    Each run writes a fresh folder, so readers of an earlier export are never disturbed; the
+    multi-run job (``build_movie_catalog``) replaces the export by committing a new snapshot.
+    """
     out = work_dir(spark, "catalog_export")
     stored = stored_catalog(responses_of(spark, folder))
     exported, rejects = movies.export_catalog(stored)
-    exported.write.mode("overwrite").parquet(f"{out}/export")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    movies.export_counts(stored).write.mode("overwrite").json(f"{out}/counts")
+    exported.write.mode("errorifexists").parquet(f"{out}/export")
+    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
+    movies.export_counts(stored).write.mode("errorifexists").json(f"{out}/counts")
     return spark.read.parquet(f"{out}/export")
 
 

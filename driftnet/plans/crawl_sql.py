@@ -100,3 +100,38 @@ select seq, json_extract_string(d, '$.userInfo.id') uid, json_extract_string(d,
        (select t.cid from t where t.seq = a.seq and t.title = '微博' order by t.i limit 1) container_id
 from a
 """
+
+FRONTIER_SQL = """
+with pages as (
+  select seq, body::json -> 'data' data
+  from responses
+  where status = 200 and meta['spider'] = 'movie_list' and json_valid(body) and json_type(body) = 'OBJECT'
+    and json_type(body::json -> 'data') = 'ARRAY'),
+listed as (
+  select seq, json_extract_string(data, '$[' || (i - 1) || '].id') movie_id
+  from pages, range(1, cast(json_array_length(data) as bigint) + 1) t(i)),
+catalog as (
+  select distinct meta['id'] doc_id from responses
+  where status = 200 and meta['id'] is not null
+    and ((meta['spider'] = 'movie_html' and regexp_matches(body, '(?s)<div id="info">(.*?)</div>'))
+      or (meta['spider'] = 'movie_api' and json_valid(body) and json_type(body) = 'OBJECT')))
+select p.seq,
+       cast(count(l.movie_id) as integer) seen,
+       cast(count(c.doc_id) as integer) skipped,
+       coalesce(list_sort(list_distinct(list(l.movie_id) filter (where l.movie_id is not null and c.doc_id is null))), []) new_ids
+from pages p left join listed l using (seq) left join catalog c on c.doc_id = l.movie_id
+group by p.seq
+"""
+
+HTML_TABLE_ROWS_SQL = """
+with p as (
+  select seq, regexp_replace(body, '[\\r\\n\\t]', '', 'g') b from responses
+  where status = 200 and meta['spider'] in ('course_program', 'course_elect')),
+t as (select seq, regexp_extract_all(b, '(?i)<table[^>]*>(.*?)</table>', 1)[1] tbl from p),
+r as (select seq, regexp_extract_all(tbl, '(?i)<tr[^>]*>(.*?)</tr>', 1) trs from t where tbl is not null),
+c as (
+  select seq, list_transform(trs, lambda x: list_transform(regexp_extract_all(x, '(?i)<td[^>]*>(.*?)</td>', 1),
+                                                           lambda y: case when trim(y) = '&nbsp;' then '' else trim(y) end)) cells
+  from r where len(trs) > 0)
+select seq, cast(i - 1 as integer) "row", cells[1] header, cells[i] cells from c, range(2, cast(len(cells) as bigint) + 1) t(i)
+"""

@@ -101,7 +101,7 @@ def start_fan_out(posts: DataFrame, follow_log: DataFrame, checkpoint: str, root
     try:
         intervals = spark.read.parquet(path)
     except Exception:
-        graph.edge_intervals(follow_log).write.mode("overwrite").parquet(path)
+        graph.edge_intervals(follow_log).write.mode("errorifexists").parquet(path)
         intervals = spark.read.parquet(path)
     table = VersionedTable(spark, f"{root}/timelines", TIMELINE_SCHEMA, ["owner", "tid"])
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from driftnet.operators import crawl, movies
 from driftnet.plans import catalog as cp
 from driftnet.plans import crawl_sql as sql
+from driftnet.plans import pages as pg
 from tests.oracle import assert_same
 
 CASES = [
@@ -12,6 +13,9 @@ CASES = [
     (cp.run_explode_listings, sql.LISTED_SQL),
     (cp.run_crawl_next_requests, sql.NEXT_REQUESTS_SQL),
     (cp.run_pages_to_text, sql.PAGE_TEXT_SQL),
+    (cp.run_crawl_frontier, sql.FRONTIER_SQL),
+    (pg.run_extract_html_table, sql.HTML_TABLE_ROWS_SQL),
+    (pg.run_extract_accounts, sql.ACCOUNTS_SQL),
 ]
 
 
