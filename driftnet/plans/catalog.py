@@ -97,14 +97,18 @@ def run_crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_extract_movies_html(spark: SparkSession, folder: str) -> DataFrame:
-    """Movies from detail pages merged with their latest listing element."""
+    """Movies from detail pages merged with their latest listing element; pages without an
+    info block are written as rejects."""
     responses = responses_of(spark, folder)
+    movies.html_rejects(responses).write.mode("errorifexists").parquet(work_dir(spark, "movie_html_rejects"))
     return movies.extract_movies_html(responses, crawl.explode_listings(responses))
 
 
 def run_extract_movies_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Movies from detail JSON merged with their latest listing element."""
+    """Movies from detail JSON merged with their latest listing element; bodies that are not a
+    JSON object are written as rejects."""
     responses = responses_of(spark, folder)
+    movies.json_rejects(responses).write.mode("errorifexists").parquet(work_dir(spark, "movie_json_rejects"))
     return movies.extract_movies_json(responses, crawl.explode_listings(responses))
 
 

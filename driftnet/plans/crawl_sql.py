@@ -135,3 +135,59 @@ c as (
   from r where len(trs) > 0)
 select seq, cast(i - 1 as integer) "row", cells[1] header, cells[i] cells from c, range(2, cast(len(cells) as bigint) + 1) t(i)
 """
+
+MOVIES_FROM_JSON_SQL = f"""
+with listed as ({LISTED_SQL}),
+latest as (
+  select movie_id, url l_url, title l_title, rate l_rate
+  from (select *, row_number() over (partition by movie_id order by seq desc, pos desc) rn from listed) where rn = 1),
+d as (
+  select seq, body::json j from responses
+  where status = 200 and meta['spider'] = 'movie_api' and json_valid(body) and json_type(body) = 'OBJECT')
+select d.seq, json_extract_string(j, '$.id') doc_id,
+       coalesce(json_extract_string(j, '$.url'), l.l_url) url,
+       coalesce(json_extract_string(j, '$.title'), l.l_title) title,
+       coalesce(try_cast(json_extract_string(j, '$.rating.value') as double), l.l_rate) rate,
+       coalesce(json_extract_string(j, '$.directors[*].name'), []) directors,
+       coalesce(json_extract_string(j, '$.actors[*].name'), []) casts,
+       coalesce(json_extract_string(j, '$.genres[*]'), []) genres,
+       coalesce(json_extract_string(j, '$.countries[*]'), []) source,
+       coalesce(json_extract_string(j, '$.languages[*]'), []) lang,
+       coalesce(json_extract_string(j, '$.pubdate[*]'), []) release_date,
+       coalesce(json_extract_string(j, '$.durations[*]'), []) runtime,
+       coalesce(json_extract_string(j, '$.aka[*]'), []) aliases,
+       '' imdb_url,
+       coalesce(json_extract_string(j, '$.intro'), '') summary
+from d left join latest l on l.movie_id = json_extract_string(j, '$.id')
+"""
+
+MICROBLOG_POSTS_SQL = """
+with pages as (
+  select seq, meta['uid'] uid, try_cast(meta['page'] as integer) page,
+         case when json_valid(body) and json_type(body) = 'OBJECT' then json_extract(body, '$.data.cards') end cards
+  from responses where status = 200 and meta['spider'] = 'cards'),
+first as (select * from (select *, row_number() over (partition by uid, page order by seq) rn from pages) where rn = 1),
+marked as (
+  select *, coalesce(case when json_type(cards) = 'ARRAY' then json_array_length(cards) end, 0) = 0 empty from first),
+cut as (select uid, min(case when empty then page end) cut from marked group by uid),
+kept as (select m.* from marked m join cut using (uid) where m.page < 10 and (cut.cut is null or m.page < cut.cut) and not m.empty),
+c as (
+  select uid, page, cast(i - 1 as integer) idx, json_extract(cards, '$[' || (i - 1) || '].mblog') mb
+  from kept, range(1, cast(json_array_length(cards) as bigint) + 1) t(i))
+select uid, page, idx, json_extract_string(mb, '$.id') post_id,
+       regexp_replace(json_extract_string(mb, '$.text'), '(<[^\\n>]*>)+', '', 'g') text,
+       json_extract_string(mb, '$.source') source,
+       list_concat(
+         coalesce(list_transform(json_extract(mb, '$.pics[*]'),
+                  lambda p: coalesce(json_extract_string(p, '$.large.url'), json_extract_string(p, '$.url'))), []),
+         coalesce(list_transform(json_extract(mb, '$.retweeted_status.pics[*]'),
+                  lambda p: coalesce(json_extract_string(p, '$.large.url'), json_extract_string(p, '$.url'))), [])) pictures
+from c where json_type(mb) = 'OBJECT'
+"""
+
+PICTURE_MANIFEST_SQL = f"""
+with p as ({MICROBLOG_POSTS_SQL})
+select uid, post_id, cast(i - 1 as integer) "index", pictures[i] url,
+       uid || '_pics/' || post_id || '_' || cast(i - 1 as varchar) || '.png' target
+from p, range(1, cast(len(pictures) as bigint) + 1) t(i)
+"""

@@ -16,6 +16,9 @@ CASES = [
     (cp.run_crawl_frontier, sql.FRONTIER_SQL),
     (pg.run_extract_html_table, sql.HTML_TABLE_ROWS_SQL),
     (pg.run_extract_accounts, sql.ACCOUNTS_SQL),
+    (cp.run_extract_movies_json, sql.MOVIES_FROM_JSON_SQL),
+    (pg.run_extract_microblog_posts, sql.MICROBLOG_POSTS_SQL),
+    (pg.run_media_manifest, sql.PICTURE_MANIFEST_SQL),
 ]
 
 
