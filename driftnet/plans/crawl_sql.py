@@ -191,3 +191,77 @@ select uid, post_id, cast(i - 1 as integer) "index", pictures[i] url,
        uid || '_pics/' || post_id || '_' || cast(i - 1 as varchar) || '.png' target
 from p, range(1, cast(len(pictures) as bigint) + 1) t(i)
 """
+
+PROFILES_FROM_JSON_SQL = """
+with d as (
+  select seq, body::json j from responses
+  where status = 200 and meta['spider'] = 'people_api' and json_valid(body) and json_type(body) = 'OBJECT'
+    and json_extract_string(body, '$.id') is not null)
+select seq, json_extract_string(j, '$.id') doc_id, json_extract_string(j, '$.name') name,
+       regexp_replace(json_extract_string(j, '$.headline'), '(<[^\\n>]*>)+', '', 'g') headline,
+       try_cast(json_extract_string(j, '$.gender') as integer) gender,
+       regexp_replace(json_extract_string(j, '$.description'), '(<[^\\n>]*>)+', '', 'g') description,
+       coalesce(json_extract_string(j, '$.business.name'), '') business,
+       coalesce(json_extract_string(j, '$.location[*].name'), []) locations,
+       coalesce(list_transform(json_extract(j, '$.employment[*]'),
+                lambda p: coalesce(json_extract_string(p, '$[0].name'), '') || '-' || coalesce(json_extract_string(p, '$[1].name'), '')), [])
+         employments,
+       coalesce(list_transform(json_extract(j, '$.education[*]'), lambda e: coalesce(json_extract_string(e, '$.name'), '') || '-'), [])
+         educations,
+       try_cast(json_extract_string(j, '$.voteup_count') as bigint) voteup_cnt,
+       try_cast(json_extract_string(j, '$.follower_count') as bigint) follower_cnt,
+       try_cast(json_extract_string(j, '$.following_count') as bigint) following_cnt,
+       1 status
+from d
+"""
+
+_PROGRAM_ROWS = f"""
+with t as ({HTML_TABLE_ROWS_SQL.replace("('course_program', 'course_elect')", "('course_program')")})"""
+
+PROGRAM_COURSES_SQL = f"""{_PROGRAM_ROWS}
+select seq, "row", cells[1] cno, cells[2] cname, cells[3] plan, cells[4] ctype, cells[5] required, cells[6] credit,
+       cells[7] "hour", cells[8] term, cells[9] note
+from t
+"""
+
+SCHEDULES_SQL = f"""
+with t as ({HTML_TABLE_ROWS_SQL.replace("('course_program', 'course_elect')", "('course_elect')")}),
+n as (select seq, "row", cells[4] cno, cells[5] cname, cells[6] teacher, cells[7] tm, cells[15] action from t),
+s as (
+  select *, nullif(regexp_extract(tm, '([0-9]+-[0-9]+周)', 1), '') "weeks",
+         regexp_extract_all(tm, '(星期[一二三四五])\\s*(上午|下午|晚上)([0-9]+(?:,[0-9]+)*)', 1) w,
+         regexp_extract_all(tm, '(星期[一二三四五])\\s*(上午|下午|晚上)([0-9]+(?:,[0-9]+)*)', 2) p,
+         regexp_extract_all(tm, '(星期[一二三四五])\\s*(上午|下午|晚上)([0-9]+(?:,[0-9]+)*)', 3) d
+  from n)
+select seq, "row", cno, cname, teacher,
+       regexp_extract(coalesce(action, ''), 'select\\(''([0-9]*)''\\)', 1) action_id,
+       "weeks",
+       case when "weeks" is null then []
+            else list_transform(range(1, len(w) + 1), lambda i: {{'weekday': w[i], 'part': p[i],
+                 'periods': split_part(d[i], ',', 1) || '-' || string_split(d[i], ',')[-1]}}) end slots,
+       case when "weeks" is null then tm end raw
+from s
+"""
+
+COURSE_FILTER_SQL = f"""
+with s as ({SCHEDULES_SQL}),
+needle as (select cname text from s order by seq, "row" limit 1)
+select seq, "row", cno, cname, teacher,
+       case when "weeks" is null then raw
+            when len(slots) = 0 then "weeks"
+            else "weeks" || ' ' || array_to_string(list_transform(slots, lambda x: concat_ws(' ', x.weekday, x.part, x.periods)), ' ') end
+         schedule
+from s, needle
+where contains(s.cname, needle.text) and coalesce(teacher, '') <> ''
+"""
+
+REACHABLE_SQL = f"""
+with recursive e as ({FOLLOW_EDGES_SQL}),
+u as (select follower a, followee b from e union select followee, follower from e),
+seeds as (select distinct follower token from e order by token limit 3),
+walk(token, hops) as (
+  select token, 0 from seeds
+  union
+  select u.b, w.hops + 1 from walk w join u on u.a = w.token where w.hops < 3)
+select token, cast(min(hops) as integer) hops from walk group by token
+"""

@@ -104,3 +104,16 @@ chars as (
 select a.seq, c.hash, d.lat_lo min_lat, d.lat_hi max_lat, d.lon_lo min_lon, d.lon_hi max_lon
 from access_log a left join done d using (seq) left join chars c using (seq)
 """
+
+_AFTER_PLACEMENT_SQL = f"""
+with {_points(_NODES_AFTER).replace('points as', 'after_points as', 1)},
+{_HASHED},
+{_placement(_NODES_AFTER, 'after')}
+select key, node from after
+"""
+
+SHARD_LOAD_CHANGE_SQL = f"""
+select 'before' phase, node, count(distinct key) keys from ({SHARD_PLACEMENT_SQL}) where node is not null group by node
+union all
+select 'after', node, count(distinct key) from ({_AFTER_PLACEMENT_SQL}) where node is not null group by node
+"""

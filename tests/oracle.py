@@ -20,7 +20,8 @@ def _norm(v, digits):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        # Struct values come back from DuckDB as dicts in field order.
+        return tuple(_norm(x, digits) for x in v.values())
     return v
 
 

@@ -19,6 +19,8 @@ CASES = [
     (cp.run_extract_movies_json, sql.MOVIES_FROM_JSON_SQL),
     (pg.run_extract_microblog_posts, sql.MICROBLOG_POSTS_SQL),
     (pg.run_media_manifest, sql.PICTURE_MANIFEST_SQL),
+    (pg.run_course_catalog_job, sql.PROGRAM_COURSES_SQL),
+    (pg.run_extract_schedules, sql.SCHEDULES_SQL),
 ]
 
 
@@ -132,3 +134,8 @@ def test_catalog_job_resumes_and_repeats(spark, data_dir, tmp_path):
 
 def _rows(df):
     return sorted(map(repr, df.collect()))
+
+
+def test_course_filter_matches_sql(spark, data_dir):
+    first = pg.schedules(spark, data_dir).orderBy("seq", "row").select("cname").first()["cname"]
+    assert_same(pg.courses_named(spark, data_dir, first), data_dir, sql.COURSE_FILTER_SQL)

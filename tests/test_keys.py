@@ -16,6 +16,7 @@ CASES = [
     (kp.run_assign_time_ids, sql.TIME_IDS_SQL),
     (kp.run_assign_short_links, sql.SHORT_LINKS_SQL),
     (kp.run_index_points, sql.POINT_CELLS_SQL),
+    (kp.run_shard_placement_job, sql.SHARD_LOAD_CHANGE_SQL),
 ]
 
 
