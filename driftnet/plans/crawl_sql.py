@@ -265,3 +265,58 @@ walk(token, hops) as (
   select u.b, w.hops + 1 from walk w join u on u.a = w.token where w.hops < 3)
 select token, cast(min(hops) as integer) hops from walk group by token
 """
+
+# Page state: the data-state attribute of div#data, with the common character references decoded.
+PROFILES_FROM_HTML_SQL = """
+with raw as (
+  select seq, regexp_extract(body, '<div id="data"[^>]*?data-state="([^"]*)"', 1) s
+  from responses where status = 200 and meta['spider'] = 'people_html'),
+dec as (
+  select seq, replace(replace(replace(replace(replace(replace(replace(s, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
+         '&#39;', ''''), '&#x27;', ''''), '&nbsp;', ' '), '&amp;', '&') s from raw),
+ok as (select seq, s::json j from dec where json_valid(s) and json_type(s) = 'OBJECT'),
+u as (
+  select seq, json_extract(j, '$.entities.users') users from ok where json_type(json_extract(j, '$.entities.users')) = 'OBJECT'),
+f as (select seq, json_extract(users, '$."' || json_keys(users)[1] || '"') x from u where len(json_keys(users)) > 0)
+select seq, json_extract_string(x, '$.urlToken') doc_id, json_extract_string(x, '$.name') name,
+       regexp_replace(json_extract_string(x, '$.headline'), '(<[^\\n>]*>)+', '', 'g') headline,
+       try_cast(json_extract_string(x, '$.gender') as integer) gender,
+       regexp_replace(json_extract_string(x, '$.description'), '(<[^\\n>]*>)+', '', 'g') description,
+       coalesce(json_extract_string(x, '$.business.name'), '') business,
+       coalesce(json_extract_string(x, '$.locations[*].name'), []) locations,
+       coalesce(list_transform(json_extract(x, '$.employments[*]'),
+                lambda e: coalesce(json_extract_string(e, '$.company.name'), '') || '-' || coalesce(json_extract_string(e, '$.job.name'), '')), [])
+         employments,
+       coalesce(list_transform(json_extract(x, '$.educations[*]'),
+                lambda e: coalesce(json_extract_string(e, '$.school.name'), '') || '-' || coalesce(json_extract_string(e, '$.major.name'), '')), [])
+         educations,
+       try_cast(json_extract_string(x, '$.voteUpCount') as bigint) voteup_cnt,
+       try_cast(json_extract_string(x, '$.thankedCount') as bigint) thanked_cnt,
+       try_cast(json_extract_string(x, '$.favoritedCount') as bigint) favorited_cnt,
+       try_cast(json_extract_string(x, '$.answerCount') as bigint) answer_cnt,
+       try_cast(json_extract_string(x, '$.questionCount') as bigint) question_cnt,
+       try_cast(json_extract_string(x, '$.articlesCount') as bigint) article_cnt,
+       try_cast(json_extract_string(x, '$.columnsCount') as bigint) column_cnt,
+       try_cast(json_extract_string(x, '$.pinsCount') as bigint) pin_cnt,
+       try_cast(json_extract_string(x, '$.favoriteCount') as bigint) favorite_cnt,
+       try_cast(json_extract_string(x, '$.hostedLiveCount') as bigint) hosted_live_cnt,
+       try_cast(json_extract_string(x, '$.participatedLiveCount') as bigint) participated_live_cnt,
+       try_cast(json_extract_string(x, '$.followingTopicCount') as bigint) following_topic_cnt,
+       try_cast(json_extract_string(x, '$.followingColumnsCount') as bigint) following_column_cnt,
+       try_cast(json_extract_string(x, '$.followingQuestionCount') as bigint) following_question_cnt,
+       try_cast(json_extract_string(x, '$.followingFavlistsCount') as bigint) following_fav_list_cnt,
+       try_cast(json_extract_string(x, '$.followerCount') as bigint) follower_cnt,
+       try_cast(json_extract_string(x, '$.followingCount') as bigint) following_cnt,
+       1 status
+from f where json_extract_string(x, '$.id') is not null
+"""
+
+NEIGHBOUR_SETS_SQL = f"""
+with e as ({FOLLOW_EDGES_SQL}),
+p as (select doc_id from ({PROFILES_FROM_HTML_SQL}) union select doc_id from ({PROFILES_FROM_JSON_SQL})),
+t as (select doc_id from p where doc_id is not null union select follower from e union select followee from e)
+select t.doc_id, t.doc_id not in (select doc_id from p where doc_id is not null) is_stub,
+       coalesce((select list_sort(list(distinct follower)) from e where e.followee = t.doc_id), []) followers,
+       coalesce((select list_sort(list(distinct followee)) from e where e.follower = t.doc_id), []) followings
+from t
+"""
