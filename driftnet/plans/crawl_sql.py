@@ -320,3 +320,14 @@ select t.doc_id, t.doc_id not in (select doc_id from p where doc_id is not null)
        coalesce((select list_sort(list(distinct followee)) from e where e.follower = t.doc_id), []) followings
 from t
 """
+
+PROFILE_STORE_SQL = f"""
+with v as (
+  select seq, doc_id, name, follower_cnt from ({PROFILES_FROM_HTML_SQL})
+  union all
+  select seq, doc_id, name, follower_cnt from ({PROFILES_FROM_JSON_SQL})),
+first as (select * from (select *, row_number() over (partition by doc_id order by seq) rn from v where doc_id is not null) where rn = 1),
+n as ({NEIGHBOUR_SETS_SQL})
+select n.doc_id, f.seq, case when f.doc_id is not null then 1 end status, f.name, f.follower_cnt, n.followers, n.followings
+from n left join first f using (doc_id)
+"""
