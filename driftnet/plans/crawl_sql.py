@@ -331,3 +331,8 @@ n as ({NEIGHBOUR_SETS_SQL})
 select n.doc_id, f.seq, case when f.doc_id is not null then 1 end status, f.name, f.follower_cnt, n.followers, n.followings
 from n left join first f using (doc_id)
 """
+
+# The whole profile job routes first: profile fetches of sign-in redirect urls are dropped.
+PROFILE_GRAPH_SQL = PROFILE_STORE_SQL.replace(
+    "from responses", "from (select * from responses where url not like '%/account/unhuman%') responses"
+)
