@@ -229,7 +229,7 @@ def _rate_state(num: int, den: int):
         saved = json.loads(state.get[0]) if state.exists else {"clock": None, "tokens": 0, "pending": []}
         pending = [tuple(r) for r in saved["pending"]]
         for pdf in batches:
-            us = (pdf["ts"].astype("int64") // 1000).tolist()
+            us = pdf["_us"].astype("int64").tolist()
             cost = pdf["cost"].fillna(1).astype("int64").tolist()
             pending.extend(zip(us, pdf["seq"].astype("int64").tolist(), cost))
         pending = sorted(set(pending), key=lambda r: (r[0], r[1]))
@@ -244,7 +244,7 @@ def _rate_state(num: int, den: int):
             {
                 "seq": [r[1] for r in rows],
                 "host": [key[0]] * len(rows),
-                "ts": pd.to_datetime([r[0] for r in rows], unit="us"),
+                "ts": pd.to_datetime([r[0] for r in rows], unit="us", utc=True),
                 "admitted": done + maybe,
             }
         )
@@ -264,7 +264,7 @@ def start_rate_limit(requests: DataFrame, checkpoint: str, root: str, qps: float
     rate = Fraction(qps).limit_denominator(MICROS)
     table = VersionedTable(requests.sparkSession, f"{root}/decisions", _struct(DECISION_SCHEMA), ["seq"])
     decided = (
-        requests.select("seq", "host", "ts", "cost")
+        requests.select("seq", "host", "ts", "cost", F.unix_micros("ts").alias("_us"))
         .withWatermark("ts", delay)
         .groupBy("host")
         .applyInPandasWithState(_rate_state(rate.numerator, rate.denominator), DECISION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
@@ -307,8 +307,8 @@ def _progress_state(key, batches: Iterator[pd.DataFrame], state):
     for pdf in batches:
         rows = zip(
             pdf["seq"].astype("int64").tolist(),
-            (pdf["ts"].astype("int64") // 1000).tolist(),
-            (pdf["started"].astype("int64") // 1000).tolist(),
+            pdf["_us"].astype("int64").tolist(),
+            pdf["_st"].astype("int64").tolist(),
             pdf["bytes"].astype("int64").tolist(),
             pdf["size"].astype("int64").tolist(),
         )
@@ -319,7 +319,7 @@ def _progress_state(key, batches: Iterator[pd.DataFrame], state):
         {
             "transfer": [key[0]] * len(reports),
             "seq": [r[0] for r in reports],
-            "ts": pd.to_datetime([r[1] for r in reports], unit="us"),
+            "ts": pd.to_datetime([r[1] for r in reports], unit="us", utc=True),
             "reported": [r[2] for r in reports],
             "received": [r[3] for r in reports],
             "percent": [r[4] for r in reports],
@@ -332,7 +332,9 @@ def _progress_state(key, batches: Iterator[pd.DataFrame], state):
 def start_transfer_progress(chunks: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
     """Progress reports per transfer, with chunks placed by seq whatever their arrival."""
     table = VersionedTable(chunks.sparkSession, f"{root}/progress", _struct(PROGRESS_SCHEMA), ["transfer", "seq"])
-    reports = chunks.select("transfer", "seq", "started", "ts", "bytes", "size").groupBy("transfer").applyInPandasWithState(
+    reports = chunks.select(
+        "transfer", "seq", "bytes", "size", F.unix_micros("ts").alias("_us"), F.unix_micros("started").alias("_st")
+    ).groupBy("transfer").applyInPandasWithState(
         _progress_state, PROGRESS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     return _start(reports, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
