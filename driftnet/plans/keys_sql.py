@@ -117,3 +117,47 @@ select 'before' phase, node, count(distinct key) keys from ({SHARD_PLACEMENT_SQL
 union all
 select 'after', node, count(distinct key) from ({_AFTER_PLACEMENT_SQL}) where node is not null group by node
 """
+
+# Cells overlapping each box; each cell's hash comes from a bit-by-bit walk on its centre.
+BOX_CELLS_SQL = """
+with recursive b as (
+  select box_id, min_lon, min_lat, max_lon, max_lat, precision p,
+         (5 * precision + 1) // 2 nx, (5 * precision) // 2 ny,
+         360.0 / pow(2, (5 * precision + 1) // 2) wx, 180.0 / pow(2, (5 * precision) // 2) wy
+  from geo_boxes where min_lon <= max_lon and min_lat <= max_lat),
+x as (
+  select b.*, xi from b,
+    range(greatest(cast(floor((min_lon + 180) / wx) as bigint) - 1, 0),
+          least(cast(floor((max_lon + 180) / wx) as bigint) + 1, cast(pow(2, nx) as bigint) - 1) + 1) t(xi)
+  where -180 + xi * wx <= max_lon and -180 + (xi + 1) * wx > min_lon),
+c as (
+  select x.*, yi from x,
+    range(greatest(cast(floor((min_lat + 90) / wy) as bigint) - 1, 0),
+          least(cast(floor((max_lat + 90) / wy) as bigint) + 1, cast(pow(2, ny) as bigint) - 1) + 1) t(yi)
+  where -90 + yi * wy <= max_lat and -90 + (yi + 1) * wy > min_lat),
+cells as (
+  select box_id, p, -90 + yi * wy min_lat, -90 + (yi + 1) * wy max_lat, -180 + xi * wx min_lon, -180 + (xi + 1) * wx max_lon
+  from c),
+walk(box_id, p, min_lat, max_lat, min_lon, max_lon, k, lo_x, hi_x, lo_y, hi_y, bits) as (
+  select box_id, p, min_lat, max_lat, min_lon, max_lon, 0, -180.0::double, 180.0::double, -90.0::double, 90.0::double, ''
+  from cells
+  union all
+  select box_id, p, min_lat, max_lat, min_lon, max_lon, k + 1,
+         case when k % 2 = 0 and (min_lon + max_lon) / 2 >= (lo_x + hi_x) / 2 then (lo_x + hi_x) / 2 else lo_x end,
+         case when k % 2 = 0 and (min_lon + max_lon) / 2 < (lo_x + hi_x) / 2 then (lo_x + hi_x) / 2 else hi_x end,
+         case when k % 2 = 1 and (min_lat + max_lat) / 2 >= (lo_y + hi_y) / 2 then (lo_y + hi_y) / 2 else lo_y end,
+         case when k % 2 = 1 and (min_lat + max_lat) / 2 < (lo_y + hi_y) / 2 then (lo_y + hi_y) / 2 else hi_y end,
+         bits || case when k % 2 = 0 then (case when (min_lon + max_lon) / 2 >= (lo_x + hi_x) / 2 then '1' else '0' end)
+                      else (case when (min_lat + max_lat) / 2 >= (lo_y + hi_y) / 2 then '1' else '0' end) end
+  from walk where k < 5 * p),
+done as (select * from walk where k = 5 * p),
+hashed as (
+  select box_id, min_lat, max_lat, min_lon, max_lon,
+         string_agg(substr('0123456789bcdefghjkmnpqrstuvwxyz',
+                           16 * cast(substr(bits, 5 * g + 1, 1) as integer) + 8 * cast(substr(bits, 5 * g + 2, 1) as integer)
+                           + 4 * cast(substr(bits, 5 * g + 3, 1) as integer) + 2 * cast(substr(bits, 5 * g + 4, 1) as integer)
+                           + cast(substr(bits, 5 * g + 5, 1) as integer) + 1, 1), '' order by g) hash
+  from done, range(12) t(g) where g < p group by box_id, min_lat, max_lat, min_lon, max_lon)
+select box_id, hash, min_lat, max_lat, min_lon, max_lon, (min_lat + max_lat) / 2 center_lat, (min_lon + max_lon) / 2 center_lon
+from hashed
+"""

@@ -17,6 +17,7 @@ CASES = [
     (kp.run_assign_short_links, sql.SHORT_LINKS_SQL),
     (kp.run_index_points, sql.POINT_CELLS_SQL),
     (kp.run_shard_placement_job, sql.SHARD_LOAD_CHANGE_SQL),
+    (kp.run_cover_boxes, sql.BOX_CELLS_SQL),
 ]
 
 
