@@ -62,9 +62,10 @@ def write_archives(pages: DataFrame, path: str, min_revisit: int = 1000) -> None
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("html"),
-        F.when(F.octet_length(html) >= min_revisit, F.sha1(html.cast("binary"))).alias("digest"),
+        F.when(F.octet_length(html) >= min_revisit, F.sha1(html.cast("binary")))
+        .otherwise(F.concat(F.lit("page "), F.coalesce(F.col("page_id").cast("string"), F.lit("")))).alias("digest"),
     )
-    shared = rows.where("digest is not null").groupBy("digest").agg(
+    shared = rows.where(F.octet_length("html") >= min_revisit).groupBy("digest").agg(
         F.max("page_id").alias("response"), F.count(F.lit(1)).alias("n")
     )
     linked = rows.join(shared.where("n > 1").drop("n"), "digest", "left").select(
@@ -80,7 +81,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit: int = 1000) -> None
                 # Larger ones get it as padding, which readers of gzip files skip.
                 yield pa.RecordBatch.from_arrays([pa.array([m.removesuffix(b"\0") for m in members], pa.binary())], ["value"])
 
-    members = linked.hint("rebalance").mapInArrow(pack, "value binary")
+    members = linked.mapInArrow(pack, "value binary")
     members.select(F.col("value").cast("string").alias("value")).write.option("lineSep", "\0").text(path)
 
 
