@@ -80,6 +80,7 @@ def counted(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", id_col: str = "doc_id", size: int = PROFILE_SIZE, fit_texts: int = FIT_TEXTS) -> dict[str, list[int]]:
     """The ``size`` most frequent n-grams of every label in ``lang``, by rank.
 
+    There is a row of counts and a profile per distinct label, so ``lang`` must hold labels, not free text.
     At most about ``fit_texts`` texts a label are read, those with the lowest hashes of their id. Rows
     without text or label are left out.
     """
@@ -88,7 +89,7 @@ def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", id_col
         F.pmod(F.xxhash64(id_col), F.lit(1 << 20)).alias("draw"),
     )
     shares = labelled.groupBy("lang").agg((F.lit(float(fit_texts << 20)) / F.count(F.lit(1))).alias("below"))
-    drawn = labelled.join(shares, "lang").where("draw < below").select("lang", "text")
+    drawn = labelled.join(F.broadcast(shares), "lang").where("draw < below").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()
