@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftnet.llm import words as W
+from driftnet.llm.store import broadcast_if_small
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
@@ -89,7 +90,7 @@ def fit_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", id_col
         F.pmod(F.xxhash64(id_col), F.lit(1 << 20)).alias("draw"),
     )
     shares = labelled.groupBy("lang").agg((F.lit(float(fit_texts << 20)) / F.count(F.lit(1))).alias("below"))
-    drawn = labelled.join(F.broadcast(shares), "lang").where("draw < below").select("lang", "text")
+    drawn = labelled.join(broadcast_if_small(shares), "lang").where("draw < below").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()

@@ -263,11 +263,18 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.where("key is null").select("doc", "start", "number").unionByName(compared)
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` for all bytes of each UTF-8 character that loses one."""
+    character = np.cumsum(data & 0xC0 != 0x80)
+    return np.isin(character, character[gone])
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", id_col: str = "doc_id", characters: bool = False) -> DataFrame:
     """Add ``kept_bytes``, ``n_removed`` and ``n_spans``: each text less what smaller ids already have.
 
     Every byte covered by a ``length``-byte string that also starts in a document with a smaller id goes;
-    strings are compared on the whole input. Null texts are empty. Rows that share an id are one document,
+    strings are compared on the whole input. With ``characters``, what is kept stays valid UTF-8: characters
+    that lose a byte go as a whole. Null texts are empty. Rows that share an id are one document,
     and must share a text; null ids together count as the last document. Columns of the new names are
     replaced. An empty table gives an empty result.
     """
@@ -289,6 +296,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", i
                     np.add.at(change, at, 1)
                     np.add.at(change, at + numbers.values.to_numpy() + length - 1, -1)
                     gone = np.cumsum(change)[:-1] > 0
+                    if characters:
+                        gone = whole_characters(whole, gone)
                     kept.append(whole[~gone].tobytes())
                     removed.append(int(gone.sum()))
                     spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftnet.session import checkpoint_root, work_dir
 
@@ -18,3 +19,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df`` marked for broadcast if it is counted to hold at most ``rows``; otherwise joins shuffle it."""
+    stored = kept(df)
+    return F.broadcast(stored) if stored.count() <= rows else stored
