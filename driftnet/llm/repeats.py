@@ -48,18 +48,22 @@ def _smallest(codes: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def gram_codes(data: np.ndarray) -> np.ndarray:
+    """Code of the ``GRAM`` bytes from each place on; the last ones see fewer."""
+    codes, reach = W._BYTE_CODES[data], 1
+    while reach < GRAM:
+        codes[:-reach] = codes[:-reach] * np.uint64(pow(BASE, reach, 1 << 64)) + codes[reach:]
+        reach *= 2
+    return W.mixed(codes)
+
+
 def pieces(block: W.Block, length: int) -> tuple[np.ndarray, ...]:
     """Key, content code, document index, start in the block and number of strings of every piece."""
     data, size = block.data, len(block.data)
     none = np.zeros(0, np.int64)
     if size < length:
         return none.view(np.uint64), none.view(np.uint64), none, none, none
-    letters = W._BYTE_CODES[data]
-    codes, reach = letters.copy(), 1
-    while reach < GRAM:
-        codes[:-reach] = codes[:-reach] * np.uint64(pow(BASE, reach, 1 << 64)) + codes[reach:]
-        reach *= 2
-    keys = _smallest(W.mixed(codes), length - GRAM + 1)
+    keys = _smallest(gram_codes(data), length - GRAM + 1)
     ends = np.repeat(block.edges[1:], np.diff(block.edges))
     valid = np.flatnonzero(np.arange(size) + length <= ends)
     if not len(valid):
@@ -68,7 +72,7 @@ def pieces(block: W.Block, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     start, number = valid[first], np.diff(np.append(first, len(valid)))
     up, down = _powers(1 << (size - 1).bit_length())
-    total = np.append(np.uint64(0), np.cumsum(letters * up[:size]))
+    total = np.append(np.uint64(0), np.cumsum(W._BYTE_CODES[data] * up[:size]))
     content = W.mixed((total[start + number - 1 + length] - total[start]) * down[start] + number.astype(np.uint64))
     return keys[start], content, np.searchsorted(block.edges, start, "right") - 1, start, number
 
@@ -97,7 +101,7 @@ FIELDS = {"key": np.uint64, "content": np.uint64, "doc": np.int64, "start": np.i
 def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Suffixes in order. ``text`` has 0 at ``ends`` only; these separators differ and rank by position."""
     size, step = len(text), 7
-    piece = np.searchsorted(ends, np.arange(size))
+    piece = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
     packed = np.zeros(size, np.int64)
     for i in range(step):
         packed <<= 9
@@ -154,15 +158,39 @@ def repeated_prefixes(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[
     return order, joined
 
 
-def earlier_strings(texts: list[bytes], doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings in ``texts`` that a text of a smaller document also has: index, offset, number."""
-    sizes = np.array([len(t) + 1 for t in texts])
+def with_partner(block: W.Block, key: np.ndarray, length: int) -> np.ndarray:
+    """Which pieces can share a string with another of their key.
+
+    A string holds the key's gram and ``length - GRAM`` bytes around it, so a piece that shares one also
+    shares the gram next to it on one side at least. Pieces that hold the key's gram twice or not at all stay.
+    """
+    if length < 3 * GRAM or not len(key):
+        return np.ones(len(key), bool)
+    codes = gram_codes(block.data)
+    owner = np.repeat(np.arange(len(key)), np.diff(block.edges))
+    at = np.flatnonzero(codes == key[owner])
+    at = at[at + GRAM <= block.edges[owner[at] + 1]]
+    out = np.bincount(owner[at], minlength=len(key)) != 1
+    at = at[~out[owner[at]]]
+    for side in (-GRAM, GRAM):
+        there = at[(at + side >= block.edges[owner[at]]) & (at + side + GRAM <= block.edges[owner[at] + 1])]
+        both = W.mixed(codes[there + side] + key[owner[there]])
+        order = np.argsort(both)
+        same = np.flatnonzero(both[order][1:] == both[order][:-1])
+        out[owner[there[order[same]]]] = True
+        out[owner[there[order[same + 1]]]] = True
+    return out
+
+
+def earlier_strings(block: W.Block, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings in a block's texts that a text of a smaller document also has: index, offset, number."""
+    sizes = np.diff(block.edges) + 1
     ends = np.cumsum(sizes) - 1
-    text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
-    text[ends] = 0
+    text = np.zeros(len(block.data) + len(ends), np.int64)
+    text[np.arange(len(block.data)) + np.repeat(np.arange(len(ends)), sizes - 1)] = block.data.astype(np.int64) + 1
     order, joined = repeated_prefixes(text, ends, length)
     group = np.flatnonzero(~joined)
-    owner = doc[np.searchsorted(ends, order)]
+    owner = np.repeat(doc, sizes)[order]
     least = np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(order))))
     at = np.sort(order[owner > least])
     first = np.flatnonzero(np.append(True, np.diff(at) > 1)) if len(at) else at
@@ -227,8 +255,14 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answer(rows):
-            doc, start = (np.concatenate([r.column(c).to_numpy() for r in rows]) for c in ("doc", "start"))
-            which, offset, number = earlier_strings([t for r in rows for t in r.column("piece").to_pylist()], doc, length)
+            table = pa.Table.from_batches(rows).combine_chunks()
+            key, doc, start = (table.column(c).to_numpy() for c in ("key", "doc", "start"))
+            block = W.string_block(table.column("piece").chunk(0))
+            able = np.flatnonzero(with_partner(block, key.view(np.uint64), length))
+            if not len(able):
+                return pa.RecordBatch.from_pylist([], pa.schema([(c, pa.int64()) for c in ("doc", "start", "number")]))
+            doc, start = doc[able], start[able]
+            which, offset, number = earlier_strings(W.string_block(table.column("piece").chunk(0).take(pa.array(able))), doc, length)
             return pa.RecordBatch.from_arrays([pa.array(doc[which]), pa.array(start[which] + offset), pa.array(number)], ["doc", "start", "number"])
 
         waiting, size = [], 0

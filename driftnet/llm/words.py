@@ -56,10 +56,10 @@ class Spans:
 
 
 def string_block(column: pa.Array) -> Block:
-    """The bytes of a string column without copying them; nulls are empty texts."""
+    """The bytes of a string or binary column without copying them; nulls are empty texts."""
     if column.null_count:
         column = column.fill_null("")
-    wide = pa.types.is_large_string(column.type)
+    wide = pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type)
     _, offsets, data = column.buffers()
     if not len(column) or data is None:
         return Block(np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64))
