@@ -54,14 +54,14 @@ def ok_spider(responses: DataFrame, *names: str) -> DataFrame:
     return responses.where((F.col("status") == 200) & spider().isin(*names))
 
 
-def ingest_responses(responses: DataFrame) -> DataFrame:
-    """Validate every fetch: ``(seq, spider, valid, reason)``; repeated fetches are kept.
+def fault() -> Column:
+    """Why a fetch is not valid, null if it is.
 
     Reasons, first that applies: ``no_spider``, ``bad_status`` (outside 100-599), ``bad_json``
     (a 200 body of a JSON spider that does not parse).
     """
     sp = spider()
-    reason = (
+    return (
         F.when(sp.isNull(), F.lit("no_spider"))
         .when(F.col("status").isNull() | ~F.col("status").between(100, 599), F.lit("bad_status"))
         .when(
@@ -69,11 +69,16 @@ def ingest_responses(responses: DataFrame) -> DataFrame:
             F.lit("bad_json"),
         )
     )
-    return responses.select("seq", sp.alias("spider"), reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def route_responses(responses: DataFrame) -> DataFrame:
-    """Action per fetch: ``parse``, ``retry``, ``backoff`` (not before +300 s) or ``drop``.
+def ingest_responses(responses: DataFrame) -> DataFrame:
+    """Validate every fetch: ``(seq, spider, valid, reason)``; repeated fetches are kept."""
+    checked = responses.select("seq", spider().alias("spider"), fault().alias("reason"))
+    return checked.select("seq", "spider", F.col("reason").isNull().alias("valid"), "reason")
+
+
+def action() -> Column:
+    """What a fetch calls for: ``parse``, ``retry``, ``backoff`` or ``drop``.
 
     Movie spiders back off on 400. Profile spiders drop sign-in redirects (checked first) and
     400s and back off on 401-499. Every other non-200 status is retried.
@@ -81,7 +86,7 @@ def route_responses(responses: DataFrame) -> DataFrame:
     sp, status = spider(), F.col("status")
     movie = sp.isin(*MOVIE_SPIDERS)
     profile = sp.isin(*PROFILE_SPIDERS)
-    action = (
+    return (
         F.when(profile & F.col("url").contains("/account/unhuman"), F.lit("drop"))
         .when(status == 200, F.lit("parse"))
         .when(movie & (status == 400), F.lit("backoff"))
@@ -89,7 +94,11 @@ def route_responses(responses: DataFrame) -> DataFrame:
         .when(profile & status.between(401, 499), F.lit("backoff"))
         .otherwise(F.lit("retry"))
     )
-    routed = responses.select("seq", "url", sp.alias("spider"), "status", "fetched_at", action.alias("action"))
+
+
+def route_responses(responses: DataFrame) -> DataFrame:
+    """Action per fetch, and the time before which a retry or backoff (+300 s) must not run."""
+    routed = responses.select("seq", "url", spider().alias("spider"), "status", "fetched_at", action().alias("action"))
     not_before = (
         F.when(F.col("action") == "backoff", F.col("fetched_at") + F.expr(f"INTERVAL {BACKOFF_SECONDS} SECONDS"))
         .when(F.col("action") == "retry", F.col("fetched_at"))

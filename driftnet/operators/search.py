@@ -247,16 +247,16 @@ def search_page(hits: DataFrame, pages: DataFrame, size: int = 10) -> DataFrame:
     ``pages(query_id, page)``: null or below 1 means page 1. Scores are compared after
     rounding to 9 decimals, ties broken by doc_id.
     """
-    page = pages.select("query_id", F.when(F.col("page").isNull() | (F.col("page") < 1), F.lit(1)).otherwise(F.col("page")).alias("page"))
+    page = pages.select("query_id", F.when(F.col("page").isNull() | (F.col("page") < 1), F.lit(1)).otherwise(F.col("page")).cast("long").alias("page"))
     totals = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("total"))
     with_page = hits.join(page, "query_id")
     order = [F.round("score", 9).desc(), F.col("doc_id").asc()]
     ranked = top_k_per_key(with_page, "query_id", order, F.col("page") * size)
     kept = ranked.where(F.col("rank") > (F.col("page") - 1) * size).join(totals, "query_id")
     last = F.ceil(F.col("total") / F.lit(size)).cast("int")
-    pmin = F.greatest(F.lit(1), F.col("page") - 2).cast("int")
+    pmin = F.greatest(F.lit(1), F.col("page") - 2)
     return kept.select(
-        "query_id", "rank", "doc_id", "score", "total", last.alias("last"), pmin.alias("pmin"),
+        "query_id", "rank", "doc_id", "score", "total", last.alias("last"), pmin.cast("int").alias("pmin"),
         F.least(last, pmin + 4).cast("int").alias("pmax"),
     )
 

@@ -65,6 +65,14 @@ def ordered_replay(pieces: DataFrame, key: str, sort: list[str], step, schema: s
 
 def rate_limit(
     requests: DataFrame, key: str = "host", ts: str = "ts", order: str = "seq", cost: str = "cost", qps: float = 5
+) -> DataFrame:
+    """Admission of each request as ``token_buckets`` decides it, all buckets starting empty."""
+    return token_buckets(requests, None, key, ts, order, cost, qps).select(order, key, ts, "admitted")
+
+
+def token_buckets(
+    requests: DataFrame, entry: DataFrame | None = None, key: str = "host", ts: str = "ts", order: str = "seq",
+    cost: str = "cost", qps: float = 5,
 ) -> DataFrame:
     """Admit or deny each request by a per-key token bucket that starts empty.
 
@@ -76,6 +84,9 @@ def rate_limit(
 
     A request whose pause since the previous one is at least ``max(1, cost) / qps`` always
     finds a full bucket, whatever came before; such requests start independent pieces.
+
+    ``entry`` gives (key, clock, tokens) of keys whose bucket has been in use; the columns
+    ``clock`` and ``tokens`` hold each bucket's state after the request, to go on from later.
     """
     rate = Fraction(qps).limit_denominator(MICROS)
     num, den = rate.numerator, rate.denominator
@@ -87,15 +98,22 @@ def rate_limit(
     need = F.greatest(F.col("_cost"), F.lit(1)) * F.lit(MICROS * den)
     start = F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) * F.lit(num) >= need)
     pieces = segment_ids(with_prev.withColumn("_start", start), [key], "_b", sort, "_start")
-    schema = f"{order} long, {key} string, {ts} timestamp, admitted boolean"
+    if entry is None:
+        pieces = pieces.withColumns({"_clock": F.lit(None).cast("long"), "_tokens": F.lit(0).cast("long")})
+    else:
+        pieces = pieces.join(entry.select(key, F.col("clock").alias("_clock"), F.col("tokens").alias("_tokens")), key, "left")
+    schema = f"{order} long, {key} string, {ts} timestamp, {cost} long, admitted boolean, clock long, tokens long"
     unit = MICROS * den
 
     def step(pdf: pd.DataFrame, state):
         clock, tokens = state if state is not None else (0, 0)
-        admitted = []
-        for t, c, first, prev in zip(pdf["_us"].tolist(), pdf["_cost"].tolist(), pdf["_start"].tolist(), pdf["_prev"].tolist()):
-            if first:
-                clock, tokens = (t if prev is None or prev != prev else int(prev)), 0
+        admitted, clocks, left = [], [], []
+        columns = ("_us", "_cost", "_start", "_prev", "_clock", "_tokens")
+        for t, c, first, prev, old_clock, old_tokens in zip(*(pdf[name].tolist() for name in columns)):
+            if first and not pd.isna(prev):
+                clock, tokens = int(prev), 0
+            elif first:
+                clock, tokens = (t, 0) if pd.isna(old_clock) else (int(old_clock), int(old_tokens))
             elapsed = t - clock
             if elapsed * num >= unit:
                 tokens = min(tokens + elapsed * num, c * unit)
@@ -105,7 +123,9 @@ def rate_limit(
                 admitted.append(True)
             else:
                 admitted.append(False)
-        out = pd.DataFrame({order: pdf[order].values, key: pdf[key].values, ts: pdf[ts].values, "admitted": admitted})
+            clocks.append(clock)
+            left.append(tokens)
+        out = pdf[[order, key, ts]].assign(**{cost: pdf["_cost"], "admitted": admitted, "clock": clocks, "tokens": left})
         return out, (clock, tokens)
 
     return ordered_replay(pieces, key, ["_us", order], step, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from driftnet.functions.text import is_json_object, meta_get, strip_tags
 from driftnet.operators import crawl, movies
-from driftnet.session import work_dir
+from driftnet.session import checkpoint_root, work_dir
 from driftnet.sources.store import RunStore
 from driftnet.sources.tables import read_table
 
@@ -63,11 +63,10 @@ def extracted(responses: DataFrame, listings: DataFrame | None) -> DataFrame:
 
 def run_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Validation of every fetch; bad rows are also written to a quarantine table."""
-    checked = crawl.ingest_responses(responses_of(spark, folder))
-    out = work_dir(spark, "quarantine")
-    bad = responses_of(spark, folder).join(checked.where(~F.col("valid")).select("seq", "reason"), "seq")
-    bad.write.mode("errorifexists").parquet(out)
-    return checked
+    responses = responses_of(spark, folder)
+    bad = responses.withColumn("reason", crawl.fault()).where("reason is not null")
+    bad.write.mode("errorifexists").parquet(work_dir(spark, "quarantine"))
+    return crawl.ingest_responses(responses)
 
 
 def run_route_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,18 +133,25 @@ def run_insert_new_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_export_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the cleaned catalog as a new export table; rejects and counts are written beside it.
+    """Replace the exported table by the cleaned catalog, and return it."""
+    return replace_export(stored_catalog(responses_of(spark, folder)), f"{checkpoint_root(spark)}/catalog_export")
+
 
-    Each run writes a fresh folder, so readers of an earlier export are never disturbed; the
-    multi-run job (``build_movie_catalog``) replaces the export by committing a new snapshot.
+def replace_export(stored: DataFrame, root: str) -> DataFrame:
+    """Commit the cleaned catalog as the newest snapshot of the export under ``root``.
+
+    Readers of the table see the new snapshot from then on; who reads the one before is not
+    disturbed. Rejects are replaced likewise, and the counts of every run are kept.
     """
-    out = work_dir(spark, "catalog_export")
-    stored = stored_catalog(responses_of(spark, folder))
+    spark = stored.sparkSession
+    export = RunStore(spark, f"{root}/export", _EXPORT_SCHEMA)
+    last = export.last()
+    run = last["run"] + 1 if last else 0
     exported, rejects = movies.export_catalog(stored)
-    exported.write.mode("errorifexists").parquet(f"{out}/export")
-    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
-    movies.export_counts(stored).write.mode("errorifexists").json(f"{out}/counts")
-    return spark.read.parquet(f"{out}/export")
+    RunStore(spark, f"{root}/rejects", _REJECT_SCHEMA).commit(run, rejects, kind="snapshot")
+    RunStore(spark, f"{root}/counts", _COUNTS_SCHEMA).commit(run, movies.export_counts(stored))
+    export.commit(run, exported, kind="snapshot")
+    return export.read(latest_only=True)
 
 
 def run_movie_catalog_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,18 +192,16 @@ class MovieCatalogJob:
         self.catalog = RunStore(spark, f"{root}/catalog", MOVIE_SCHEMA)
         self.export = RunStore(spark, f"{root}/export", _EXPORT_SCHEMA)
         self.counts = RunStore(spark, f"{root}/export_counts", _COUNTS_SCHEMA)
-        self.export_rejects = RunStore(
-            spark, f"{root}/export_rejects", T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("title", T.StringType())])
-        )
+        self.export_rejects = RunStore(spark, f"{root}/export_rejects", _REJECT_SCHEMA)
 
     def run(self, run: int, batch: DataFrame, last_seq: int | None = None) -> None:
         """Validate, route and extract ``batch``, append its new ids, and replace the export."""
         checked = crawl.ingest_responses(batch)
         self.quarantine.commit(run, checked.where(~F.col("valid")).select("seq", "reason"))
-        valid = batch.join(checked.where("valid").select("seq"), "seq", "left_semi")
+        valid = batch.where(crawl.fault().isNull())
         routed = crawl.route_responses(valid)
         self.queues.commit(run, routed.where(F.col("action").isin("retry", "backoff")))
-        parse = valid.join(routed.where(F.col("action") == "parse").select("seq"), "seq", "left_semi")
+        parse = valid.where(crawl.action() == "parse")
         self.listings.commit(run, crawl.explode_listings(parse))
         known = self.catalog.read().select("doc_id").unionByName(catalog_ids(parse)).distinct()
         self.frontier.commit(run, crawl.crawl_frontier(crawl.listing_pages(parse), known))
@@ -265,4 +269,5 @@ _FRONTIER_SCHEMA = T.StructType(
     ]
 )
 _EXPORT_SCHEMA = T.StructType([f for f in MOVIE_SCHEMA.fields if f.name != "seq"])
+_REJECT_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("title", T.StringType())])
 _COUNTS_SCHEMA = T.StructType([T.StructField("processed", T.LongType()), T.StructField("total", T.LongType())])

@@ -67,9 +67,11 @@ class RunStore:
     def has_run(self, run: int) -> bool:
         return any(c["run"] == run for c in self.commits())
 
-    def read(self, latest_only: bool = False) -> DataFrame:
-        """All committed appends, or only the latest committed snapshot."""
+    def read(self, latest_only: bool = False, since_snapshot: bool = False) -> DataFrame:
+        """All committed appends, only the latest committed snapshot, or that and all after it."""
         done = self.commits()
+        if since_snapshot:
+            done = done[max((i for i, c in enumerate(done) if c["kind"] == "snapshot"), default=0) :]
         if latest_only:
             done = [c for c in done if c["kind"] == "snapshot"][-1:]
         folders = [c["folder"] for c in done if c["folder"]]

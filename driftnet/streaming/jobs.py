@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +28,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from driftnet.operators import feeds, graph, sequences
 from driftnet.operators.sequences import BUFFER, NO_LABEL, merge3, text_lines
+from driftnet.sources.store import RunStore
 from driftnet.streaming.sinks import AppendTable, VersionedTable
 
 # The state functions below run inside Python workers; ship them by value.
@@ -93,20 +95,18 @@ TIMELINE_SCHEMA = T.StructType(
 def start_fan_out(posts: DataFrame, follow_log: DataFrame, checkpoint: str, root: str, threshold: int = 200, **kw) -> StreamingQuery:
     """Push each micro-batch of posts with the follower state at post time.
 
-    The follow log is static here: its validity intervals are written once and every batch
-    joins against that table, so the result does not depend on how posts are batched.
+    The follow log is static here: its validity intervals are written anew at every start, so a
+    restart knows later follows. A batch only reads the intervals of its own authors.
     """
     spark = posts.sparkSession
-    path = f"{root}/intervals"
-    try:
-        intervals = spark.read.parquet(path)
-    except Exception:
-        graph.edge_intervals(follow_log).write.mode("errorifexists").parquet(path)
-        intervals = spark.read.parquet(path)
+    path = f"{root}/intervals/{uuid.uuid4().hex}"
+    graph.edge_intervals(follow_log).write.parquet(path)
+    intervals = spark.read.parquet(path)
     table = VersionedTable(spark, f"{root}/timelines", TIMELINE_SCHEMA, ["owner", "tid"])
 
     def handle(batch: DataFrame, bid: int) -> None:
-        entries = feeds.fan_out(feeds.distinct_posts(batch), intervals, threshold)
+        authors = batch.select(F.col("uid").alias("followee")).distinct()
+        entries = feeds.fan_out(feeds.distinct_posts(batch), intervals.join(authors, "followee", "left_semi"), threshold)
         table.write(entries.dropDuplicates(["owner", "tid"]), bid)
 
     return _start(posts, checkpoint, handle, "append", **kw)
@@ -145,7 +145,8 @@ def read_insert_new_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 SMOOTHED_SCHEMA = "device string, seq long, code int, smoothed int"
-HORIZON = 4096
+#: Frames of one device whose labels are kept in one state.
+STRETCH = 4096
 
 
 def buffer_mode(frames: dict[int, int], n: int) -> int:
@@ -159,35 +160,36 @@ def buffer_mode(frames: dict[int, int], n: int) -> int:
 
 
 def _smooth_state(key, batches: Iterator[pd.DataFrame], state):
-    """Per device: keep the last ``HORIZON`` frames; emit every frame whose buffer changed.
-
-    The frame number is ``seq`` (frames are numbered from 0 per device).
-    """
-    frames: dict[int, int] = {}
-    if state.exists:
-        frames = {int(k): v for k, v in json.loads(state.get[0]).items()}
+    """Per device and stretch: all its frames so far; emit every frame whose buffer changed."""
+    device, stretch = key
+    frames = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
     new: dict[int, int] = {}
     for pdf in batches:
         new.update(zip(pdf["seq"].astype("int64").tolist(), pdf["code"].astype("int64").tolist()))
     frames.update(new)
-    touched = sorted({s + d for s in new for d in range(BUFFER)} & frames.keys())
-    out = pd.DataFrame(
+    touched = sorted(n for n in {s + d for s in new for d in range(BUFFER)} & frames.keys() if n // STRETCH == stretch)
+    state.update((json.dumps(frames),))
+    yield pd.DataFrame(
         {
-            "device": [key[0]] * len(touched),
+            "device": [device] * len(touched),
             "seq": touched,
             "code": [frames[s] for s in touched],
             "smoothed": [buffer_mode(frames, s) for s in touched],
         }
     )
-    top = max(frames) if frames else 0
-    state.update((json.dumps({str(k): v for k, v in frames.items() if k > top - HORIZON}),))
-    yield out
 
 
 def start_smooth_labels(frames: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
-    """Smoothed labels per device kept in state across micro-batches."""
+    """Smoothed labels per device, corrected however late a frame arrives.
+
+    The frame number is ``seq``. Labels are kept for good, in one state per stretch of frames, so
+    states stay small and a busy device is spread over many. The last frames of a stretch are also
+    given to the next one, whose first buffers hold them.
+    """
     table = VersionedTable(frames.sparkSession, f"{root}/smoothed", _struct(SMOOTHED_SCHEMA), ["device", "seq"])
-    smoothed = frames.select("device", "seq", "code").groupBy("device").applyInPandasWithState(
+    own, later = F.floor(F.col("seq") / STRETCH), F.floor((F.col("seq") + BUFFER - 1) / STRETCH)
+    placed = frames.select("device", "seq", "code", F.explode(F.array_distinct(F.array(own, later))).alias("stretch"))
+    smoothed = placed.groupBy("device", "stretch").applyInPandasWithState(
         _smooth_state, SMOOTHED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
     return _start(smoothed, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
@@ -200,80 +202,31 @@ def read_smooth_labels(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- token bucket
 
 
-DECISION_SCHEMA = "seq long, host string, ts timestamp, admitted boolean"
+DECISION_SCHEMA = "seq long, host string, ts timestamp, cost long, admitted boolean, clock long, tokens long"
 
 
-def _bucket_step(rows: list, clock, tokens: int, num: int, unit: int) -> tuple[list[bool], int, int]:
-    admitted = []
-    for us, _seq, cost in rows:
-        if clock is None:
-            clock = us
-        elapsed = us - clock
-        if elapsed * num >= unit:
-            tokens = min(tokens + elapsed * num, cost * unit)
-            clock = us
-        if tokens >= cost * unit:
-            tokens -= cost * unit
-            admitted.append(True)
-        else:
-            admitted.append(False)
-    return admitted, clock, tokens
-
-
-def _rate_state(num: int, den: int):
-    unit = MICROS * den
-
-    def update(key, batches: Iterator[pd.DataFrame], state):
-        """Per host: rows up to the watermark are final; the rest stay pending and are
-        decided again, in ``(ts, seq)`` order, whenever new rows arrive."""
-        saved = json.loads(state.get[0]) if state.exists else {"clock": None, "tokens": 0, "pending": []}
-        pending = [tuple(r) for r in saved["pending"]]
-        for pdf in batches:
-            us = pdf["_us"].astype("int64").tolist()
-            cost = pdf["cost"].fillna(1).astype("int64").tolist()
-            pending.extend(zip(us, pdf["seq"].astype("int64").tolist(), cost))
-        pending = sorted(set(pending), key=lambda r: (r[0], r[1]))
-        mark = state.getCurrentWatermarkMs() * 1000
-        final = [r for r in pending if r[0] <= mark]
-        rest = [r for r in pending if r[0] > mark]
-        done, clock, tokens = _bucket_step(final, saved["clock"], saved["tokens"], num, unit)
-        maybe, _, _ = _bucket_step(rest, clock, tokens, num, unit)
-        state.update((json.dumps({"clock": clock, "tokens": tokens, "pending": rest}),))
-        rows = final + rest
-        yield pd.DataFrame(
-            {
-                "seq": [r[1] for r in rows],
-                "host": [key[0]] * len(rows),
-                "ts": pd.to_datetime([r[0] for r in rows], unit="us", utc=True),
-                "admitted": done + maybe,
-            }
-        )
-
-    return update
-
+def start_rate_limit(requests: DataFrame, checkpoint: str, root: str, qps: float = 5, **kw) -> StreamingQuery:
+    """Token-bucket decisions per host, right for requests of any lateness.
 
-def start_rate_limit(requests: DataFrame, checkpoint: str, root: str, qps: float = 5, delay: str = "7 days", **kw) -> StreamingQuery:
-    """Token-bucket decisions per host with no state eviction.
-
-    Rows older than the watermark (``delay`` behind the latest time seen) are final. Newer
-    rows are pending: each batch decides them again from the final state, so a row that
-    arrives late within ``delay`` is placed by ``(ts, seq)`` exactly as in the batch job.
+    Every decision is stored with its bucket's state after it. A micro-batch goes on from the state
+    before each host's earliest new request and decides again what that request comes before.
     """
-    from fractions import Fraction
-
-    rate = Fraction(qps).limit_denominator(MICROS)
     table = VersionedTable(requests.sparkSession, f"{root}/decisions", _struct(DECISION_SCHEMA), ["seq"])
-    decided = (
-        requests.select("seq", "host", "ts", "cost", F.unix_micros("ts").alias("_us"))
-        .withWatermark("ts", delay)
-        .groupBy("host")
-        .applyInPandasWithState(_rate_state(rate.numerator, rate.denominator), DECISION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    )
-    return _start(decided, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
+    place = F.struct("ts", "seq")
+
+    def handle(batch: DataFrame, bid: int) -> None:
+        new = batch.select("seq", "host", "ts", F.col("cost").cast("long").alias("cost")).dropDuplicates(["seq"])
+        known = table.read().join(new.groupBy("host").agg(F.min(place).alias("first")), "host")
+        before = known.where(place < F.col("first")).groupBy("host").agg(F.max_by(F.struct("clock", "tokens"), place).alias("s"))
+        again = known.where(place > F.col("first")).select(*new.columns).join(new.select("seq"), "seq", "left_anti")
+        table.write(sequences.token_buckets(new.unionByName(again), before.select("host", "s.*"), qps=qps), bid)
+
+    return _start(requests, checkpoint, handle, "append", **kw)
 
 
 def read_rate_limit(spark: SparkSession, root: str) -> DataFrame:
-    return VersionedTable(spark, f"{root}/decisions", _struct(DECISION_SCHEMA), ["seq"]).read()
+    decisions = VersionedTable(spark, f"{root}/decisions", _struct(DECISION_SCHEMA), ["seq"]).read()
+    return decisions.select("seq", "host", "ts", "admitted")
 
 
 # ---------------------------------------------------------------- transfer progress
@@ -472,24 +425,43 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
-def start_edit_sessions(edits: DataFrame, checkpoint: str, root: str, delay: str = "10 minutes", gap: str = "500 milliseconds", **kw) -> StreamingQuery:
-    """Sessions per document and client as a session-window aggregation with a watermark.
+EDIT_FIELDS = "doc string, seq long, ts timestamp, address string, user_agent string, action string"
+
 
-    Closed sessions are appended once the watermark passes their end; rows older than the
-    watermark are dropped.
+def start_edit_sessions(edits: DataFrame, checkpoint: str, root: str, delay_seconds: int = 600, **kw) -> StreamingQuery:
+    """Sessions per document and client, with a watermark ``delay_seconds`` behind the latest edit seen.
+
+    Edits older than the watermark of the batches before are dropped. Sessions that end before the
+    new watermark are appended for good; the edits of the others wait for the next batch.
     """
-    table = AppendTable(edits.sparkSession, f"{root}/sessions", SESSION_SCHEMA)
-    rows = edits.where(F.col("action").isin("key", "sync") & F.col("address").isNotNull()).select(
-        "doc", sequences.client_id(F.col("address"), F.col("user_agent")).alias("client"), "ts", "action"
-    )
-    sessions = (
-        rows.withWatermark("ts", delay)
-        .groupBy("doc", "client", F.session_window("ts", gap).alias("w"))
-        .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("action") == "sync").alias("syncs"))
-        .select("doc", "client", F.col("w.start").alias("start"), F.col("w.end").alias("end"), "events", "syncs")
-    )
-    return _start(sessions, checkpoint, lambda df, bid: table.write(df, bid), "append", **kw)
+    spark = edits.sparkSession
+    closed = AppendTable(spark, f"{root}/sessions", SESSION_SCHEMA)
+    waiting = RunStore(spark, f"{root}/waiting", _struct(EDIT_FIELDS))
+    fields = waiting.schema.fieldNames()
+
+    def handle(batch: DataFrame, bid: int) -> None:
+        waiting.refresh()
+        if waiting.has_run(bid):
+            return
+        last = waiting.last()
+        rows = batch.where(F.col("action").isin("key", "sync") & F.col("address").isNotNull())
+        top = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
+        seen = last["last_seq"] if last else None
+        if seen is not None:
+            rows = rows.where(F.unix_micros("ts") >= seen - delay_seconds * MICROS)
+        top = max((t for t in (top, seen) if t is not None), default=None)
+        open_rows = waiting.read(latest_only=True).unionByName(rows.select(*fields))
+        ended = sequences.edit_sessions(open_rows).where(F.unix_micros("end") < F.lit(top) - delay_seconds * MICROS)
+        closed.write(ended, bid)
+        spans = ended.select("doc", F.col("client").alias("_client"), "start", "end")
+        within = (open_rows["doc"] == spans["doc"]) & (sequences.client_id(F.col("address"), F.col("user_agent")) == F.col("_client"))
+        rest = open_rows.join(spans, within & (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end")), "left_anti")
+        waiting.commit(bid, rest, kind="snapshot", last_seq=top)
+
+    return _start(edits, checkpoint, handle, "append", **kw)
 
 
 def read_edit_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return AppendTable(spark, f"{root}/sessions", SESSION_SCHEMA).read()
+    """Closed sessions, and the open ones as they stand."""
+    waiting = RunStore(spark, f"{root}/waiting", _struct(EDIT_FIELDS)).read(latest_only=True)
+    return AppendTable(spark, f"{root}/sessions", SESSION_SCHEMA).read().unionByName(sequences.edit_sessions(waiting))
