@@ -206,3 +206,19 @@ def crawl_next_requests(responses: DataFrame) -> DataFrame:
     return both.groupBy("url").agg(
         F.min_by("kind", "seq").alias("kind"), F.min("seq").alias("source_seq")
     )
+
+
+def retry_schedule(responses: DataFrame) -> DataFrame:
+    """Per url whose latest fetch failed: retries and backoffs since it last succeeded, and the next fetch time.
+
+    The next fetch waits for the longest backoff among those fetches.
+    """
+    times = responses.select("seq", "fetched_at").dropDuplicates(["seq"])
+    fetches = route_responses(responses).join(times, "seq").withColumn("_at", F.struct("fetched_at", "seq"))
+    settled = fetches.where(F.col("action").isin("parse", "drop")).groupBy("url").agg(F.max("_at").alias("_last"))
+    due = fetches.join(settled, "url", "left").where(F.col("_last").isNull() | (F.col("_at") > F.col("_last")))
+    return due.groupBy("url").agg(
+        F.count_if(F.col("action") == "retry").alias("retries"),
+        F.count_if(F.col("action") == "backoff").alias("backoffs"),
+        F.max("not_before").alias("next_fetch"),
+    )

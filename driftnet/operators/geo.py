@@ -94,3 +94,27 @@ def cover_boxes(boxes: DataFrame) -> DataFrame:
         ((F.col("min_lat") + F.col("max_lat")) / 2).alias("center_lat"),
         ((F.col("min_lon") + F.col("max_lon")) / 2).alias("center_lon"),
     )
+
+
+def box_heatmaps(boxes: DataFrame, points: DataFrame, width: int = 1000, height: int = 1000) -> DataFrame:
+    """The cells of each box with their points and their pixels in an image of the box, y growing northwards.
+
+    Pixels are null along an axis in which the box has no extent.
+    """
+    precisions = [r[0] for r in boxes.select("precision").distinct().collect()]
+    cells = cover_boxes(boxes)
+    tagged = points.select(F.lit(None).cast("string").alias("hash")).limit(0)
+    for precision in precisions:
+        tagged = tagged.unionByName(index_points(points.select("lon", "lat"), precision=precision).select("hash"))
+    counts = tagged.where("hash is not null").groupBy("hash").agg(F.count(F.lit(1)).alias("requests"))
+    frame = boxes.select("box_id", *[F.col(c).alias(f"_{c}") for c in ("min_lon", "max_lon", "min_lat", "max_lat")])
+
+    def pixel(name: str, axis: str, size: int) -> Column:
+        low, high = F.col(f"_min_{axis}"), F.col(f"_max_{axis}")
+        return F.bround(F.try_divide(size * (F.col(name) - low), high - low)).cast("int")
+
+    return cells.join(frame, "box_id").join(counts, "hash", "left").select(
+        "box_id", "hash", F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
+        pixel("min_lon", "lon", width).alias("min_x"), pixel("max_lon", "lon", width).alias("max_x"),
+        pixel("min_lat", "lat", height).alias("min_y"), pixel("max_lat", "lat", height).alias("max_y"),
+    )

@@ -87,3 +87,52 @@ def adjacency_lists(edges: DataFrame, direction: str = "followers") -> DataFrame
     return edges.groupBy(F.col(owner).alias("uid")).agg(
         F.transform(F.array_sort(F.collect_list(entries)), lambda e: e["_n"]).alias("neighbours")
     )
+
+
+def reciprocity(edges: DataFrame) -> DataFrame:
+    """Per followed user: follower count, the followers it follows back (ascending) and their share."""
+    others = edges.where("follower != followee").select("follower", "followee")
+    returned = others.select(F.col("followee").alias("follower"), F.col("follower").alias("followee"), F.lit(True).alias("_back"))
+    marked = others.join(returned, ["follower", "followee"], "left")
+    counted = marked.groupBy(F.col("followee").alias("uid")).agg(
+        F.count(F.lit(1)).alias("followers"), F.array_sort(F.collect_list(F.when(F.col("_back"), F.col("follower")))).alias("mutual")
+    )
+    return counted.withColumn("share", F.size("mutual") / F.col("followers"))
+
+
+def influence(edges: DataFrame, users: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """PageRank of ``users(uid)`` along follow edges, to within a relative ``tolerance`` per score.
+
+    Users who follow nobody share their score among all. Rounds go on until no score changes by
+    more than what all later rounds could still add up to.
+    """
+    others = edges.where("follower != followee")
+    fans = others.groupBy("follower").agg((F.lit(1.0) / F.count(F.lit(1))).alias("part"))
+    links = others.select("follower", "followee").join(fans, "follower").checkpoint()
+    n = users.count()
+    scores = users.select("uid", F.lit(1.0 / max(n, 1)).alias("score")).join(
+        fans.select(F.col("follower").alias("uid"), F.lit(True).alias("follows")), "uid", "left"
+    ).checkpoint()
+    change = 1.0
+    while n and change > tolerance * (1 - damping) / 2:
+        idle = scores.agg(F.sum(F.when(F.col("follows").isNull(), F.col("score")))).first()[0] or 0.0
+        given = links.join(scores, F.col("follower") == F.col("uid")).groupBy("followee").agg(F.sum(F.col("score") * F.col("part")).alias("given"))
+        base = (1 - damping) / n + damping * idle / n
+        scores = scores.join(given.withColumnRenamed("followee", "uid"), "uid", "left").select(
+            "uid", (F.lit(base) + damping * F.coalesce("given", F.lit(0.0))).alias("score"), "follows", F.col("score").alias("before")
+        ).checkpoint()
+        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
+        scores = scores.drop("before")
+    return scores.select("uid", "score")
+
+
+def suggest_follows(edges: DataFrame, size: int = 10) -> DataFrame:
+    """Accounts that most of a user's followees follow and the user does not, best first (ties: smaller id)."""
+    others = edges.where("follower != followee").select("follower", "followee")
+    second = others.select(F.col("follower").alias("_by"), F.col("followee").alias("candidate"))
+    reached = others.join(second, F.col("followee") == F.col("_by")).where("follower != candidate")
+    counted = reached.groupBy(F.col("follower").alias("uid"), "candidate").agg(F.count(F.lit(1)).alias("via"))
+    known = others.select(F.col("follower").alias("uid"), F.col("followee").alias("candidate"))
+    fresh = counted.join(known, ["uid", "candidate"], "left_anti")
+    best = Window.partitionBy("uid").orderBy(F.col("via").desc(), "candidate")
+    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= size).select("uid", "rank", "candidate", "via")

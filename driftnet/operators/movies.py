@@ -275,3 +275,20 @@ def facet_coverage(catalog: DataFrame, spark) -> DataFrame:
     )
     tag = F.url_encode(F.concat_ws(",", F.col("g.nation"), F.col("g.genre")))
     return joined.select(tag.alias("tag"), F.col("g.facet").alias("facet"), F.coalesce(F.col("c.movies"), F.lit(0)).cast("long").alias("movies"))
+
+
+def filmographies(catalog: DataFrame) -> DataFrame:
+    """Per person, named without white space: movies directed and acted in, and their mean rate."""
+    def credited(names: str, role: str) -> Column:
+        known = F.coalesce(names, F.array().cast("array<string>"))
+        return F.transform(known, lambda n: F.struct(n.alias("name"), F.lit(role).alias("role")))
+
+    people = F.concat(credited("directors", "directed"), credited("casts", "acted"))
+    listed = catalog.select("doc_id", "rate", F.explode(people).alias("_p")).select(
+        "doc_id", "rate", F.regexp_replace("_p.name", r"[\s\p{Z}\x1c-\x1f\x85]", "").alias("name"), "_p.role"
+    )
+    movies = listed.where("name != ''").groupBy("name", "doc_id").agg(
+        F.max((F.col("role") == "directed").cast("int")).alias("directed"), F.max((F.col("role") == "acted").cast("int")).alias("acted"),
+        F.first("rate").alias("rate"),
+    )
+    return movies.groupBy("name").agg(F.sum("directed").alias("directed"), F.sum("acted").alias("acted"), F.avg("rate").alias("mean_rate"))

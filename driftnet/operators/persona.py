@@ -138,9 +138,14 @@ def vocabulary(counts: DataFrame, max_features: int = 10_000) -> DataFrame:
     return top.withColumn("index", (F.row_number().over(Window.orderBy(F.col("total").desc(), F.col("term").asc())) - 1).cast("int"))
 
 
-def tfidf(docs: DataFrame, max_features: int = 10_000) -> DataFrame:
-    """L2-normalised ``tf * (ln((1+n)/(1+df)) + 1)`` per (split, uid, term) over the vocabulary."""
+def tfidf(docs: DataFrame, max_features: int = 10_000, stop_words: DataFrame | None = None) -> DataFrame:
+    """L2-normalised ``tf * (ln((1+n)/(1+df)) + 1)`` per (split, uid, term) over the vocabulary.
+
+    Terms in ``stop_words(term)`` are left out before the vocabulary is chosen.
+    """
     counts = term_counts(docs)
+    if stop_words is not None:
+        counts = counts.join(stop_words.select(F.lower("term").alias("term")).distinct(), "term", "left_anti")
     vocab = vocabulary(counts, max_features)
     n = docs.select(F.count(F.lit(1)).cast("double")).scalar()
     kept = counts.join(F.broadcast(vocab.select("term", "df")), "term")
@@ -230,3 +235,10 @@ def prediction_diff(left: DataFrame, right: DataFrame, key: str, columns: list[s
         F.col("rows").cast("long"), F.col("different").cast("long"),
         F.try_divide(F.col("different").cast("double"), F.col("rows").cast("double")).alias("ratio"),
     )
+
+
+def keywords(docs: DataFrame, stop_words: DataFrame, size: int = 10) -> DataFrame:
+    """The ``size`` terms of largest weight per document, ties by term; weights compare to nine decimals."""
+    best = Window.partitionBy("split", "uid").orderBy(F.round("weight", 9).desc(), "term")
+    ranked = tfidf(docs, stop_words=stop_words).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= size).select("split", "uid", "rank", "term", "weight")

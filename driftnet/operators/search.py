@@ -273,3 +273,27 @@ def complete_prefixes(prefixes: DataFrame, words: DataFrame) -> DataFrame:
     cuts = w.select("word", F.explode(lengths).alias("_n")).where(F.col("_n") <= F.length("word"))
     keyed = cuts.select("word", F.substring(F.col("word"), 1, F.col("_n")).alias("prefix"))
     return keyed.join(p, "prefix").select("prefix", "word")
+
+
+def ranked_by_count(texts: DataFrame, kind: str = "kind", count: str = "searches") -> DataFrame:
+    """Add ``rank``: 1 plus the number of rows of the same kind with a larger count.
+
+    Ranks follow from how many rows have each count, so the rows themselves need no common order.
+    """
+    sizes = texts.groupBy(kind, count).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(kind).orderBy(F.col(count).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = sizes.select(kind, count, (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("rank"))
+    return texts.join(ranks, [kind, count])
+
+
+def search_term_stats(queries: DataFrame, hits: DataFrame) -> DataFrame:
+    """How often each term is searched (``term``), and each query that finds nothing (``no_hits``)."""
+    terms = query_terms(queries)
+    bare = terms.select("query_id", F.regexp_replace("term", "^[-!?]+", "").alias("text")).where("text != ''").distinct()
+    texts = queries.select("query_id").join(
+        terms.groupBy("query_id").agg(F.array_sort(F.collect_list(F.struct("clause", "term"))).alias("_t")), "query_id", "left"
+    ).select("query_id", F.coalesce(F.array_join(F.col("_t.term"), " "), F.lit("")).alias("text"))
+    failed = texts.join(hits.select("query_id").distinct(), "query_id", "left_anti")
+    kinds = bare.withColumn("kind", F.lit("term")).unionByName(failed.withColumn("kind", F.lit("no_hits")))
+    counted = kinds.groupBy("kind", "text").agg(F.count(F.lit(1)).alias("searches"))
+    return ranked_by_count(counted).select("kind", "text", "searches", "rank")

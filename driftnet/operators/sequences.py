@@ -215,6 +215,24 @@ def label_transitions(smoothed: DataFrame, names: DataFrame, key: str = "device"
     )
 
 
+def label_dwell_times(frames: DataFrame) -> DataFrame:
+    """Per device and smoothed label: how often it was shown, and for how long in all and at most.
+
+    A label is shown from its first frame to the first frame of the next label, or to the device's last
+    frame. A stay ends where a change begins, so each change looks back at the one before it.
+    """
+    times = frames.dropDuplicates(["device", "seq"]).select("device", "seq", _micros("ts").alias("us"))
+    changes = smooth_labels(frames).where("changed").select("device", "seq", "smoothed").join(times, ["device", "seq"])
+    last = times.groupBy("device").agg(F.max(F.struct("seq", "us")).alias("l"))
+    ends = last.select("device", (F.col("l.seq") + 1).alias("seq"), F.lit(NO_LABEL).alias("smoothed"), F.col("l.us").alias("us"))
+    marks = changes.unionByName(ends).withColumn("_b", F.floor(F.col("seq") / SEQ_BUCKET).cast("long"))
+    stays = prior_max(marks, ["device"], "_b", ["seq"], F.struct("seq", "us", "smoothed"), "_from")
+    shown = stays.where(F.col("_from.smoothed") != NO_LABEL).withColumn("_long", F.col("us") - F.col("_from.us"))
+    return shown.groupBy("device", F.col("_from.smoothed").alias("label")).agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("_long").alias("total_us"), F.max("_long").alias("longest_us")
+    )
+
+
 # ---------------------------------------------------------------- transfer progress
 
 

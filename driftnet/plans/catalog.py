@@ -271,3 +271,14 @@ _FRONTIER_SCHEMA = T.StructType(
 _EXPORT_SCHEMA = T.StructType([f for f in MOVIE_SCHEMA.fields if f.name != "seq"])
 _REJECT_SCHEMA = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("title", T.StringType())])
 _COUNTS_SCHEMA = T.StructType([T.StructField("processed", T.LongType()), T.StructField("total", T.LongType())])
+
+
+def run_crawl_retry_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    """When to fetch each url again whose latest fetch failed."""
+    return crawl.retry_schedule(responses_of(spark, folder))
+
+
+def run_filmographies(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies and mean rate of every director and actor in the exported catalog."""
+    exported, _ = movies.export_catalog(stored_catalog(responses_of(spark, folder)))
+    return movies.filmographies(exported)

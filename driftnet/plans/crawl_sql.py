@@ -336,3 +336,11 @@ from n left join first f using (doc_id)
 PROFILE_GRAPH_SQL = PROFILE_STORE_SQL.replace(
     "from responses", "from (select * from responses where url not like '%/account/unhuman%') responses"
 )
+
+RETRY_SCHEDULE_SQL = f"""
+with f as (select r.url, r.action, r.not_before, row_number() over (partition by r.url order by s.fetched_at, s.seq) n
+           from ({ROUTED_SQL}) r join responses s using (seq)),
+d as (select url, max(n) n from f where action in ('parse', 'drop') group by url)
+select f.url, count(*) filter (action = 'retry') retries, count(*) filter (action = 'backoff') backoffs, max(not_before) next_fetch
+from f left join d using (url) where d.n is null or f.n > d.n group by f.url
+"""

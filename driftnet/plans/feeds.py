@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftnet.operators import feeds, graph
-from driftnet.session import work_dir
+from driftnet.session import checkpoint_root, work_dir
 from driftnet.sources.tables import read_table
 
 THRESHOLD = 200
@@ -57,8 +57,11 @@ def run_refresh_timelines(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_home_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """First page of 20 of every refreshed home timeline."""
-    posts = feeds.distinct_posts(read_table(spark, folder, "posts"))
-    return feeds.home_timeline(refreshed(spark, folder), posts, limit=20, offset=0)
+    follow_log, posts = _inputs(spark, folder)
+    posts = feeds.distinct_posts(posts)
+    pulled = feeds.newest_posts(posts, 20)
+    entries = feeds.refresh_timelines(timelines(spark, folder), pulled, graph.follow_graph(follow_log))
+    return feeds.home_timeline(entries, posts, limit=20, offset=0)
 
 
 def run_home_timelines_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +99,41 @@ def delete_and_store(spark: SparkSession, folder: str, tombstones: DataFrame) ->
     kept_posts.write.mode("errorifexists").parquet(out)
     return kept_timelines.select(*feeds.TIMELINE_COLUMNS)
 
+
+
+def run_follow_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mutual follows and the share of followers that each user follows back."""
+    return graph.reciprocity(graph.follow_graph(read_table(spark, folder, "follow_log")))
+
+
+def run_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of every known user in the follow graph."""
+    checkpoint_root(spark)
+    follow_log, posts = _inputs(spark, folder)
+    return graph.influence(graph.follow_graph(follow_log), graph.graph_users(follow_log, posts))
+
+
+def run_suggest_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten accounts per user that the people they follow also follow."""
+    return graph.suggest_follows(graph.follow_graph(read_table(spark, folder, "follow_log")))
+
+
+def build_current_feeds(spark: SparkSession, folder: str, deleted: DataFrame, limit: int = 20, offset: int = 0) -> DataFrame:
+    """First pages after unfollows and the deletion of ``deleted(tid)``, missing no post since each follow.
+
+    Writes the current edges, the remaining posts and the pages; returns the pages.
+    """
+    follow_log, posts = _inputs(spark, folder)
+    out = work_dir(spark, "current_feeds")
+    graph.follow_graph(follow_log).write.parquet(f"{out}/edges")
+    edges = spark.read.parquet(f"{out}/edges")
+    posts = feeds.distinct_posts(posts)
+    posts.join(deleted.select("tid"), "tid", "left_anti").write.parquet(f"{out}/posts")
+    posts = spark.read.parquet(f"{out}/posts")
+    pushed = feeds.apply_unfollows(timelines(spark, folder), feeds.unfollow_retractions(follow_log)).select(*feeds.TIMELINE_COLUMNS)
+    pushed = pushed.join(posts.select("tid"), "tid", "left_semi")
+    pulled = feeds.posts_since_follow(feeds.newest_posts(posts, min(limit, feeds.MAX_PAGE) + offset), edges)
+    entries = pushed.unionByName(pulled).dropDuplicates(["owner", "tid"])
+    page = feeds.home_timeline(entries, posts, limit, offset).drop("original")
+    page.write.parquet(f"{out}/first_pages")
+    return spark.read.parquet(f"{out}/first_pages").select("owner", "pos", "tid", "author", "ts", "body", "location")

@@ -93,3 +93,35 @@ r as (select owner, pos, tid from h union all select distinct owner, 0, -1 from
 p as (select distinct tid, uid, body, ts, location, original from posts)
 select r.owner, r.pos, r.tid, p.uid, p.body, p.ts, p.location, p.original from r left join p using (tid)
 """
+
+RECIPROCITY_SQL = f"""
+with e as (select follower, followee from ({CURRENT_EDGES_SQL}) where follower <> followee)
+select a.followee uid, count(*) followers, coalesce(list_sort(list(a.follower) filter (b.follower is not null)), []) mutual,
+       count(b.follower) / count(*) share
+from e a left join e b on a.follower = b.followee and a.followee = b.follower
+group by a.followee
+"""
+
+SUGGESTED_FOLLOWS_SQL = f"""
+with e as (select follower, followee from ({CURRENT_EDGES_SQL}) where follower <> followee),
+c as (
+  select a.follower uid, b.followee candidate, count(*) via
+  from e a join e b on a.followee = b.follower
+  where a.follower <> b.followee and not exists (select 1 from e k where k.follower = a.follower and k.followee = b.followee)
+  group by all),
+r as (select uid, row_number() over (partition by uid order by via desc, candidate) "rank", candidate, via from c)
+select * from r where "rank" <= 10
+"""
+
+CURRENT_FEEDS_SQL = f"""
+with e as ({CURRENT_EDGES_SQL}),
+p as (select distinct * from posts where body is distinct from ''),
+t as (
+  select owner, tid from ({UNFOLLOW_RETRACTED_TIMELINES_SQL})
+  union
+  select follower, tid from e join p on p.uid = e.followee and p.ts >= e.since where follower <> followee),
+r as (
+  select owner, row_number() over (partition by owner order by p.ts desc, cast(tid as varchar) desc) pos, tid, p.uid author, p.ts, p.body, p.location
+  from t join p using (tid))
+select * from r where pos <= 20
+"""

@@ -119,3 +119,8 @@ def run_index_points(spark: SparkSession, folder: str) -> DataFrame:
 def run_cover_boxes(spark: SparkSession, folder: str) -> DataFrame:
     """Cells covering every query box at its precision."""
     return geo.cover_boxes(read_table(spark, folder, "geo_boxes"))
+
+
+def run_box_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of every query box in pixels, with the requests made from each."""
+    return geo.box_heatmaps(read_table(spark, folder, "geo_boxes"), _access(spark, folder).select("lon", "lat"))

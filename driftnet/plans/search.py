@@ -124,3 +124,9 @@ def run_complete_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     terms = search.query_terms(_queries(spark, folder))
     prefixes = terms.where(F.col("clause") == 0).select(F.col("term").alias("prefix"))
     return search.complete_prefixes(prefixes, words)
+
+
+def run_search_term_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Search terms by how often they are asked for, and the queries that find nothing."""
+    hits, _ = answers(spark, folder)
+    return search.search_term_stats(_queries(spark, folder), hits)

@@ -61,3 +61,8 @@ def run_edit_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def run_merge_edit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Final text of every shared document after line-level three-way merges."""
     return sequences.merge_edit_log(read_table(spark, folder, "edit_log"))
+
+
+def run_label_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each smoothed label stays on screen, per device."""
+    return sequences.label_dwell_times(read_table(spark, folder, "label_frames"))

@@ -119,3 +119,12 @@ select doc, client, min(ts) start, max(ts) + interval 500 millisecond "end", cou
        count(*) filter (where action = 'sync') syncs
 from n group by doc, client, sid
 """
+
+LABEL_DWELL_TIMES_SQL = f"""
+with s as (select * from ({SMOOTHED_LABELS_SQL}) join (select distinct device, seq, ts from label_frames) using (device, seq)),
+m as (select device, seq, ts, smoothed, smoothed is distinct from lag(smoothed) over (partition by device order by seq) starts,
+             max_by(ts, seq) over (partition by device) over_at from s),
+r as (select device, smoothed as label, epoch_us(coalesce(lead(ts) over (partition by device order by seq), over_at)) - epoch_us(ts) us
+      from m where starts)
+select device, label, count(*) stays, sum(us)::bigint total_us, max(us) longest_us from r where label <> -1 group by all
+"""

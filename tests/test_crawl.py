@@ -21,6 +21,7 @@ CASES = [
     (pg.run_media_manifest, sql.PICTURE_MANIFEST_SQL),
     (pg.run_course_catalog_job, sql.PROGRAM_COURSES_SQL),
     (pg.run_extract_schedules, sql.SCHEDULES_SQL),
+    (cp.run_crawl_retry_schedule, sql.RETRY_SCHEDULE_SQL),
 ]
 
 
@@ -139,3 +140,45 @@ def _rows(df):
 def test_course_filter_matches_sql(spark, data_dir):
     first = pg.schedules(spark, data_dir).orderBy("seq", "row").select("cname").first()["cname"]
     assert_same(pg.courses_named(spark, data_dir, first), data_dir, sql.COURSE_FILTER_SQL)
+
+
+def test_retries_keep_the_longest_backoff(spark):
+    import datetime as dt
+
+    t = [dt.datetime(2026, 1, 1, 0, m) for m in range(9)]
+    movie = {"spider": "movie_html"}
+    rows = [
+        (1, t[0], "a", 500, "", movie), (2, t[1], "a", 200, "", movie), (3, t[2], "a", 400, "", movie), (4, t[3], "a", 503, "", movie),
+        (5, t[4], "b", 500, "", movie), (6, t[5], "b", 200, "", movie),
+    ]
+    (row,) = crawl.retry_schedule(_responses(spark, rows)).collect()
+    assert tuple(row) == ("a", 1, 1, t[7])
+
+
+def test_filmographies(spark):
+    catalog = spark.createDataFrame(
+        [("1", 8.0, ["Ann Lee", "AnnLee"], ["Ann Lee", " "]), ("2", None, None, ["Ann Lee"]), ("3", 6.0, [], ["Bo"])],
+        "doc_id string, rate double, directors array<string>, casts array<string>",
+    )
+    found = {tuple(r) for r in movies.filmographies(catalog).collect()}
+    assert found == {("AnnLee", 1, 2, 8.0), ("Bo", 0, 1, 6.0)}
+
+
+def test_export_replaces_the_table(spark, tmp_path):
+    def catalog(*titles):
+        rows = [(i, str(i), None, t, None, *[None] * 8, None, None) for i, t in enumerate(titles)]
+        return spark.createDataFrame(rows, cp.MOVIE_SCHEMA)
+
+    first = cp.replace_export(catalog("a", "b", None), f"{tmp_path}/export")
+    second = cp.replace_export(catalog("c"), f"{tmp_path}/export")
+    assert {r["title"] for r in first.collect()} == {"a", "b"}
+    assert {r["title"] for r in second.collect()} == {"c"}
+    counts = cp.RunStore(spark, f"{tmp_path}/export/counts", cp._COUNTS_SCHEMA).read()
+    assert {tuple(r) for r in counts.collect()} == {(2, 3), (1, 1)}
+
+
+def test_no_exchange_carries_page_bodies(spark, data_dir, capsys):
+    batch = cp.responses_of(spark, data_dir)
+    parse = batch.where(crawl.fault().isNull()).where(crawl.action() == "parse")
+    crawl.explode_listings(parse).explain()
+    assert "Exchange" not in capsys.readouterr().out

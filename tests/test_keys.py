@@ -127,3 +127,19 @@ def test_link_job_restart_writes_nothing_new(spark, data_dir, tmp_path):
     got = sorted(tuple(r) for r in again.collect())
     assert got == sorted(tuple(r) for r in full.collect())
     assert got == sorted(tuple(r) for r in whole.select("seq", "id", "code", "url").collect())
+
+
+def test_boxes_at_the_edges_of_the_map(spark):
+    rows = [(1, 10.0, 0.0, 5.0, 1.0, 2), (2, 180.0, 90.0, 180.0, 90.0, 2), (3, 0.0, 0.0, 0.0, 0.0, 2)]
+    boxes = spark.createDataFrame(rows, "box_id long, min_lon double, min_lat double, max_lon double, max_lat double, precision int")
+    found = {(r["box_id"], r["hash"]) for r in geo.cover_boxes(boxes).collect()}
+    points = spark.createDataFrame([(2, 180.0, 90.0), (3, 0.0, 0.0)], "box_id long, lon double, lat double")
+    assert found == {(r["box_id"], r["hash"]) for r in geo.index_points(points, precision=2).collect()}
+
+
+def test_heatmap_pixels_and_counts(spark):
+    boxes = spark.createDataFrame([(1, 0.0, 0.0, 22.5, 11.25, 2)], "box_id long, min_lon double, min_lat double, max_lon double, max_lat double, precision int")
+    points = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (12.0, 1.0), (None, 1.0), (200.0, 1.0)], "lon double, lat double")
+    rows = {(r["min_x"], r["min_y"]): r for r in geo.box_heatmaps(boxes, points).collect()}
+    assert (rows[0, 0]["requests"], rows[0, 0]["max_x"], rows[0, 0]["max_y"]) == (2, 500, 500)
+    assert rows[500, 0]["requests"] == 1 and rows[0, 500]["requests"] == 0

@@ -82,3 +82,26 @@ def test_complete_prefixes(spark):
     prefixes = spark.createDataFrame([("app",), ("",), ("zz",)], "prefix string")
     got = sorted(tuple(r) for r in search.complete_prefixes(prefixes, words).collect())
     assert got == sorted([("app", "app"), ("app", "apple"), ("", "apple"), ("", "app"), ("", "Apple"), ("", "b")])
+
+
+def test_page_far_beyond_the_end(spark):
+    hits = spark.createDataFrame([(1, "a", 1.0), (2, "a", 1.0)], "query_id long, doc_id string, score double")
+    pages = spark.createDataFrame([(1, 2_000_000_000), (2, None)], "query_id long, page int")
+    assert [r["query_id"] for r in search.search_page(hits, pages).collect()] == [2]
+
+
+def test_term_stats(spark):
+    queries = spark.createDataFrame(
+        [(1, "-a  b"), (2, "-a%20b"), (3, "a a"), (4, ""), (5, "!-")], "query_id long, query string"
+    )
+    hits = spark.createDataFrame([(3, "x")], "query_id long, doc_id string")
+    rows = {(r["kind"], r["text"]): (r["searches"], r["rank"]) for r in search.search_term_stats(queries, hits).collect()}
+    assert rows == {
+        ("term", "a"): (3, 1), ("term", "b"): (2, 2), ("no_hits", "-a b"): (2, 1), ("no_hits", ""): (1, 2), ("no_hits", "!-"): (1, 2),
+    }
+
+
+def test_term_search_finds_whole_values(spark):
+    postings = spark.createDataFrame([("genres", "x y", "1"), ("genres", "x", "2"), ("lang", "x", "3")], "field string, term string, doc_id string")
+    queries = spark.createDataFrame([(1, "类型:x"), (2, "类型:x,y"), (3, "x")], "query_id long, query string")
+    assert {(r["query_id"], r["doc_id"]) for r in search.term_search(queries, postings).collect()} == {(1, "2"), (2, "1")}

@@ -16,6 +16,7 @@ CASES = [
     (sp.run_transfer_progress, sql.TRANSFER_REPORTS_SQL),
     (sp.run_peer_membership, sql.LIVE_PEERS_SQL),
     (sp.run_edit_sessions, sql.EDIT_SESSIONS_SQL),
+    (sp.run_label_dwell_times, sql.LABEL_DWELL_TIMES_SQL),
 ]
 
 
