@@ -20,8 +20,7 @@ from driftnet.llm.store import kept
 
 SHINGLE = 5
 PERMUTATIONS = 128
-#: Fingerprint bytes per band: texts alike to 0.8 share one of 16 bands of 8 with a chance of 0.95,
-#: one of 32 bands of 4 with 0.99999.
+#: Fingerprint bytes per band: texts alike to 0.8 miss all of the 32 bands once in 20 million cases.
 BAND = 4
 
 _RANDOM = np.random.default_rng(61)
@@ -93,3 +92,101 @@ def bands(fingerprint: Column) -> Column:
     """The bands of a fingerprint, each a number that also tells the band's position."""
     cut = [F.xxhash64(F.lit(i), F.substring(fingerprint, i * BAND + 1, BAND)) for i in range(PERMUTATIONS // BAND)]
     return F.array(*cut)
+
+
+#: How far an estimate may fall below the likeness asked for: about three standard errors.
+MARGIN = 0.1
+
+
+def best_partners(codes: np.ndarray, group: np.ndarray, refuted: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each fingerprint the most alike one of another group, if alike to ``floor``: (from, to) as indices.
+
+    ``refuted`` holds index pairs that are not to be given again.
+    """
+    out_from, out_to = [], []
+    step = max(1, (1 << 24) // (len(codes) * PERMUTATIONS))
+    for at in range(0, len(codes), step):
+        near = (codes[at : at + step, None] == codes[None]).mean(2)
+        near[group[at : at + step, None] == group[None]] = 0
+        own = refuted[(refuted[:, 0] >= at) & (refuted[:, 0] < at + step)]
+        near[own[:, 0] - at, own[:, 1]] = 0
+        best = near.argmax(1)
+        found = np.flatnonzero(near[np.arange(len(best)), best] >= floor)
+        out_from.append(found + at)
+        out_to.append(best[found])
+    return np.concatenate(out_from), np.concatenate(out_to)
+
+
+def band_links(members: DataFrame, refuted: DataFrame, floor: float) -> DataFrame:
+    """Candidate links (a, b), a < b, between groups that meet in a band.
+
+    ``members`` has (id, group, fingerprint). However many share a band, each gives one link at most.
+    """
+    slim = members.select("id", "group", F.explode(F.array_distinct(bands(F.col("fingerprint")))).alias("band"))
+    shared = slim.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
+    banded = slim.join(shared.select("band"), "band", "left_semi").join(members.select("id", "fingerprint"), "id")
+    met = refuted.join(banded.select(F.col("id").alias("a"), "band"), "a").join(banded.select(F.col("id").alias("b"), "band"), ["b", "band"])
+    nothing = F.lit(None).cast("long")
+    rows = banded.select("band", "id", "group", "fingerprint", nothing.alias("other")).unionByName(
+        met.select("band", F.col("a").alias("id"), nothing.alias("group"), F.lit(None).cast("binary").alias("fingerprint"), F.col("b").alias("other"))
+    )
+
+    def meet(key: tuple, rows: pa.Table) -> pa.Table:
+        known = rows.column("other").is_valid()
+        own, pairs = rows.filter(pa.compute.invert(known)), rows.filter(known)
+        ids = own.column("id").to_numpy()
+        order = np.argsort(ids)
+        codes = np.frombuffer(b"".join(own.column("fingerprint").to_pylist()), np.uint8).reshape(-1, PERMUTATIONS)[order]
+        ids = ids[order]
+        a, b = (np.searchsorted(ids, pairs.column(c).to_numpy()) for c in ("id", "other"))
+        told = np.concatenate([np.stack([a, b], 1), np.stack([b, a], 1)]).astype(np.int64)
+        i, j = best_partners(codes, own.column("group").to_numpy()[order], told, floor) if len(ids) > 1 else (np.zeros(0, int),) * 2
+        return pa.table({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
+
+    return rows.groupBy("band").applyInArrow(meet, "a long, b long").distinct()
+
+
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """Rows (id, shingles) for (id, text): the distinct shingle codes of every text."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in W.blocks(batches, "text"):
+            found, first = shingle_codes(block)
+            sets = [np.unique(found[i:j]).view(np.int64) for i, j in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    return docs.select("id", "text").mapInArrow(scan, "id long, shingles array<long>")
+
+
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """Rows (id, class_id): the smallest id reachable over texts that share ``similarity`` of their shingles.
+
+    Equal texts are one from the start. In rounds, every text is linked to the most alike text of another
+    class that shares a band of its fingerprint; the Jaccard similarity of each link is then counted on the
+    shingles themselves. Rounds end when none of their links holds. Ids must be numbers; texts without
+    words are alike; rows with a null id get the class of their text, or null alone.
+    """
+    whole = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    named = kept(with_fingerprints(whole.withColumn("code", F.xxhash64("text")), {"text": "fingerprint"}))
+    firsts = kept(named.groupBy("code").agg(F.min("id").alias("id"), F.first("fingerprint").alias("fingerprint")).where("id is not null"))
+    spark = docs.sparkSession
+    classes = firsts.select("id", F.col("id").alias("group"))
+    links = refuted = spark.createDataFrame([], "a long, b long")
+    while True:
+        asked = kept(band_links(firsts.select("id", "fingerprint").join(classes, "id"), refuted, similarity - MARGIN))
+        if asked.isEmpty():
+            break
+        ends = asked.select(F.col("a").alias("id")).union(asked.select("b")).distinct()
+        sets = shingle_sets(whole.join(ends, "id", "left_semi").dropDuplicates(["id"]))
+        both = asked.join(sets.withColumnsRenamed({"id": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"id": "b", "shingles": "y"}), "b")
+        common = F.size(F.array_intersect("x", "y"))
+        share = F.coalesce(F.try_divide(common, F.size("x") + F.size("y") - common), F.lit(1.0))
+        checked = kept(both.select("a", "b", (share >= similarity).alias("alike")))
+        links = kept(links.union(checked.where("alike").select("a", "b")))
+        if checked.where("alike").isEmpty():
+            break
+        refuted = kept(refuted.union(checked.where("not alike").select("a", "b")))
+        roots = components(links).withColumnsRenamed({"node": "id", "root": "group"})
+        classes = kept(firsts.select("id").join(roots, "id", "left").select("id", F.coalesce("group", "id").alias("group")))
+    classed = firsts.select("code", "id").join(classes, "id").select("code", F.col("group").alias("class_id"))
+    return named.join(classed, "code", "left").select(F.col("id").alias(id_col), "class_id")

@@ -79,7 +79,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit: int = 1000) -> None
                 members = [record(page, url, text.encode(), response, date) for page, url, text, response in part]
                 # The text sink ends each row with a zero byte, which is how members below 16 MiB end anyway.
                 # Larger ones get it as padding, which readers of gzip files skip.
-                yield pa.RecordBatch.from_arrays([pa.array([m.removesuffix(b"\0") for m in members], pa.binary())], ["value"])
+                values = pa.array([m.removesuffix(b"\0") for m in members], pa.binary())
+                yield pa.RecordBatch.from_arrays([values], ["value"])
 
     members = linked.mapInArrow(pack, "value binary")
     members.select(F.col("value").cast("string").alias("value")).write.option("lineSep", "\0").text(path)

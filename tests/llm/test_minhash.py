@@ -1,8 +1,9 @@
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from driftnet.llm.minhash import likeness, with_fingerprints
+from driftnet.llm.minhash import likeness, near_duplicates, with_fingerprints
 
 
 def shingles(text):
@@ -29,3 +30,24 @@ def test_short_null_and_equal_texts(make_docs):
     assert codes[0] == codes[1] == codes[2] == bytes(128)
     assert codes[3] == codes[4] != codes[5] and codes[6] == codes[7] != codes[8]
     assert with_fingerprints(make_docs(["a"]).where("false"), {"text": "f"}).count() == 0
+
+
+def test_classes_equal_all_pairs(make_docs):
+    pick = random.Random(3)
+    texts = [None, "", "x", "x", "x y", "only one of these"]
+    for family in range(6):
+        words = [f"f{family}w{i}" for i in range(200)]
+        for _ in range(14):
+            for _ in range(pick.choice([0, 1, 2, 3])):
+                words[pick.randrange(200)] = f"new{pick.random()}"
+            texts.append(" ".join(words))
+    sets = [shingles(t) for t in texts]
+    root = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(make_docs(texts)).collect()}
+    assert found == {i + 1: r + 1 for i, r in enumerate(root)}
+    assert near_duplicates(make_docs(["a"]).where("false")).count() == 0
