@@ -75,11 +75,14 @@ def build_postings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return postings, stats.select("field", "docs", "avg_length", F.coalesce("terms", F.lit(0)).alias("terms"))
 
 
-def scored_postings(postings: DataFrame, stats: DataFrame) -> DataFrame:
+def scored_postings(postings: DataFrame, stats: DataFrame, asked: DataFrame | None = None) -> DataFrame:
     """Postings with their BM25 weight ``score`` (per-field N, df and average length).
 
-    The statistics table has one row per field, so it is broadcast.
+    With ``asked(field, term)`` only the postings of those terms are read on; all of a term's postings
+    stay together, so its score is the same. The statistics table has one row per field, so it is broadcast.
     """
+    if asked is not None:
+        postings = postings.join(asked.select("field", "term").distinct(), ["field", "term"], "left_semi")
     df = postings.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     s = F.broadcast(stats.select("field", F.col("docs").alias("_n"), F.col("avg_length").alias("_avg")))
     joined = postings.join(df, ["field", "term"]).join(s, "field")
@@ -209,11 +212,15 @@ def search_query_log(queries: DataFrame, scored: DataFrame, doc_ids: DataFrame)
     return boolean_search(good, scored, doc_ids), rejects
 
 
+def plain_tokens(queries: DataFrame) -> DataFrame:
+    """``(query_id, term)``: the tokens of each query's terms without prefix and ':'."""
+    terms = query_terms(queries).where(~F.col("term").rlike(r"^[-!?]") & ~F.col("term").contains(":"))
+    return terms.select("query_id", F.explode(default_tokens(F.col("term"))).alias("term"))
+
+
 def match_search(queries: DataFrame, scored: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
     """BM25 hits of each query's plain terms (no prefix, no ':') matched in one text field."""
-    terms = query_terms(queries).where(~F.col("term").rlike(r"^[-!?]") & ~F.col("term").contains(":"))
-    tokens = terms.select("query_id", F.explode(default_tokens(F.col("term"))).alias("term"))
-    counted = tokens.groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+    counted = plain_tokens(queries).groupBy("query_id", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     hits = counted.join(scored.where(F.col("field") == field), "term")
     return hits.groupBy("query_id", "doc_id").agg(F.sum(F.col("score") * F.col("occurrences")).alias("score")).where(
         F.col("score") > 0

@@ -18,6 +18,7 @@ NODES_AFTER = ["node-a:6379", "node-b:6379", "node-d:6379", "node-e:6379", "node
 REPLICAS = 3
 DATACENTER, WORKER = 1, 2
 CELL_PREFIX = 2
+FILES_PER_PREFIX = 4
 
 LINK_SCHEMA = T.StructType(
     [
@@ -110,9 +111,10 @@ def run_index_points(spark: SparkSession, folder: str) -> DataFrame:
     """Geohash cells of request positions at precision 6, written partitioned by cell prefix."""
     cells = geo.index_points(_access(spark, folder).select("seq", "lon", "lat"), precision=6)
     out = work_dir(spark, "cells")
-    cells.withColumn("cell_prefix", F.coalesce(F.substring("hash", 1, CELL_PREFIX), F.lit("none"))).write.mode(
-        "errorifexists"
-    ).partitionBy("cell_prefix").parquet(out)
+    prefixed = cells.withColumn("cell_prefix", F.coalesce(F.substring("hash", 1, CELL_PREFIX), F.lit("none")))
+    # One task writes few prefixes, and a busy prefix is written by several.
+    lots = prefixed.repartition("cell_prefix", F.pmod("seq", F.lit(FILES_PER_PREFIX)))
+    lots.write.mode("errorifexists").partitionBy("cell_prefix").parquet(out)
     return spark.read.parquet(out).select("seq", *geo.CELL_COLUMNS)
 
 

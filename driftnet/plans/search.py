@@ -19,11 +19,15 @@ def exported(spark: SparkSession, folder: str) -> DataFrame:
     return rows
 
 
-def index(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(docs, postings, stats)`` of the exported catalog."""
-    docs = exported(spark, folder)
+def index(spark: SparkSession, folder: str, out: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(docs, postings, stats)`` of the exported catalog, written once under ``out`` for all that read them."""
+    out = out or work_dir(spark, "search_index")
+    exported(spark, folder).write.mode("errorifexists").parquet(f"{out}/catalog")
+    docs = spark.read.parquet(f"{out}/catalog")
     postings, stats = search.build_postings(docs)
-    return docs, postings, stats
+    postings.write.mode("errorifexists").parquet(f"{out}/postings")
+    stats.write.mode("errorifexists").parquet(f"{out}/field_stats")
+    return docs, spark.read.parquet(f"{out}/postings"), spark.read.parquet(f"{out}/field_stats")
 
 
 def _queries(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,22 +36,15 @@ def _queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_build_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Postings of the exported catalog; postings and field statistics are written."""
-    _, postings, stats = index(spark, folder)
-    out = work_dir(spark, "postings")
-    postings.write.mode("errorifexists").parquet(f"{out}/postings")
-    stats.write.mode("errorifexists").parquet(f"{out}/field_stats")
-    return spark.read.parquet(f"{out}/postings")
-
-
-def scored(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    docs, postings, stats = index(spark, folder)
-    return docs, search.scored_postings(postings, stats)
+    return index(spark, folder)[1]
 
 
 def run_match_search(spark: SparkSession, folder: str) -> DataFrame:
     """BM25 title matches of every logged query's plain terms."""
-    _, s = scored(spark, folder)
-    return search.match_search(_queries(spark, folder), s)
+    _, postings, stats = index(spark, folder)
+    queries = _queries(spark, folder)
+    asked = search.plain_tokens(queries).withColumn("field", F.lit(search.DEFAULT_FIELD))
+    return search.match_search(queries, search.scored_postings(postings, stats, asked))
 
 
 def run_term_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,9 +53,12 @@ def run_term_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.term_search(_queries(spark, folder), postings)
 
 
-def answers(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    docs, s = scored(spark, folder)
-    return search.search_query_log(_queries(spark, folder), s, docs.select("doc_id"))
+def answers(spark: SparkSession, folder: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Hits and rejects of the whole search log, looking up only the terms that it asks for."""
+    docs, postings, stats = index(spark, folder, out)
+    queries = _queries(spark, folder)
+    asked = search.clause_terms(search.parse_clauses(queries))
+    return search.search_query_log(queries, search.scored_postings(postings, stats, asked), docs.select("doc_id"))
 
 
 def run_boolean_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,32 +87,18 @@ def run_search_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_search_index_build(spark: SparkSession, folder: str) -> DataFrame:
     """Whole indexing job: writes the export, postings and field statistics; returns the statistics."""
-    out = work_dir(spark, "search_index")
-    exported(spark, folder).write.mode("errorifexists").parquet(f"{out}/catalog")
-    docs = spark.read.parquet(f"{out}/catalog")
-    postings, stats = search.build_postings(docs)
-    postings.write.mode("errorifexists").parquet(f"{out}/postings")
-    stats.write.mode("errorifexists").parquet(f"{out}/field_stats")
-    return spark.read.parquet(f"{out}/field_stats")
+    return index(spark, folder)[2]
 
 
 def run_search_service_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Whole search job: answers every logged query, writes result pages and rejected queries."""
     out = work_dir(spark, "search_service")
-    exported(spark, folder).write.mode("errorifexists").parquet(f"{out}/catalog")
-    docs = spark.read.parquet(f"{out}/catalog")
-    postings, stats = search.build_postings(docs)
-    postings.write.mode("errorifexists").parquet(f"{out}/postings")
-    stats.write.mode("errorifexists").parquet(f"{out}/field_stats")
-    s = search.scored_postings(spark.read.parquet(f"{out}/postings"), spark.read.parquet(f"{out}/field_stats"))
-    queries = _queries(spark, folder)
-    hits, rejects = search.search_query_log(queries, s, docs.select("doc_id"))
+    hits, rejects = answers(spark, folder, out)
     rejects.write.mode("errorifexists").parquet(f"{out}/rejected_queries")
     hits.write.mode("errorifexists").parquet(f"{out}/hits")
-    page = search.search_page(spark.read.parquet(f"{out}/hits"), queries.select("query_id", "page"))
-    result = page.join(docs.select("doc_id", "title", "rate"), "doc_id", "left").select(
-        "query_id", "rank", "doc_id", "title", "rate", "score", "total"
-    )
+    page = search.search_page(spark.read.parquet(f"{out}/hits"), _queries(spark, folder).select("query_id", "page"))
+    titles = spark.read.parquet(f"{out}/catalog").select("doc_id", "title", "rate")
+    result = page.join(titles, "doc_id", "left").select("query_id", "rank", "doc_id", "title", "rate", "score", "total")
     result.write.mode("errorifexists").parquet(f"{out}/pages")
     return spark.read.parquet(f"{out}/pages")
 
