@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftnet.functions.scans import bucketed_scan, prior_max, segment_ids
+from driftnet.session import checkpoint_root
 
 # Functions of this module run inside Python workers; ship them by value so that executors
 # need pandas but not this package.
@@ -38,26 +39,63 @@ def _micros(col: str) -> Column:
 
 # Consecutive pieces of one key that are replayed in the same partition.
 PIECES_PER_BLOCK = 1024
+# Buckets after which a piece without a pause is cut all the same.
+BUCKETS_PER_PART = 256
 
 
-def ordered_replay(pieces: DataFrame, key: str, sort: list[str], step, schema: str) -> DataFrame:
-    """Run ``step`` over each partition's rows in ``(key, _seg, *sort)`` order.
+def ordered_replay(pieces: DataFrame, key: str, sort: list[str], step, schema: str, state: list[str]) -> DataFrame:
+    """Run ``step`` over every key's rows in ``(key, _seg, *sort)`` order, pieces in parallel.
 
-    Rows are hash-partitioned by key and block of pieces, so a piece never straddles two
-    partitions while a hot key's pieces spread over many. ``step(pdf, state)`` gets Arrow
-    batches in order and returns ``(rows, state)``; it must restart its state at each
-    ``_start`` row, so a batch boundary inside a piece is harmless.
+    ``step(columns, state)`` takes a piece's rows as lists by name, from the state in which the piece
+    begins (None: as its first row tells), and returns its new columns, among them those named in
+    ``state``: the state after each row.
+
+    A long piece is cut into parts by bucket ``_b``. At first each part begins as if it were a piece.
+    Parts that turn out to begin in another state than the part before them left are replayed from that
+    one, until all fit; a state that soon forgets its past needs few rounds, and no part is left wrong.
     """
-    block = F.floor(F.col("_seg") / F.lit(PIECES_PER_BLOCK))
-    ordered = pieces.repartition(F.col(key), block).sortWithinPartitions(key, "_seg", *sort)
+    checkpoint_root(pieces.sparkSession)
+    whole = ["_seg", "_part"]
+    entry = [f"_in_{c}" for c in state]
+    cut = pieces.withColumn("_part", F.floor(F.col("_b") / BUCKETS_PER_PART))
+    names = [f.split()[0] for f in schema.split(", ")]
+    kinds = dict(f.split() for f in schema.split(", "))
+    full = ", ".join([schema, "_seg long, _part long, _at long", *(f"{e} {kinds[c]}" for e, c in zip(entry, state))])
 
     def run(batches):
-        state = None
-        for pdf in batches:
-            out, state = step(pdf, state)
-            yield out
+        def played(pdf: pd.DataFrame) -> pd.DataFrame:
+            given = [pdf[e].iloc[0] for e in entry]
+            begin = None if pd.isna(given[0]) else tuple(int(v) for v in given)
+            made = step({c: pdf[c].tolist() for c in pdf.columns}, begin)
+            return pdf.assign(**made, _at=range(len(pdf)))[[*names, *whole, "_at", *entry]]
 
-    return ordered.mapInPandas(run, schema)
+        waiting = None
+        for pdf in batches:
+            pdf = pdf if waiting is None else pd.concat([waiting, pdf])
+            same = (pdf[[key, *whole]] == pdf[[key, *whole]].iloc[-1]).all(axis=1).to_numpy()
+            waiting, ended = pdf[same], pdf[~same]
+            if len(ended):
+                yield pd.concat([played(own) for _, own in ended.groupby([key, *whole], sort=False)])
+        if waiting is not None and len(waiting):
+            yield played(waiting)
+
+    def replayed(rows: DataFrame) -> DataFrame:
+        block = F.floor(F.col("_seg") / F.lit(PIECES_PER_BLOCK))
+        return rows.repartition(F.col(key), block, F.col("_part")).sortWithinPartitions(key, *whole, *sort).mapInPandas(run, full)
+
+    done = replayed(cut.withColumns({e: F.lit(None).cast(kinds[c]) for e, c in zip(entry, state)})).checkpoint()
+    while True:
+        ends = done.groupBy(key, *whole).agg(
+            F.max_by(F.struct(*state), "_at").alias("_left"), F.first(F.struct(*[F.col(e).alias(c) for e, c in zip(entry, state)])).alias("_had")
+        )
+        before = ends.withColumn("_due", F.lag("_left").over(Window.partitionBy(key, "_seg").orderBy("_part")))
+        wrong = before.where(F.col("_due").isNotNull() & ~F.col("_due").eqNullSafe(F.col("_had"))).select(
+            key, *whole, *[F.col(f"_due.{c}").alias(e) for e, c in zip(entry, state)]
+        ).checkpoint()
+        if wrong.isEmpty():
+            return done.select(*names)
+        again = replayed(cut.join(wrong, [key, *whole]))
+        done = done.join(wrong.select(key, *whole), [key, *whole], "left_anti").unionByName(again).checkpoint()
 
 
 # ---------------------------------------------------------------- token bucket
@@ -105,30 +143,29 @@ def token_buckets(
     schema = f"{order} long, {key} string, {ts} timestamp, {cost} long, admitted boolean, clock long, tokens long"
     unit = MICROS * den
 
-    def step(pdf: pd.DataFrame, state):
-        clock, tokens = state if state is not None else (0, 0)
+    def step(rows: dict[str, list], state: tuple[int, int] | None) -> dict[str, list]:
+        if state is not None:
+            clock, tokens = state
+        elif not pd.isna(rows["_prev"][0]):
+            clock, tokens = int(rows["_prev"][0]), 0
+        elif not pd.isna(rows["_clock"][0]):
+            clock, tokens = int(rows["_clock"][0]), int(rows["_tokens"][0])
+        else:
+            clock, tokens = rows["_us"][0], 0
         admitted, clocks, left = [], [], []
-        columns = ("_us", "_cost", "_start", "_prev", "_clock", "_tokens")
-        for t, c, first, prev, old_clock, old_tokens in zip(*(pdf[name].tolist() for name in columns)):
-            if first and not pd.isna(prev):
-                clock, tokens = int(prev), 0
-            elif first:
-                clock, tokens = (t, 0) if pd.isna(old_clock) else (int(old_clock), int(old_tokens))
+        for t, c in zip(rows["_us"], rows["_cost"]):
             elapsed = t - clock
             if elapsed * num >= unit:
                 tokens = min(tokens + elapsed * num, c * unit)
                 clock = t
-            if tokens >= c * unit:
-                tokens -= c * unit
-                admitted.append(True)
-            else:
-                admitted.append(False)
+            enough = tokens >= c * unit
+            tokens -= c * unit if enough else 0
+            admitted.append(enough)
             clocks.append(clock)
             left.append(tokens)
-        out = pdf[[order, key, ts]].assign(**{cost: pdf["_cost"], "admitted": admitted, "clock": clocks, "tokens": left})
-        return out, (clock, tokens)
+        return {cost: rows["_cost"], "admitted": admitted, "clock": clocks, "tokens": left}
 
-    return ordered_replay(pieces, key, ["_us", order], step, schema)
+    return ordered_replay(pieces, key, ["_us", order], step, schema, ["clock", "tokens"])
 
 
 def admission_rate(decisions: DataFrame, key: str = "host", ts: str = "ts", order: str = "seq") -> DataFrame:
@@ -256,22 +293,19 @@ def transfer_progress(chunks: DataFrame, key: str = "transfer", order: str = "se
     base = F.greatest(F.col("_st"), F.col("_pmax"))
     start = F.col("_pmax").isNull() | (F.col("_us") >= base + F.lit(MICROS))
     pieces = segment_ids(with_prev.withColumn("_base", base).withColumn("_start", start), [key], "_b", [order], "_start")
-    schema = f"{key} string, {order} long, ts timestamp, received long, size long, _us long, _st long"
-
-    def step(pdf: pd.DataFrame, state):
-        last = state if state is not None else 0
-        keep = []
-        for t, first, b in zip(pdf["_us"].tolist(), pdf["_start"].tolist(), pdf["_base"].tolist()):
-            if first:
-                last = int(b)
-            if t >= last + MICROS:
-                keep.append(True)
-                last = t
-            else:
-                keep.append(False)
-        return pdf[keep][[key, order, "ts", "received", "size", "_us", "_st"]], last
-
-    reports = ordered_replay(pieces, key, [order], step, schema).withColumn(
+    schema = f"{key} string, {order} long, ts timestamp, received long, size long, _us long, _st long, reported boolean, last long"
+
+    def step(rows: dict[str, list], state: tuple[int] | None) -> dict[str, list]:
+        last = int(rows["_base"][0]) if state is None else state[0]
+        reported, lasts = [], []
+        for t in rows["_us"]:
+            reported.append(t >= last + MICROS)
+            last = t if reported[-1] else last
+            lasts.append(last)
+        return {"reported": reported, "last": lasts}
+
+    replayed = ordered_replay(pieces, key, [order], step, schema, ["last"])
+    reports = replayed.where("reported").drop("reported", "last").withColumn(
         "_b", F.floor(F.col(order) / F.lit(SEQ_BUCKET)).cast("long")
     )
     prev_r = prior_max(reports, [key], "_b", [order], {"_pt": "_us", "_pr": "received"})

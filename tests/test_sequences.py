@@ -31,6 +31,7 @@ def test_small_buckets_match_sql(spark, data_dir, monkeypatch, run, statement):
     monkeypatch.setattr(seqs, "SEQ_BUCKET", 3)
     monkeypatch.setattr(seqs, "MINUTE_MICROS", 5_000_000)
     monkeypatch.setattr(seqs, "PIECES_PER_BLOCK", 2)
+    monkeypatch.setattr(seqs, "BUCKETS_PER_PART", 1)
     assert_same(run(spark, data_dir), data_dir, statement)
 
 
@@ -172,3 +173,14 @@ def test_empty_input(spark):
     empty = spark.createDataFrame([], "seq long, host string, ts timestamp, cost int")
     assert seqs.rate_limit(empty).count() == 0
     assert spark_rows(seqs.admission_rate(seqs.rate_limit(empty))) == []
+
+
+def test_host_without_a_pause_is_replayed_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(seqs, "BUCKETS_PER_PART", 1)
+    costs = [1 + i * i % 5 for i in range(4000)]
+    rows = [(i, "h", _t(i / 7), c) for i, c in enumerate(costs)]
+    requests = spark.createDataFrame(rows, "seq long, host string, ts timestamp, cost int")
+    cut = {r["seq"]: r["admitted"] for r in seqs.rate_limit(requests, qps=3).collect()}
+    monkeypatch.setattr(seqs, "BUCKETS_PER_PART", 10**9)
+    whole = {r["seq"]: r["admitted"] for r in seqs.rate_limit(requests, qps=3).collect()}
+    assert cut == whole and 0 < sum(cut.values()) < len(cut)
