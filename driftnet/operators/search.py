@@ -162,7 +162,26 @@ def clause_scores(clauses: DataFrame, scored: DataFrame) -> DataFrame:
     )
 
 
-def boolean_search(clauses: DataFrame, scored: DataFrame, doc_ids: DataFrame) -> DataFrame:
+def value_matches(clauses: DataFrame, docs: DataFrame) -> DataFrame:
+    """Clauses that ask for a rating or a release date, with the documents that have it, scored 1 each.
+
+    A rating matches as a number; a year, month or day matches every date that begins with it. Dates are cut
+    at these three lengths, so both lookups are equi-joins.
+    """
+    rated = clauses.where("field = 'rate'").withColumn("_v", F.col("value").try_cast("double")).join(
+        docs.select("doc_id", F.col("rate").alias("_v")), "_v"
+    )
+    lengths = F.array(*map(F.lit, (4, 7, 10)))
+    dates = docs.select("doc_id", F.explode("release_date").alias("_d")).select("doc_id", "_d", F.explode(lengths).alias("_n")).where(
+        F.length("_d") >= F.col("_n")
+    )
+    starts = dates.select("doc_id", F.substring("_d", F.lit(1), F.col("_n")).alias("value")).distinct()
+    dated = clauses.where("field = 'release_date'").join(starts, "value")
+    columns = ["query_id", "clause", "occur", "doc_id"]
+    return rated.select(*columns).unionByName(dated.select(*columns)).withColumn("score", F.lit(1.0))
+
+
+def boolean_search(clauses: DataFrame, scored: DataFrame, doc_ids: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Hits ``(query_id, doc_id, score)`` of boolean clause lists.
 
     A hit matches every must clause and no must_not clause, and at least one should clause
@@ -170,7 +189,8 @@ def boolean_search(clauses: DataFrame, scored: DataFrame, doc_ids: DataFrame) ->
     query made only of must_not clauses returns every other document with score 0. That
     answer has one row per catalog document, so it is built as an equi-join on a document
     bucket: each such query is repeated once per bucket and meets only that bucket's
-    documents, which spreads the output over ``buckets`` tasks.
+    documents, which spreads the output over ``buckets`` tasks. ``matches`` adds clause matches that do
+    not come from postings.
     """
     shape = clauses.groupBy("query_id").agg(
         F.count_if(F.col("occur") == "must").alias("_must"),
@@ -178,6 +198,8 @@ def boolean_search(clauses: DataFrame, scored: DataFrame, doc_ids: DataFrame) ->
         F.count_if(F.col("occur") == "must_not").alias("_not"),
     )
     matched = clause_scores(clauses, scored)
+    if matches is not None:
+        matched = matched.unionByName(matches)
     per_doc = matched.groupBy("query_id", "doc_id").agg(
         F.count_distinct(F.when(F.col("occur") == "must", F.col("clause"))).alias("_m"),
         F.count_if(F.col("occur") == "should").alias("_s"),

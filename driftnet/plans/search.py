@@ -61,6 +61,14 @@ def answers(spark: SparkSession, folder: str, out: str | None = None) -> tuple[D
     return search.search_query_log(queries, search.scored_postings(postings, stats, asked), docs.select("doc_id"))
 
 
+def answer_clauses(spark: SparkSession, folder: str, clauses: DataFrame) -> DataFrame:
+    """Hits of parsed queries that may also ask for ratings and release dates; unknown fields give none."""
+    docs, postings, stats = index(spark, folder)
+    known = clauses.join(clauses.where("field is null").select("query_id").distinct(), "query_id", "left_anti")
+    scores = search.scored_postings(postings, stats, search.clause_terms(known))
+    return search.boolean_search(known, scores, docs.select("doc_id"), search.value_matches(known, docs))
+
+
 def run_boolean_search(spark: SparkSession, folder: str) -> DataFrame:
     """Boolean hits of every parsed logged query."""
     hits, _ = answers(spark, folder)

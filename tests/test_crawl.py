@@ -182,3 +182,14 @@ def test_no_exchange_carries_page_bodies(spark, data_dir, capsys):
     parse = batch.where(crawl.fault().isNull()).where(crawl.action() == "parse")
     crawl.explode_listings(parse).explain()
     assert "Exchange" not in capsys.readouterr().out
+
+
+def test_facets_count_each_movie_once(spark):
+    rows = [("1", ["美国", "英国"], ["剧情", "电影"]), ("1", ["美国"], ["剧情"]), ("2", ["美国"], None)]
+    catalog = spark.createDataFrame(rows, "doc_id string, source array<string>, genres array<string>")
+    facets = movies.facet_coverage(catalog, spark).where("movies > 0")
+    found = {(r["tag"], r["facet"]): r["movies"] for r in facets.withColumn("tag", F.url_decode("tag")).collect()}
+    assert found == {
+        ("美国", "nation"): 2, ("英国", "nation"): 1, ("剧情", "genre"): 1, ("电影", "kind"): 1, ("美国,剧情", "pair"): 1, ("英国,剧情", "pair"): 1,
+    }
+    assert movies.facet_coverage(catalog, spark).count() == 423

@@ -74,3 +74,25 @@ def test_predictions_cover_validation_users(spark, small_dir):
     users = persona.latest_per_uid(pp.labels(spark, small_dir)).where("split = 'valid'").select("uid").distinct()
     assert out.count() == users.count()
     assert out.where(F.col("gender").isNull() | F.col("age").isNull() | F.col("region").isNull()).count() == 0
+
+
+def test_predictions_learn_what_words_reveal(spark):
+    # Made-up users whose words give away their gender; every fourth validation user has no label.
+    rows, labels = [], []
+    for i in range(240):
+        gender = "mf"[i % 2]
+        split = "train" if i < 120 else "valid"
+        rows.append((split, str(i), f"common words {'engine' if gender == 'm' else 'garden'} number{i % 7}"))
+        labels.append((split, str(i), None if split == "valid" and i % 4 < 2 else gender))
+    docs = spark.createDataFrame(rows, "split string, uid string, text string")
+    known = spark.createDataFrame(labels, "split string, uid string, gender string")
+    found = {r["uid"]: r["gender"] for r in persona.predict_attributes(persona.feature_vectors(docs), known, ["gender"]).collect()}
+    assert set(found) == {str(i) for i in range(120, 240)}
+    assert all(found[uid] == "mf"[int(uid) % 2] for uid in found)
+
+
+def test_keywords_leave_stop_words_out(spark):
+    docs = spark.createDataFrame([("train", "1", "the the river mill"), ("train", "2", "the river")], "split string, uid string, text string")
+    stop = spark.createDataFrame([("The",)], "term string")
+    rows = [(r["uid"], r["rank"], r["term"]) for r in persona.keywords(docs, stop).sort("uid", "rank").collect()]
+    assert rows == [("1", 1, "mill"), ("1", 2, "river"), ("2", 1, "river")]

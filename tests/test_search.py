@@ -105,3 +105,16 @@ def test_term_search_finds_whole_values(spark):
     postings = spark.createDataFrame([("genres", "x y", "1"), ("genres", "x", "2"), ("lang", "x", "3")], "field string, term string, doc_id string")
     queries = spark.createDataFrame([(1, "类型:x"), (2, "类型:x,y"), (3, "x")], "query_id long, query string")
     assert {(r["query_id"], r["doc_id"]) for r in search.term_search(queries, postings).collect()} == {(1, "2"), (2, "1")}
+
+
+def test_ratings_and_dates(spark):
+    docs = spark.createDataFrame(
+        [("1", 8.3, ["1999-05-01", "2000"]), ("2", None, ["1999-06"]), ("3", 8.0, None)], "doc_id string, rate double, release_date array<string>"
+    )
+    queries = spark.createDataFrame([(1, "评分:8.3"), (2, "日期:1999"), (3, "日期:1999-05"), (4, "评分:8 日期:1999"), (5, "-评分:8.0")], "query_id long, query string")
+    clauses = search.parse_clauses(queries)
+    nothing = spark.createDataFrame([], "field string, term string, doc_id string, score double")
+    hits = search.boolean_search(clauses, nothing, docs, search.value_matches(clauses, docs)).collect()
+    assert {(r["query_id"], r["doc_id"], r["score"]) for r in hits} == {
+        (1, "1", 1.0), (2, "1", 1.0), (2, "2", 1.0), (3, "1", 1.0), (5, "1", 0.0), (5, "2", 0.0),
+    }
