@@ -46,9 +46,10 @@ BUCKETS_PER_PART = 256
 def ordered_replay(pieces: DataFrame, key: str, sort: list[str], step, schema: str, state: list[str]) -> DataFrame:
     """Run ``step`` over every key's rows in ``(key, _seg, *sort)`` order, pieces in parallel.
 
-    ``step(columns, state)`` takes a piece's rows as lists by name, from the state in which the piece
-    begins (None: as its first row tells), and returns its new columns, among them those named in
-    ``state``: the state after each row.
+    ``step(columns, heads, kept)`` takes rows as lists by name and returns new columns, among them those
+    named in ``state``: the state after each row. At every head a part begins, in the state that the row's
+    ``_in_*`` columns give or, where they are null, that the row itself tells. ``kept`` is what the call
+    before returned beside its columns, for a part that goes on.
 
     A long piece is cut into parts by bucket ``_b``. At first each part begins as if it were a piece.
     Parts that turn out to begin in another state than the part before them left are replayed from that
@@ -63,21 +64,16 @@ def ordered_replay(pieces: DataFrame, key: str, sort: list[str], step, schema: s
     full = ", ".join([schema, "_seg long, _part long, _at long", *(f"{e} {kinds[c]}" for e, c in zip(entry, state))])
 
     def run(batches):
-        def played(pdf: pd.DataFrame) -> pd.DataFrame:
-            given = [pdf[e].iloc[0] for e in entry]
-            begin = None if pd.isna(given[0]) else tuple(int(v) for v in given)
-            made = step({c: pdf[c].tolist() for c in pdf.columns}, begin)
-            return pdf.assign(**made, _at=range(len(pdf)))[[*names, *whole, "_at", *entry]]
-
-        waiting = None
+        last, kept, count = None, None, 0
         for pdf in batches:
-            pdf = pdf if waiting is None else pd.concat([waiting, pdf])
-            same = (pdf[[key, *whole]] == pdf[[key, *whole]].iloc[-1]).all(axis=1).to_numpy()
-            waiting, ended = pdf[same], pdf[~same]
-            if len(ended):
-                yield pd.concat([played(own) for _, own in ended.groupby([key, *whole], sort=False)])
-        if waiting is not None and len(waiting):
-            yield played(waiting)
+            part = pdf[[key, *whole]]
+            before = part.shift()
+            heads = ((part != before) & ~(part.isna() & before.isna())).any(axis=1).to_numpy()
+            if len(pdf) and last is not None:
+                heads[0] = last != tuple(part.iloc[0])
+            made, kept = step({c: pdf[c].tolist() for c in pdf.columns}, heads.tolist(), kept)
+            yield pdf.assign(**made, _at=range(count, count + len(pdf)))[[*names, *whole, "_at", *entry]]
+            last, count = (tuple(part.iloc[-1]) if len(pdf) else last), count + len(pdf)
 
     def replayed(rows: DataFrame) -> DataFrame:
         block = F.floor(F.col("_seg") / F.lit(PIECES_PER_BLOCK))
@@ -143,17 +139,18 @@ def token_buckets(
     schema = f"{order} long, {key} string, {ts} timestamp, {cost} long, admitted boolean, clock long, tokens long"
     unit = MICROS * den
 
-    def step(rows: dict[str, list], state: tuple[int, int] | None) -> dict[str, list]:
-        if state is not None:
-            clock, tokens = state
-        elif not pd.isna(rows["_prev"][0]):
-            clock, tokens = int(rows["_prev"][0]), 0
-        elif not pd.isna(rows["_clock"][0]):
-            clock, tokens = int(rows["_clock"][0]), int(rows["_tokens"][0])
-        else:
-            clock, tokens = rows["_us"][0], 0
+    def step(rows: dict[str, list], heads: list[bool], kept: tuple[int, int] | None):
+        clock, tokens = kept or (0, 0)
         admitted, clocks, left = [], [], []
-        for t, c in zip(rows["_us"], rows["_cost"]):
+        columns = ("_us", "_cost", "_prev", "_clock", "_tokens", "_in_clock", "_in_tokens")
+        for head, t, c, prev, old_clock, old_tokens, in_clock, in_tokens in zip(heads, *(rows[name] for name in columns)):
+            if head:
+                if not pd.isna(in_clock):
+                    clock, tokens = int(in_clock), int(in_tokens)
+                elif not pd.isna(prev):
+                    clock, tokens = int(prev), 0
+                else:
+                    clock, tokens = (t, 0) if pd.isna(old_clock) else (int(old_clock), int(old_tokens))
             elapsed = t - clock
             if elapsed * num >= unit:
                 tokens = min(tokens + elapsed * num, c * unit)
@@ -163,7 +160,7 @@ def token_buckets(
             admitted.append(enough)
             clocks.append(clock)
             left.append(tokens)
-        return {cost: rows["_cost"], "admitted": admitted, "clock": clocks, "tokens": left}
+        return {cost: rows["_cost"], "admitted": admitted, "clock": clocks, "tokens": left}, (clock, tokens)
 
     return ordered_replay(pieces, key, ["_us", order], step, schema, ["clock", "tokens"])
 
@@ -295,14 +292,16 @@ def transfer_progress(chunks: DataFrame, key: str = "transfer", order: str = "se
     pieces = segment_ids(with_prev.withColumn("_base", base).withColumn("_start", start), [key], "_b", [order], "_start")
     schema = f"{key} string, {order} long, ts timestamp, received long, size long, _us long, _st long, reported boolean, last long"
 
-    def step(rows: dict[str, list], state: tuple[int] | None) -> dict[str, list]:
-        last = int(rows["_base"][0]) if state is None else state[0]
+    def step(rows: dict[str, list], heads: list[bool], kept: int | None):
+        last = kept
         reported, lasts = [], []
-        for t in rows["_us"]:
+        for head, t, base, given in zip(heads, rows["_us"], rows["_base"], rows["_in_last"]):
+            if head:
+                last = int(base if pd.isna(given) else given)
             reported.append(t >= last + MICROS)
             last = t if reported[-1] else last
             lasts.append(last)
-        return {"reported": reported, "last": lasts}
+        return {"reported": reported, "last": lasts}, last
 
     replayed = ordered_replay(pieces, key, [order], step, schema, ["last"])
     reports = replayed.where("reported").drop("reported", "last").withColumn(
