@@ -162,7 +162,8 @@ def with_partner(block: W.Block, key: np.ndarray, length: int) -> np.ndarray:
     """Which pieces can share a string with another of their key.
 
     A string holds the key's gram and ``length - GRAM`` bytes around it, so a piece that shares one also
-    shares the gram next to it on one side at least. Pieces that hold the key's gram twice or not at all stay.
+    shares the gram next to it on one side at least. Pieces that hold the key's gram twice or not at all stay,
+    and each place of the gram in them counts for the others.
     """
     if length < 3 * GRAM or not len(key):
         return np.ones(len(key), bool)
@@ -171,7 +172,6 @@ def with_partner(block: W.Block, key: np.ndarray, length: int) -> np.ndarray:
     at = np.flatnonzero(codes == key[owner])
     at = at[at + GRAM <= block.edges[owner[at] + 1]]
     out = np.bincount(owner[at], minlength=len(key)) != 1
-    at = at[~out[owner[at]]]
     for side in (-GRAM, GRAM):
         there = at[(at + side >= block.edges[owner[at]]) & (at + side + GRAM <= block.edges[owner[at] + 1])]
         both = W.mixed(codes[there + side] + key[owner[there]])

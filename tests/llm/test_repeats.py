@@ -43,6 +43,19 @@ def test_overlaps_periods_and_odd_texts(make_docs):
         assert (r["kept_bytes"], r["n_spans"]) == expected[r["doc_id"]], r["doc_id"]
 
 
+def test_line_repeated_in_one_text_and_single_in_another(make_docs):
+    pick = random.Random(7)
+    some = lambda size: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=size))
+    texts = []
+    for _ in range(150):
+        line, rest = some(18), some(36)
+        texts += [some(60) + line + some(8) + line + rest + some(60), some(60) + line + rest + some(60)]
+    expected = kept({i + 1: t for i, t in enumerate(texts)})
+    assert all(expected[i][1] for i in range(2, len(texts) + 1, 2))
+    for r in without_repeats(make_docs(texts)).collect():
+        assert (r["kept_bytes"], r["n_spans"]) == expected[r["doc_id"]], r["doc_id"]
+
+
 def test_crowded_keys_give_the_same(make_docs, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED", 1)
     monkeypatch.setattr(repeats, "SORTED_BYTES", 200)
