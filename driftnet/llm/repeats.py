@@ -5,6 +5,7 @@ strings share a key wherever they stand. Neighbouring strings with one key form
 are settled by their codes alone: the document with the smallest id keeps them. Pieces that share a key but
 differ are sorted together: a breadth-first backward extension over their Burrows-Wheeler transform finds
 common prefixes by increasing length and stops at ``length``; what then still hangs together is repeated.
+Where too many pieces share a key, the smallest document of each string is aggregated instead.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftnet.llm import words as W
-from driftnet.llm.store import written
+from driftnet.llm.store import kept, written
 
 LENGTH = 50
 GRAM = 16
-#: Differing pieces of one key beyond which each string is keyed by its own bytes instead.
+#: Differing pieces of one key beyond which their strings are aggregated instead of sorted.
 CROWDED = 20_000
+#: A string is common if it makes up more than one part in so many of the aggregated ones; so no more can be common.
+COMMON = 10_000
 #: Bytes that are suffix-sorted at once, whole keys aside.
 SORTED_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -198,6 +201,19 @@ def earlier_strings(block: W.Block, doc: np.ndarray, length: int) -> tuple[np.nd
     return which, at[first] - (ends - sizes + 1)[which], np.diff(np.append(first, len(at)))
 
 
+def aggregated_strings(strings: DataFrame) -> DataFrame:
+    """Rows (doc, start, number) of those (doc, start, piece) whose piece a smaller document also has.
+
+    Common pieces are looked up in a broadcast of at most ``COMMON`` rows, so their copies stay where they are.
+    """
+    least = kept(strings.groupBy("piece").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("copies")).where("low < high"))
+    common = F.col("copies") * COMMON > strings.count()
+    few = F.broadcast(least.where(common))
+    rest = strings.join(few, "piece", "left_anti").join(least.where(~common), "piece")
+    found = strings.join(few, "piece").unionByName(rest).where("doc > low")
+    return found.select("doc", "start", F.lit(1).cast("long").alias("number"))
+
+
 def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Rows (doc, start, number) for (doc, text): runs of ``length``-byte strings that a smaller doc also has.
 
@@ -292,9 +308,11 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "doc", (F.col("start") + F.col("shift")).alias("start"), "key", "crowd",
         F.substring("text", (F.col("start") + F.col("shift") + 1).cast("int"), F.when(F.col("crowd"), length).otherwise(F.col("number") + length - 1).cast("int")).alias("piece"),
     )
-    keyed = parts.withColumn("key", F.when(F.col("crowd"), F.xxhash64("piece")).otherwise(F.col("key"))).drop("crowd")
-    compared = keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc long, start long, number long")
-    return found.where("key is null").select("doc", "start", "number").unionByName(compared)
+    parts = written(parts, "parts")
+    together = parts.where("not crowd").drop("crowd").repartition("key").sortWithinPartitions("key")
+    runs = found.where("key is null").select("doc", "start", "number").unionByName(together.mapInArrow(compare, "doc long, start long, number long"))
+    strings = parts.where("crowd").select("doc", "start", "piece")
+    return runs if strings.isEmpty() else runs.unionByName(aggregated_strings(strings))
 
 
 def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:

@@ -62,6 +62,25 @@ def test_crowded_keys_give_the_same(make_docs, monkeypatch):
     test_overlaps_periods_and_odd_texts(make_docs)
 
 
+def test_copies_of_a_common_string_are_not_sorted_together(make_docs, monkeypatch):
+    sort = repeats.earlier_strings
+
+    def few_at_once(block, doc, length):
+        assert block.size <= 30
+        return sort(block, doc, length)
+
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    monkeypatch.setattr(repeats, "SORTED_BYTES", 200)
+    monkeypatch.setattr(repeats, "earlier_strings", few_at_once)
+    pick = random.Random(11)
+    some = lambda size: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=size))
+    passage = some(120)
+    texts = [some(70) + passage + some(70) for _ in range(100)]
+    expected = kept({i + 1: t for i, t in enumerate(texts)})
+    for r in without_repeats(make_docs(texts)).collect():
+        assert (r["kept_bytes"], r["n_spans"]) == expected[r["doc_id"]], r["doc_id"]
+
+
 def test_whole_characters_repeated_rows_and_no_rows(spark, make_docs):
     docs = make_docs(["é" * 40, "é" * 40 + "x"])
     rows = without_repeats(docs.unionByName(docs).selectExpr("*", "'mine' as n_spans"), characters=True).collect()
