@@ -7,6 +7,8 @@ the probability of their combination.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from driftnet.llm.store import broadcast_if_small, kept
 #: them, 0 makes all values equal), a dictionary gives weights by value; what it leaves out is not drawn.
 TARGETS: dict[str, float | dict[str, float]] = {"source": 0.7, "lang": 0.9, "topic": 1.0}
 KEEP = 0.8
-ROUNDS = 10
+#: Raking ends when every value is this near its target, as a share of it, or no probability moves any more.
+TOLERANCE = 0.001
+STILL = 1e-5
+ROUNDS = 200
 BYTES_PER_TOKEN = 4
 
 #: Words that tell a text's topic, first match first.
@@ -35,34 +40,72 @@ def topic_of(text: Column) -> Column:
     return found
 
 
+def wanted_tokens(cells: DataFrame, name: str, target: float | dict[str, float], goal: float) -> DataFrame:
+    """Rows (value, wanted) of one dimension: ``goal`` tokens shared by weight.
+
+    No value is asked for more than its ``room``; what it cannot give is shared among the others by their weights.
+    """
+    everything = Window.partitionBy(F.lit(0))
+    rising = everything.orderBy("level", name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    have = cells.groupBy(name).agg(F.sum("tokens").alias("have"), F.sum("room").alias("room"))
+    weight = weight_of(name, target) if isinstance(target, dict) else F.pow(F.col("have") / F.sum("have").over(everything), F.lit(float(target)))
+    levels = have.withColumn("weight", weight).withColumn("level", F.try_divide("room", "weight"))
+    others = F.sum("weight").over(everything) - F.sum("weight").over(rising)
+    full = F.coalesce(F.sum("room").over(rising) + F.col("level") * others <= goal * (1 + 1e-9), F.lit(False))
+    rest = F.lit(goal) - F.sum(F.when(F.col("full"), F.col("room")).otherwise(0)).over(everything)
+    share = F.try_divide(F.col("weight"), F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(everything))
+    wanted = F.when(F.col("full"), F.col("room")).otherwise(F.coalesce(share * rest, F.lit(0.0)))
+    return levels.withColumn("full", full).select(name, wanted.cast("double").alias(f"_{name}"))
+
+
+def weight_of(name: str, weights: dict[str, float]) -> Column:
+    """The weight that a dictionary gives to a value, 0 without any."""
+    pairs = [F.lit(x) for value, weight in weights.items() for x in (value, float(weight))]
+    return F.coalesce(F.create_map(*pairs)[F.col(name)], F.lit(0.0)) if pairs else F.lit(0.0)
+
+
 def raked(cells: DataFrame, targets: dict[str, float | dict[str, float]], keep: float, rounds: int = ROUNDS) -> DataFrame:
     """Add ``probability`` to rows (*dimensions, tokens), one per combination of values.
 
-    The expected tokens of every value come to its target share of ``keep`` times all tokens, or to all
-    the value has if that is less. Each round scales the probabilities to each dimension in turn.
+    The expected tokens of all values come to ``keep`` times all tokens, or to all that may be drawn if that
+    is less, and those of every value to its target (see ``wanted_tokens``). Each round scales the
+    probabilities to each dimension in turn. Targets that exclude each other are met as nearly as
+    raking gets, and a warning names the values that miss theirs.
     """
-    everything = Window.partitionBy(F.lit(0))
-    sized = []
+    open_ = F.lit(True)
     for name, target in targets.items():
-        have = cells.groupBy(name).agg(F.sum("tokens").alias("have"))
-        total = F.sum("have").over(everything)
         if isinstance(target, dict):
-            pairs = [F.lit(x) for item in target.items() for x in item]
-            weight = F.coalesce(F.create_map(*pairs)[F.col(name)], F.lit(0.0)) if pairs else F.lit(0.0)
-        else:
-            weight = F.pow(F.col("have") / total, F.lit(float(target)))
-        share = F.try_divide(weight, F.sum(weight).over(everything))
-        sized.append(have.select(name, F.least(share * keep * total, F.col("have")).alias(f"_{name}")))
+            open_ &= weight_of(name, target) > 0
+    cells = cells.withColumn("room", F.when(open_, F.col("tokens")).otherwise(0))
+    total, room = cells.agg(F.sum("tokens"), F.sum("room")).first()
+    goal = float(min(keep * (total or 0), room or 0))
+    sized = [wanted_tokens(cells, name, target, goal) for name, target in targets.items()]
     for name, wanted in zip(targets, sized):
         cells = cells.join(wanted, name)
-    cells = kept(cells.withColumn("probability", F.lit(float(keep))))
+    cells = kept(cells.withColumn("probability", F.when(F.col("room") > 0, float(keep)).otherwise(0.0)))
+    drawn = lambda name: F.sum(F.col("tokens") * F.least("probability", F.lit(1.0))).over(Window.partitionBy(name))
     for _ in range(rounds):
+        cells = cells.withColumns({"_before": F.least("probability", F.lit(1.0)), "_miss": F.lit(0.0)})
         for name in targets:
-            drawn = F.sum(F.col("tokens") * F.least("probability", F.lit(1.0))).over(Window.partitionBy(name))
-            scaled = F.col("probability") * F.coalesce(F.try_divide(F.col(f"_{name}"), drawn), F.lit(0.0))
-            cells = cells.withColumn("probability", F.least(scaled, F.lit(1e6)))
+            cells = cells.withColumn("_drawn", drawn(name))
+            miss = F.coalesce(F.try_divide(F.abs(F.col("_drawn") - F.col(f"_{name}")), F.greatest("_drawn", f"_{name}")), F.lit(0.0))
+            scaled = F.col("probability") * F.coalesce(F.try_divide(F.col(f"_{name}"), F.col("_drawn")), F.lit(0.0))
+            cells = cells.withColumns({"_miss": F.greatest("_miss", miss), "probability": F.least(scaled, F.lit(1e6))})
         cells = kept(cells)
-    return cells.withColumn("probability", F.least("probability", F.lit(1.0))).drop(*[f"_{n}" for n in targets])
+        moved = F.max(F.abs(F.least("probability", F.lit(1.0)) - F.col("_before")))
+        miss, moved = cells.agg(F.max("_miss"), moved).first()
+        if miss is None or miss < TOLERANCE or moved < STILL:
+            break
+    if miss is not None and miss >= TOLERANCE:
+        for name in targets:
+            sums = cells.groupBy(name).agg(F.first(f"_{name}").alias("wanted"), F.sum(F.col("tokens") * F.least("probability", F.lit(1.0))).alias("drawn"))
+            missed = sums.where(F.abs(F.col("drawn") - F.col("wanted")) > TOLERANCE * F.col("wanted"))
+            count = missed.count()
+            if count:
+                worst = missed.orderBy(F.desc(F.abs(F.col("drawn") - F.col("wanted")))).limit(10).collect()
+                told = ", ".join(f"{r[name]!r} {r['drawn']:.0f} instead of {r['wanted']:.0f}" for r in worst)
+                logging.getLogger(__name__).warning("%d values of %s miss their target tokens, most of all: %s", count, name, told)
+    return cells.withColumn("probability", F.least("probability", F.lit(1.0))).drop("room", "_before", "_miss", "_drawn", *[f"_{n}" for n in targets])
 
 
 def drawn_documents(
