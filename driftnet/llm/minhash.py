@@ -94,8 +94,8 @@ def bands(fingerprint: Column) -> Column:
     return F.array(*cut)
 
 
-#: How far an estimate may fall below the likeness asked for: about three standard errors.
-MARGIN = 0.1
+#: How far an estimate may fall below the likeness asked for: texts alike to 0.8 pass it once in 15 million cases.
+MARGIN = 0.2
 
 
 def best_partners(codes: np.ndarray, group: np.ndarray, refuted: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
@@ -163,8 +163,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
 
     Equal texts are one from the start. In rounds, every text is linked to the most alike text of another
     class that shares a band of its fingerprint; the Jaccard similarity of each link is then counted on the
-    shingles themselves. Rounds end when none of their links holds. Ids must be numbers; texts without
-    words are alike; rows with a null id get the class of their text, or null alone.
+    shingles themselves. A link that does not hold is not asked again, and rounds end when none is left to
+    ask. Ids must be numbers; texts without words are alike; rows with a null id get the class of their text, or null alone.
     """
     whole = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     named = kept(with_fingerprints(whole.withColumn("code", F.xxhash64("text")), {"text": "fingerprint"}))
@@ -182,10 +182,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text"
         common = F.size(F.array_intersect("x", "y"))
         share = F.coalesce(F.try_divide(common, F.size("x") + F.size("y") - common), F.lit(1.0))
         checked = kept(both.select("a", "b", (share >= similarity).alias("alike")))
-        links = kept(links.union(checked.where("alike").select("a", "b")))
-        if checked.where("alike").isEmpty():
-            break
         refuted = kept(refuted.union(checked.where("not alike").select("a", "b")))
+        if checked.where("alike").isEmpty():
+            continue
+        links = kept(links.union(checked.where("alike").select("a", "b")))
         roots = components(links).withColumnsRenamed({"node": "id", "root": "group"})
         classes = kept(firsts.select("id").join(roots, "id", "left").select("id", F.coalesce("group", "id").alias("group")))
     classed = firsts.select("code", "id").join(classes, "id").select("code", F.col("group").alias("class_id"))

@@ -51,3 +51,15 @@ def test_classes_equal_all_pairs(make_docs):
     found = {r["doc_id"]: r["class_id"] for r in near_duplicates(make_docs(texts)).collect()}
     assert found == {i + 1: r + 1 for i, r in enumerate(root)}
     assert near_duplicates(make_docs(["a"]).where("false")).count() == 0
+
+
+def test_a_pair_is_found_among_texts_just_below_the_similarity(make_docs):
+    pick, texts = random.Random(133), []
+    for i in range(8):
+        words = [f"w{k}" for k in range(427)]
+        for place in range(5 * i, 5 * i + 5):
+            # The second text changes one word where the first does, so these two alone are alike to 0.8.
+            words[5 * (0 if place == 5 else place) + 2] = f"new{pick.random()}"
+        texts.append(" ".join(words))
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates(make_docs(texts)).collect()}
+    assert found == {1: 1, 2: 1, **{i: i for i in range(3, 9)}}
