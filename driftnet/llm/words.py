@@ -157,3 +157,19 @@ def sums(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     running = np.zeros(len(values) + 1, np.int64)
     np.cumsum(values, out=running[1:])
     return running[end] - running[start]
+
+
+def joined_words(block: Block, spans: Spans, keep: np.ndarray) -> pa.Array:
+    """Per document, its words where ``keep`` is set, joined by one space."""
+    own = np.flatnonzero(keep)
+    start, end, doc = spans.start[own], spans.end[own], spans.doc[own]
+    change = np.zeros(len(block.data) + 1, np.int8)
+    change[start] += 1
+    change[end] -= 1
+    chosen = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
+    # A word that another follows has a gap byte behind it, which becomes the space.
+    gaps = end[:-1][doc[1:] == doc[:-1]] if len(own) else own
+    chosen[gaps] = True
+    data = np.where(SPACE[block.data], np.uint8(0x20), block.data)[chosen]
+    sizes = np.append(0, np.cumsum(chosen))[block.edges]
+    return pa.Array.from_buffers(pa.large_string(), block.size, [None, pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(data)]).cast(pa.string())
