@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPLIT_OF_FILE = r"_(train|valid)$"
+FILES = [f"{kind}_{split}" for kind in ("users", "fans", "statuses") for split in ("train", "valid")]
 
 # Provinces (first word of a location) and the region each belongs to.
 REGIONS = {

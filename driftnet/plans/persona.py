@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from driftnet.operators import persona
 from driftnet.session import work_dir
 from driftnet.sources.tables import read_table
+from driftnet.sources.textfiles import numbered_lines
 
 PREDICTION_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ["uid", "age", "gender", "province"]])
 
@@ -17,6 +18,23 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "persona_lines")
 
 
+def load_text_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load the user, fan and status files under ``path`` into tables under ``out``; returns all their lines, numbered.
+
+    Lines that no table takes, because their file is of another kind or they lack fields, go to ``rejected_lines``.
+    """
+    lines = numbered_lines(spark, path)
+    statuses, short = persona.read_status_lines(lines)
+    foreign = lines.where(~F.col("file").isin(persona.FILES)).select(*short.columns)
+    tables = {
+        "users": persona.read_user_labels(lines), "fans": persona.read_adjacency(lines), "statuses": statuses,
+        "rejected_lines": short.unionByName(foreign),
+    }
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return lines.select("file", "pos", "line")
+
+
 def labels(spark: SparkSession, folder: str) -> DataFrame:
     return persona.bucket_demographics(persona.read_user_labels(_lines(spark, folder)))
 
