@@ -63,9 +63,13 @@ def field_lengths(docs: DataFrame) -> DataFrame:
 def build_postings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Postings and per-field statistics ``(field, docs, avg_length, terms)`` of ``docs``."""
     fields = field_lengths(docs)
+    return postings_of(fields, fields.select("doc_id", "field", "length", F.explode("tokens").alias("term")))
+
+
+def postings_of(fields: DataFrame, terms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings and statistics from one row per document's field and one per term in it, each with the field's ``length``."""
     postings = (
-        fields.select("doc_id", "field", "length", F.explode("tokens").alias("term"))
-        .groupBy("field", "term", "doc_id", "length")
+        terms.groupBy("field", "term", "doc_id", "length")
         .agg(F.count(F.lit(1)).cast("int").alias("tf"))
         .select("field", "term", "doc_id", "tf", "length")
     )
@@ -234,10 +238,14 @@ def search_query_log(queries: DataFrame, scored: DataFrame, doc_ids: DataFrame)
     return boolean_search(good, scored, doc_ids), rejects
 
 
+def plain_terms(queries: DataFrame) -> DataFrame:
+    """``(query_id, clause, term)``: each query's terms without prefix and ':'."""
+    return query_terms(queries).where(~F.col("term").rlike(r"^[-!?]") & ~F.col("term").contains(":"))
+
+
 def plain_tokens(queries: DataFrame) -> DataFrame:
     """``(query_id, term)``: the tokens of each query's terms without prefix and ':'."""
-    terms = query_terms(queries).where(~F.col("term").rlike(r"^[-!?]") & ~F.col("term").contains(":"))
-    return terms.select("query_id", F.explode(default_tokens(F.col("term"))).alias("term"))
+    return plain_terms(queries).select("query_id", F.explode(default_tokens(F.col("term"))).alias("term"))
 
 
 def match_search(queries: DataFrame, scored: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:

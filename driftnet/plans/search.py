@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftnet.operators import movies, search
+from driftnet.operators import languages, movies, search
 from driftnet.plans import catalog
 from driftnet.session import checkpoint_root, work_dir
 from driftnet.sources.tables import read_table
@@ -69,6 +69,31 @@ def answer_clauses(spark: SparkSession, folder: str, clauses: DataFrame) -> Data
     return search.boolean_search(known, scores, docs.select("doc_id"), search.value_matches(known, docs))
 
 
+def stored_index(index: tuple[DataFrame, DataFrame], out: str) -> DataFrame:
+    """Scored postings of an index, after writing it under ``out``."""
+    spark = index[0].sparkSession
+    for rows, name in zip(index, ("postings", "field_stats")):
+        rows.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return search.scored_postings(spark.read.parquet(f"{out}/postings"), spark.read.parquet(f"{out}/field_stats"))
+
+
+def search_english(spark: SparkSession, folder: str, terms: DataFrame) -> DataFrame:
+    """Movies that have an English word of ``terms(query_id, term)`` in any inflected form."""
+    scored = stored_index(languages.english_index(exported(spark, folder)), work_dir(spark, "english_index"))
+    return languages.search_all_fields(languages.english_terms(terms), scored)
+
+
+def run_search_chinese(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies that have a Chinese word of each logged query's plain terms, by words learned from the catalog."""
+    out = work_dir(spark, "chinese_index")
+    exported(spark, folder).write.mode("errorifexists").parquet(f"{out}/catalog")
+    docs = spark.read.parquet(f"{out}/catalog")
+    languages.chinese_scores(docs).write.mode("errorifexists").parquet(f"{out}/words")
+    scores = spark.read.parquet(f"{out}/words")
+    terms = languages.chinese_terms(search.plain_terms(_queries(spark, folder)), scores)
+    return languages.search_all_fields(terms, stored_index(languages.chinese_index(docs, scores), out))
+
+
 def run_boolean_search(spark: SparkSession, folder: str) -> DataFrame:
     """Boolean hits of every parsed logged query."""
     hits, _ = answers(spark, folder)
