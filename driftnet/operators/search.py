@@ -185,6 +185,33 @@ def value_matches(clauses: DataFrame, docs: DataFrame) -> DataFrame:
     return rated.select(*columns).unionByName(dated.select(*columns)).withColumn("score", F.lit(1.0))
 
 
+def query_shapes(clauses: DataFrame) -> DataFrame:
+    """How many clauses of each occurrence every query has."""
+    return clauses.groupBy("query_id").agg(
+        F.count_if(F.col("occur") == "must").alias("_must"),
+        F.count_if(F.col("occur") == "should").alias("_should"),
+        F.count_if(F.col("occur") == "must_not").alias("_not"),
+    )
+
+
+def matching_documents(matched: DataFrame, shape: DataFrame) -> DataFrame:
+    """``(query_id, doc_id, score)`` of documents that match every must clause, or without any a should clause, and no must_not clause."""
+    per_doc = matched.groupBy("query_id", "doc_id").agg(
+        F.count_distinct(F.when(F.col("occur") == "must", F.col("clause"))).alias("_m"),
+        F.count_if(F.col("occur") == "should").alias("_s"),
+        F.count_if(F.col("occur") == "must_not").alias("_n"),
+        F.sum(F.when(F.col("occur") != "must_not", F.col("score")).otherwise(F.lit(0.0))).alias("score"),
+    )
+    return per_doc.join(shape, "query_id").where(
+        (F.col("_n") == 0) & (F.col("_m") == F.col("_must")) & ((F.col("_must") > 0) | (F.col("_s") > 0))
+    ).select("query_id", "doc_id", "score")
+
+
+def only_excluding(shape: DataFrame) -> DataFrame:
+    """Queries made only of must_not clauses."""
+    return shape.where("_must = 0 and _should = 0 and _not > 0").select("query_id")
+
+
 def boolean_search(clauses: DataFrame, scored: DataFrame, doc_ids: DataFrame, matches: DataFrame | None = None) -> DataFrame:
     """Hits ``(query_id, doc_id, score)`` of boolean clause lists.
 
@@ -196,29 +223,16 @@ def boolean_search(clauses: DataFrame, scored: DataFrame, doc_ids: DataFrame, ma
     documents, which spreads the output over ``buckets`` tasks. ``matches`` adds clause matches that do
     not come from postings.
     """
-    shape = clauses.groupBy("query_id").agg(
-        F.count_if(F.col("occur") == "must").alias("_must"),
-        F.count_if(F.col("occur") == "should").alias("_should"),
-        F.count_if(F.col("occur") == "must_not").alias("_not"),
-    )
+    shape = query_shapes(clauses)
     matched = clause_scores(clauses, scored)
     if matches is not None:
         matched = matched.unionByName(matches)
-    per_doc = matched.groupBy("query_id", "doc_id").agg(
-        F.count_distinct(F.when(F.col("occur") == "must", F.col("clause"))).alias("_m"),
-        F.count_if(F.col("occur") == "should").alias("_s"),
-        F.count_if(F.col("occur") == "must_not").alias("_n"),
-        F.sum(F.when(F.col("occur") != "must_not", F.col("score")).otherwise(F.lit(0.0))).alias("score"),
-    )
-    positive = per_doc.join(shape, "query_id").where(
-        (F.col("_n") == 0) & (F.col("_m") == F.col("_must")) & ((F.col("_must") > 0) | (F.col("_s") > 0))
-    ).select("query_id", "doc_id", "score")
-    negative_only = shape.where((F.col("_must") == 0) & (F.col("_should") == 0) & (F.col("_not") > 0)).select("query_id")
+    positive = matching_documents(matched, shape)
     excluded = matched.where(F.col("occur") == "must_not").select("query_id", "doc_id").distinct()
     setting = clauses.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     buckets = int(setting) if setting.isdigit() else 200
     docs = doc_ids.select("doc_id").distinct().withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
-    fanned = negative_only.withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    fanned = only_excluding(shape).withColumn("_bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     everything = fanned.join(docs, "_bucket").drop("_bucket")
     rest = everything.join(excluded, ["query_id", "doc_id"], "left_anti").select(
         "query_id", "doc_id", F.lit(0.0).alias("score")
@@ -231,11 +245,16 @@ def search_query_log(queries: DataFrame, scored: DataFrame, doc_ids: DataFrame)
 
     A query with an unknown field alias is rejected (reason ``unknown_field``) and has no hits.
     """
+    good, rejects = known_clauses(queries)
+    return boolean_search(good, scored, doc_ids), rejects
+
+
+def known_clauses(queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clauses of the queries that name only known fields, and the other queries with the reason."""
     clauses = parse_clauses(queries)
     bad = clauses.where(F.col("field").isNull()).groupBy("query_id").agg(F.min("alias").alias("alias"))
     rejects = queries.join(bad, "query_id").select("query_id", "query", F.lit("unknown_field").alias("reason"), "alias")
-    good = clauses.join(bad.select("query_id"), "query_id", "left_anti")
-    return boolean_search(good, scored, doc_ids), rejects
+    return clauses.join(bad.select("query_id"), "query_id", "left_anti"), rejects
 
 
 def plain_terms(queries: DataFrame) -> DataFrame:
@@ -275,7 +294,8 @@ def top_k_per_key(df: DataFrame, key: str, order: list[Column], k: Column, salt_
     """
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salt_buckets)))
     pre = salted.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_salt").orderBy(*order))).where(F.col("_r") <= k)
-    return pre.drop("_salt", "_r").withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int"))
+    ranked = pre.drop("_salt", "_r").withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int"))
+    return ranked.where(F.col("rank") <= k)
 
 
 def search_page(hits: DataFrame, pages: DataFrame, size: int = 10) -> DataFrame:
@@ -284,12 +304,22 @@ def search_page(hits: DataFrame, pages: DataFrame, size: int = 10) -> DataFrame:
     ``pages(query_id, page)``: null or below 1 means page 1. Scores are compared after
     rounding to 9 decimals, ties broken by doc_id.
     """
-    page = pages.select("query_id", F.when(F.col("page").isNull() | (F.col("page") < 1), F.lit(1)).otherwise(F.col("page")).cast("long").alias("page"))
+    page = asked_pages(pages)
     totals = hits.groupBy("query_id").agg(F.count(F.lit(1)).alias("total"))
     with_page = hits.join(page, "query_id")
     order = [F.round("score", 9).desc(), F.col("doc_id").asc()]
     ranked = top_k_per_key(with_page, "query_id", order, F.col("page") * size)
     kept = ranked.where(F.col("rank") > (F.col("page") - 1) * size).join(totals, "query_id")
+    return with_pager(kept, size)
+
+
+def asked_pages(pages: DataFrame) -> DataFrame:
+    """``(query_id, page)`` with page 1 where none or a page below 1 is asked for."""
+    return pages.select("query_id", F.greatest(F.lit(1), F.coalesce("page", F.lit(1))).cast("long").alias("page"))
+
+
+def with_pager(kept: DataFrame, size: int) -> DataFrame:
+    """Add the last page and the pages to link to, from ``total`` hits and the ``page`` shown."""
     last = F.ceil(F.col("total") / F.lit(size)).cast("int")
     pmin = F.greatest(F.lit(1), F.col("page") - 2)
     return kept.select(

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftnet.operators import languages, movies, search
+from driftnet.operators import hitpages, languages, movies, search
 from driftnet.plans import catalog
-from driftnet.session import checkpoint_root, work_dir
+from driftnet.session import work_dir
 from driftnet.sources.tables import read_table
 
 WHITESPACE_RUN = r"[\s\x1c-\x1f\x85\p{Z}]+"
@@ -107,15 +107,40 @@ def run_search_query_log(spark: SparkSession, folder: str) -> DataFrame:
     return hits
 
 
-def run_search_page(spark: SparkSession, folder: str) -> DataFrame:
-    """The requested results page of every logged query.
+def numbered_answers(spark: SparkSession, folder: str, out: str) -> tuple[DataFrame, ...]:
+    """What result pages are cut from, written under ``out``: clauses, rejects, hits, scored postings, document numbers.
 
-    The hits feed both the ranking and the per-query totals, so they are checkpointed once
-    under the shared checkpoint folder instead of being answered twice.
+    The hits are those of queries with a must or should clause. What the others find is nearly the whole catalog,
+    so their pages come from the document numbers.
     """
-    checkpoint_root(spark)
-    hits, _ = answers(spark, folder)
-    return search.search_page(hits.checkpoint(), _queries(spark, folder).select("query_id", "page"))
+    docs, postings, stats = index(spark, folder, out)
+    clauses, rejects = search.known_clauses(_queries(spark, folder))
+    scored = search.scored_postings(postings, stats, search.clause_terms(clauses))
+    hits = search.matching_documents(search.clause_scores(clauses, scored), search.query_shapes(clauses))
+    for rows, name in ((hits, "hits"), (scored, "scored_postings"), (hitpages.numbered_documents(docs), "numbers")):
+        rows.write.mode("errorifexists").parquet(f"{out}/{name}")
+    return clauses, rejects, *[spark.read.parquet(f"{out}/{name}") for name in ("hits", "scored_postings", "numbers")]
+
+
+def run_search_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The requested results page of every logged query."""
+    clauses, _, hits, scored, numbers = numbered_answers(spark, folder, work_dir(spark, "search_pages"))
+    return hitpages.whole_pages(clauses, hits, scored, numbers, _queries(spark, folder).select("query_id", "page"))
+
+
+def run_search_best_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The requested results page of every logged query, without totals, scoring only documents that can be on it."""
+    out = work_dir(spark, "search_blocks")
+    docs, postings, stats = index(spark, folder, out)
+    clauses, _ = search.known_clauses(_queries(spark, folder))
+    numbers = hitpages.numbered_documents(docs).checkpoint()
+    scored = search.scored_postings(postings, stats, search.clause_terms(clauses))
+    hitpages.blocked_postings(scored, numbers).repartition("field", "term").sortWithinPartitions("field", "term", "block").write.parquet(f"{out}/blocks")
+    blocks = spark.read.parquet(f"{out}/blocks")
+    hitpages.block_bests(blocks).write.parquet(f"{out}/block_bests")
+    pages = _queries(spark, folder).select("query_id", "page")
+    best = hitpages.best_pages(clauses, blocks, spark.read.parquet(f"{out}/block_bests"), pages)
+    return best.unionByName(hitpages.excluding_pages(clauses, blocks, numbers, pages).select(*best.columns))
 
 
 def run_search_index_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,10 +151,9 @@ def run_search_index_build(spark: SparkSession, folder: str) -> DataFrame:
 def run_search_service_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Whole search job: answers every logged query, writes result pages and rejected queries."""
     out = work_dir(spark, "search_service")
-    hits, rejects = answers(spark, folder, out)
+    clauses, rejects, hits, scored, numbers = numbered_answers(spark, folder, out)
     rejects.write.mode("errorifexists").parquet(f"{out}/rejected_queries")
-    hits.write.mode("errorifexists").parquet(f"{out}/hits")
-    page = search.search_page(spark.read.parquet(f"{out}/hits"), _queries(spark, folder).select("query_id", "page"))
+    page = hitpages.whole_pages(clauses, hits, scored, numbers, _queries(spark, folder).select("query_id", "page"))
     titles = spark.read.parquet(f"{out}/catalog").select("doc_id", "title", "rate")
     result = page.join(titles, "doc_id", "left").select("query_id", "rank", "doc_id", "title", "rate", "score", "total")
     result.write.mode("errorifexists").parquet(f"{out}/pages")
@@ -147,5 +171,5 @@ def run_complete_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_search_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Search terms by how often they are asked for, and the queries that find nothing."""
-    hits, _ = answers(spark, folder)
-    return search.search_term_stats(_queries(spark, folder), hits)
+    clauses, _, hits, scored, numbers = numbered_answers(spark, folder, work_dir(spark, "search_stats"))
+    return search.search_term_stats(_queries(spark, folder), hitpages.answered_queries(clauses, hits, scored, numbers))

@@ -73,8 +73,8 @@ def test_search_page_bounds(spark):
     assert [r["rank"] for r in rows] == list(range(21, 26))
     r = rows[0]
     assert (r["total"], r["last"], r["pmin"], r["pmax"]) == (25, 3, 1, 3)
-    first = search.search_page(hits, spark.createDataFrame([(1, None)], "query_id long, page int")).orderBy("rank").first()
-    assert first["score"] == 2.0 and first["doc_id"] == "d02"
+    first = search.search_page(hits, spark.createDataFrame([(1, None)], "query_id long, page int")).orderBy("rank").collect()
+    assert [(r["score"], r["doc_id"]) for r in first] == [(2.0, f"d{i:02d}") for i in range(2, 25, 3)] + [(1.0, "d01"), (1.0, "d04")]
 
 
 def test_complete_prefixes(spark):
