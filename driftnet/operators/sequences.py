@@ -97,72 +97,60 @@ def ordered_replay(pieces: DataFrame, key: str, sort: list[str], step, schema: s
 # ---------------------------------------------------------------- token bucket
 
 
-def rate_limit(
-    requests: DataFrame, key: str = "host", ts: str = "ts", order: str = "seq", cost: str = "cost", qps: float = 5
-) -> DataFrame:
-    """Admission of each request as ``token_buckets`` decides it, all buckets starting empty."""
-    return token_buckets(requests, None, key, ts, order, cost, qps).select(order, key, ts, "admitted")
+def bucket_rate(qps: float) -> tuple[int, int]:
+    """Tokens are counted in whole units, so that arithmetic is exact: units gained per microsecond, and units per token."""
+    rate = Fraction(qps).limit_denominator(MICROS)
+    return rate.numerator, MICROS * rate.denominator
+
+
+def take_tokens(clock: int, tokens: int, at: int, cost: int, gain: int, unit: int) -> tuple[bool, int, int]:
+    """Whether a request at time ``at`` is admitted, and the bucket's clock and tokens after it."""
+    if (at - clock) * gain >= unit:
+        tokens = min(tokens + (at - clock) * gain, cost * unit)
+        clock = at
+    admitted = tokens >= cost * unit
+    return admitted, clock, tokens - cost * unit if admitted else tokens
 
 
-def token_buckets(
-    requests: DataFrame, entry: DataFrame | None = None, key: str = "host", ts: str = "ts", order: str = "seq",
-    cost: str = "cost", qps: float = 5,
+def rate_limit(
+    requests: DataFrame, key: str = "host", ts: str = "ts", order: str = "seq", cost: str = "cost", qps: float = 5
 ) -> DataFrame:
     """Admit or deny each request by a per-key token bucket that starts empty.
 
     Per key in ``(ts, order)`` order: tokens start at 0 and the clock at the first request.
     When ``elapsed * qps >= 1`` the bucket refills to ``min(tokens + elapsed * qps, cost)``
     and the clock moves to the request; the request is admitted, and its cost subtracted,
-    when ``tokens >= cost``. A null cost is 1. Arithmetic is exact: times are integer
-    microseconds and tokens are scaled integers.
+    when ``tokens >= cost``. A null cost is 1.
 
     A request whose pause since the previous one is at least ``max(1, cost) / qps`` always
     finds a full bucket, whatever came before; such requests start independent pieces.
-
-    ``entry`` gives (key, clock, tokens) of keys whose bucket has been in use; the columns
-    ``clock`` and ``tokens`` hold each bucket's state after the request, to go on from later.
     """
-    rate = Fraction(qps).limit_denominator(MICROS)
-    num, den = rate.numerator, rate.denominator
+    gain, unit = bucket_rate(qps)
     staged = requests.select(
         order, key, ts, F.coalesce(F.col(cost), F.lit(1)).cast("long").alias("_cost"), _micros(ts).alias("_us")
     ).withColumn("_b", F.floor(F.col("_us") / F.lit(MINUTE_MICROS)).cast("long"))
     sort = ["_us", order]
     with_prev = prior_max(staged, [key], "_b", sort, "_us", "_prev")
-    need = F.greatest(F.col("_cost"), F.lit(1)) * F.lit(MICROS * den)
-    start = F.col("_prev").isNull() | ((F.col("_us") - F.col("_prev")) * F.lit(num) >= need)
-    pieces = segment_ids(with_prev.withColumn("_start", start), [key], "_b", sort, "_start")
-    if entry is None:
-        pieces = pieces.withColumns({"_clock": F.lit(None).cast("long"), "_tokens": F.lit(0).cast("long")})
-    else:
-        pieces = pieces.join(entry.select(key, F.col("clock").alias("_clock"), F.col("tokens").alias("_tokens")), key, "left")
-    schema = f"{order} long, {key} string, {ts} timestamp, {cost} long, admitted boolean, clock long, tokens long"
-    unit = MICROS * den
+    full = (F.col("_us") - F.col("_prev")) * F.lit(gain) >= F.greatest(F.col("_cost"), F.lit(1)) * F.lit(unit)
+    pieces = segment_ids(with_prev.withColumn("_start", F.col("_prev").isNull() | full), [key], "_b", sort, "_start")
+    schema = f"{order} long, {key} string, {ts} timestamp, admitted boolean, clock long, tokens long"
 
     def step(rows: dict[str, list], heads: list[bool], kept: tuple[int, int] | None):
         clock, tokens = kept or (0, 0)
         admitted, clocks, left = [], [], []
-        columns = ("_us", "_cost", "_prev", "_clock", "_tokens", "_in_clock", "_in_tokens")
-        for head, t, c, prev, old_clock, old_tokens, in_clock, in_tokens in zip(heads, *(rows[name] for name in columns)):
-            if head:
-                if not pd.isna(in_clock):
-                    clock, tokens = int(in_clock), int(in_tokens)
-                elif not pd.isna(prev):
-                    clock, tokens = int(prev), 0
-                else:
-                    clock, tokens = (t, 0) if pd.isna(old_clock) else (int(old_clock), int(old_tokens))
-            elapsed = t - clock
-            if elapsed * num >= unit:
-                tokens = min(tokens + elapsed * num, c * unit)
-                clock = t
-            enough = tokens >= c * unit
-            tokens -= c * unit if enough else 0
+        columns = ("_us", "_cost", "_prev", "_in_clock", "_in_tokens")
+        for head, t, c, prev, in_clock, in_tokens in zip(heads, *(rows[name] for name in columns)):
+            if head and not pd.isna(in_clock):
+                clock, tokens = int(in_clock), int(in_tokens)
+            elif head:
+                clock, tokens = t if pd.isna(prev) else int(prev), 0
+            enough, clock, tokens = take_tokens(clock, tokens, t, c, gain, unit)
             admitted.append(enough)
             clocks.append(clock)
             left.append(tokens)
-        return {cost: rows["_cost"], "admitted": admitted, "clock": clocks, "tokens": left}, (clock, tokens)
+        return {"admitted": admitted, "clock": clocks, "tokens": left}, (clock, tokens)
 
-    return ordered_replay(pieces, key, ["_us", order], step, schema, ["clock", "tokens"])
+    return ordered_replay(pieces, key, ["_us", order], step, schema, ["clock", "tokens"]).select(order, key, ts, "admitted")
 
 
 def admission_rate(decisions: DataFrame, key: str = "host", ts: str = "ts", order: str = "seq") -> DataFrame:

@@ -6,7 +6,7 @@ matching ``read_*`` function returns the current output table. Outputs go throug
 ``foreachBatch`` sinks that commit per batch id, so a batch replayed after a restart
 writes nothing twice.
 
-Ordered per-key jobs keep their state with ``applyInPandasWithState``. Rows that arrive
+Ordered per-key jobs keep their state with Spark's stateful operators. Rows that arrive
 after later rows of their key are placed by their order column: outputs that a late row
 changes are emitted again, and the sinks keep the newest version of each key.
 """
@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from driftnet.operators import feeds, graph, sequences
 from driftnet.operators.sequences import BUFFER, NO_LABEL, merge3, text_lines
 from driftnet.sources.store import RunStore
+from driftnet.streaming.history import OrderedHistory, keyed_state_store
 from driftnet.streaming.sinks import AppendTable, VersionedTable
 
 # The state functions below run inside Python workers; ship them by value.
@@ -202,95 +203,80 @@ def read_smooth_labels(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- token bucket
 
 
-DECISION_SCHEMA = "seq long, host string, ts timestamp, cost long, admitted boolean, clock long, tokens long"
+DECISION_SCHEMA = "seq long, host string, ts timestamp, admitted boolean"
+REQUESTS_PER_PART = 1024
 
 
 def start_rate_limit(requests: DataFrame, checkpoint: str, root: str, qps: float = 5, **kw) -> StreamingQuery:
     """Token-bucket decisions per host, right for requests of any lateness.
 
-    Every decision is stored with its bucket's state after it. A micro-batch goes on from the state
-    before each host's earliest new request and decides again what that request comes before.
+    A batch decides again what comes after each host's earliest new request; requests before it cost nothing.
     """
     table = VersionedTable(requests.sparkSession, f"{root}/decisions", _struct(DECISION_SCHEMA), ["seq"])
-    place = F.struct("ts", "seq")
+    gain, unit = sequences.bucket_rate(qps)
 
-    def handle(batch: DataFrame, bid: int) -> None:
-        new = batch.select("seq", "host", "ts", F.col("cost").cast("long").alias("cost")).dropDuplicates(["seq"])
-        known = table.read().join(new.groupBy("host").agg(F.min(place).alias("first")), "host")
-        before = known.where(place < F.col("first")).groupBy("host").agg(F.max_by(F.struct("clock", "tokens"), place).alias("s"))
-        again = known.where(place > F.col("first")).select(*new.columns).join(new.select("seq"), "seq", "left_anti")
-        table.write(sequences.token_buckets(new.unionByName(again), before.select("host", "s.*"), qps=qps), bid)
+    def decide(bucket: list, request: list) -> tuple[list, bool]:
+        clock, tokens = bucket
+        us, _, cost = request
+        admitted, *after = sequences.take_tokens(us if clock is None else clock, tokens, us, cost, gain, unit)
+        return after, admitted
+
+    def decisions(key: tuple, rows: list[list], admitted: list[bool], bucket: list) -> pd.DataFrame:
+        times = pd.to_datetime([r[0] for r in rows], unit="us", utc=True)
+        return pd.DataFrame({"seq": [r[1] for r in rows], "host": key[0], "ts": times, "admitted": admitted})
 
-    return _start(requests, checkpoint, handle, "append", **kw)
+    processor = OrderedHistory(["us", "seq", "cost"], 2, [None, 0], decide, decisions, REQUESTS_PER_PART)
+    decided = requests.select(
+        "host", "seq", F.unix_micros("ts").alias("us"), F.coalesce("cost", F.lit(1)).cast("long").alias("cost")
+    ).groupBy("host").transformWithStateInPandas(processor, DECISION_SCHEMA, "update", "none")
+    with keyed_state_store(requests.sparkSession):
+        return _start(decided, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 
 
 def read_rate_limit(spark: SparkSession, root: str) -> DataFrame:
-    decisions = VersionedTable(spark, f"{root}/decisions", _struct(DECISION_SCHEMA), ["seq"]).read()
-    return decisions.select("seq", "host", "ts", "admitted")
+    return VersionedTable(spark, f"{root}/decisions", _struct(DECISION_SCHEMA), ["seq"]).read()
 
 
 # ---------------------------------------------------------------- transfer progress
 
 
+CHUNKS_PER_PART = 1024
 PROGRESS_SCHEMA = "transfer string, seq long, ts timestamp, reported boolean, received long, percent double, rate double, eta double"
 
 
-def transfer_reports(chunks: list[tuple]) -> list[tuple]:
-    """Progress of one transfer from its ``(seq, us, started_us, bytes, size)`` chunks."""
-    out = []
-    received, last_t, last_r = 0, None, 0
-    for seq, us, st, nbytes, size in sorted(chunks):
-        if last_t is None:
-            last_t = st
-        received += nbytes
-        if us >= last_t + MICROS:
-            rate = (received - last_r) / ((us - last_t) / MICROS)
-            percent = 100.0 * received / size if size != 0 else None
-            eta = (size - received) / rate if rate != 0 else None
-            out.append((seq, us, True, received, percent, rate, eta))
-            last_t, last_r = us, received
-        else:
-            out.append((seq, us, False, received, None, None, None))
+def _next_chunk(state: list, chunk: list) -> tuple[list, tuple]:
+    """Bytes received, and time and bytes at the last report, after a chunk; and what it reports."""
+    received, last_time, last_bytes = state
+    _, us, started, size_of_chunk, size = chunk
+    received += size_of_chunk
+    last_time = started if last_time is None else last_time
+    if us < last_time + MICROS:
+        return [received, last_time, last_bytes], (False, received, None, None, None)
+    rate = (received - last_bytes) / ((us - last_time) / MICROS)
+    report = (True, received, 100.0 * received / size if size else None, rate, (size - received) / rate if rate else None)
+    return [received, us, received], report
+
+
+def _chunk_reports(key: tuple, chunks: list[list], results: list[tuple], state: list) -> pd.DataFrame:
+    out = pd.DataFrame(results, columns=["reported", "received", "percent", "rate", "eta"]).astype({c: "float64" for c in ("percent", "rate", "eta")})
+    out.insert(0, "transfer", key[0])
+    out.insert(1, "seq", [c[0] for c in chunks])
+    out.insert(2, "ts", pd.to_datetime([c[1] for c in chunks], unit="us", utc=True))
     return out
 
 
-def _progress_state(key, batches: Iterator[pd.DataFrame], state):
-    """Per transfer: all chunks so far; every batch re-derives the transfer's reports."""
-    chunks = {tuple(c)[0]: tuple(c) for c in json.loads(state.get[0])} if state.exists else {}
-    for pdf in batches:
-        rows = zip(
-            pdf["seq"].astype("int64").tolist(),
-            pdf["_us"].astype("int64").tolist(),
-            pdf["_st"].astype("int64").tolist(),
-            pdf["bytes"].astype("int64").tolist(),
-            pdf["size"].astype("int64").tolist(),
-        )
-        chunks.update({r[0]: r for r in rows})
-    state.update((json.dumps(list(chunks.values())),))
-    reports = transfer_reports(list(chunks.values()))
-    yield pd.DataFrame(
-        {
-            "transfer": [key[0]] * len(reports),
-            "seq": [r[0] for r in reports],
-            "ts": pd.to_datetime([r[1] for r in reports], unit="us", utc=True),
-            "reported": [r[2] for r in reports],
-            "received": [r[3] for r in reports],
-            "percent": [r[4] for r in reports],
-            "rate": [r[5] for r in reports],
-            "eta": [r[6] for r in reports],
-        }
-    )
-
-
 def start_transfer_progress(chunks: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
-    """Progress reports per transfer, with chunks placed by seq whatever their arrival."""
+    """Progress reports per transfer, with chunks placed by seq whatever their arrival.
+
+    A batch goes through the chunks from the earliest new one on; those before it cost nothing.
+    """
     table = VersionedTable(chunks.sparkSession, f"{root}/progress", _struct(PROGRESS_SCHEMA), ["transfer", "seq"])
+    processor = OrderedHistory(["seq", "us", "started_us", "bytes", "size"], 1, [0, None, 0], _next_chunk, _chunk_reports, CHUNKS_PER_PART)
     reports = chunks.select(
-        "transfer", "seq", "bytes", "size", F.unix_micros("ts").alias("_us"), F.unix_micros("started").alias("_st")
-    ).groupBy("transfer").applyInPandasWithState(
-        _progress_state, PROGRESS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(reports, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
+        "transfer", "seq", "bytes", "size", F.unix_micros("ts").alias("us"), F.unix_micros("started").alias("started_us")
+    ).groupBy("transfer").transformWithStateInPandas(processor, PROGRESS_SCHEMA, "update", "none")
+    with keyed_state_store(chunks.sparkSession):
+        return _start(reports, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 
 
 def read_transfer_progress(spark: SparkSession, root: str) -> DataFrame:
@@ -373,37 +359,38 @@ def read_peer_membership(spark: SparkSession, root: str) -> DataFrame:
 DOCUMENT_SCHEMA = "doc string, text string, lines int, syncs long, conflicts long, last_seq long"
 
 
-def _document_state(key, batches: Iterator[pd.DataFrame], state):
-    """Per document: master text and each client's base; edits apply in (ts, seq) order."""
-    saved = json.loads(state.get[0]) if state.exists else {"master": [], "bases": {}, "syncs": 0, "conflicts": 0, "last": -1}
-    rows = pd.concat(list(batches)).sort_values(["ts", "seq"], kind="stable")
-    master, bases = saved["master"], saved["bases"]
-    syncs, conflicts = saved["syncs"], saved["conflicts"]
-    for action, client, text in zip(rows["action"], rows["client"], rows["text"]):
-        if action == "create":
-            master = text_lines(text)
-        elif action == "open":
-            bases[client] = list(master)
-        elif action == "sync":
-            master, c = merge3(bases.get(client, master), text_lines(text), master)
-            bases[client] = list(master)
-            syncs += 1
-            conflicts += c
-    last = max(saved["last"], int(rows["seq"].max()))
-    state.update((json.dumps({"master": master, "bases": bases, "syncs": syncs, "conflicts": conflicts, "last": last}),))
-    yield pd.DataFrame(
-        {"doc": [key[0]], "text": ["\n".join(master)], "lines": [len(master)], "syncs": [syncs], "conflicts": [conflicts], "last_seq": [last]}
-    )
+def _next_edit(state: dict, edit: list) -> tuple[dict, None]:
+    """Master text, each client's base and the counts after an edit."""
+    _, seq, action, client, text = edit
+    state = state | {"last": max(state["last"], seq)}
+    if action == "create":
+        return state | {"master": text_lines(text)}, None
+    if action == "open":
+        return state | {"bases": state["bases"] | {client: state["master"]}}, None
+    master, conflicts = merge3(state["bases"].get(client, state["master"]), text_lines(text), state["master"])
+    counts = {"syncs": state["syncs"] + 1, "conflicts": state["conflicts"] + conflicts}
+    return state | counts | {"master": master, "bases": state["bases"] | {client: master}}, None
+
+
+def _current_document(key: tuple, edits: list[list], results: list[None], state: dict) -> pd.DataFrame:
+    row = (key[0], "\n".join(state["master"]), len(state["master"]), state["syncs"], state["conflicts"], state["last"])
+    return pd.DataFrame([row], columns=["doc", "text", "lines", "syncs", "conflicts", "last_seq"])
 
 
 def start_merge_edit_log(edits: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
-    """Current master text of each document, merged as its edits arrive."""
+    """Current master text of each document, merged as its edits arrive.
+
+    A late edit is merged in its place: the document goes back to how it was then, and later edits are merged again.
+    """
     table = VersionedTable(edits.sparkSession, f"{root}/documents", _struct(DOCUMENT_SCHEMA), ["doc"])
     rows = edits.where(F.col("action").isin("create", "open", "sync")).select(
-        "doc", "seq", "ts", "action", sequences.client_id(F.col("address"), F.col("user_agent")).alias("client"), "text"
+        "doc", "seq", F.unix_micros("ts").alias("us"), "action", sequences.client_id(F.col("address"), F.col("user_agent")).alias("client"), "text"
     )
-    merged = rows.groupBy("doc").applyInPandasWithState(_document_state, DOCUMENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return _start(merged, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
+    empty = {"master": [], "bases": {}, "syncs": 0, "conflicts": 0, "last": -1}
+    processor = OrderedHistory(["us", "seq", "action", "client", "text"], 2, empty, _next_edit, _current_document)
+    merged = rows.groupBy("doc").transformWithStateInPandas(processor, DOCUMENT_SCHEMA, "update", "none")
+    with keyed_state_store(edits.sparkSession):
+        return _start(merged, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 
 
 def read_merge_edit_log(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,13 @@
 import datetime as dt
+import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from driftnet.operators import sequences
 from driftnet.sources.tables import SCHEMAS
 from driftnet.streaming import jobs
+from driftnet.streaming.history import OrderedHistory
 from tests.oracle import spark_rows
 
 START = dt.datetime(2026, 1, 1)
@@ -59,3 +62,64 @@ def test_fan_out_after_a_restart_knows_new_follows(spark, tmp_path):
     run_parts(spark, tmp_path, "posts", parts, lambda stream, *a: jobs.start_fan_out(stream, next(logs), *a))
     found = {(r["owner"], r["tid"]) for r in jobs.read_fan_out(spark, f"{tmp_path}/out").collect()}
     assert found == {(1, 1), (10, 1), (1, 3), (10, 3), (12, 3)}
+
+
+def shuffled_parts(spark, rows, schema, parts, seed):
+    """Rows dealt to batches at random, some of them twice."""
+    rng = random.Random(seed)
+    dealt = [[] for _ in range(parts)]
+    for row in rows:
+        for part in rng.sample(dealt, rng.choice([1, 1, 1, 2])):
+            part.append(row)
+    return [spark.createDataFrame(p, schema) for p in dealt]
+
+
+def test_edits_in_any_batches_give_the_merged_document(spark, tmp_path):
+    """Made-up clients who edit lines of two documents, each edit arriving in any batch."""
+    rng = random.Random(7)
+    rows = [(d, i, START, None, None, "create", "a\nb\nc\nd") for i, d in enumerate(("x", "y"))]
+    for i in range(2, 150):
+        doc, client = rng.choice("xy"), f"10.0.0.{rng.randrange(3)}"
+        text = "\n".join(rng.choice([w, w, w.upper(), f"{w}{i}"]) for w in "abcd" if rng.random() < 0.9)
+        action = rng.choice(["open", "sync", "sync", "key"])
+        rows.append((doc, i, START + dt.timedelta(seconds=rng.randrange(400)), client, "agent", action, text if action == "sync" else None))
+    edits = spark.createDataFrame(rows, SCHEMAS["edit_log"])
+    run_parts(spark, tmp_path, "edit_log", shuffled_parts(spark, rows, SCHEMAS["edit_log"], 4, 1), jobs.start_merge_edit_log)
+    assert spark_rows(jobs.read_merge_edit_log(spark, f"{tmp_path}/out")) == spark_rows(sequences.merge_edit_log(edits))
+
+
+def test_chunks_in_any_batches_give_the_same_reports(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "CHUNKS_PER_PART", 8)
+    rng = random.Random(9)
+    rows = [("t", i, START, START + dt.timedelta(seconds=i * 0.3 + rng.random()), rng.randrange(900), 50_000) for i in range(100)]
+    rows += [("u", i, START, START + dt.timedelta(seconds=i), 5, 0) for i in range(4)]
+    chunks = spark.createDataFrame(rows, SCHEMAS["transfer_chunks"])
+    run_parts(spark, tmp_path, "transfer_chunks", shuffled_parts(spark, rows, SCHEMAS["transfer_chunks"], 3, 2), jobs.start_transfer_progress)
+    want = sequences.transfer_progress(chunks)
+    assert spark_rows(jobs.read_transfer_progress(spark, f"{tmp_path}/out").select(*want.columns)) == spark_rows(want)
+
+
+def test_rows_before_the_earliest_new_one_are_not_gone_through():
+    """The state of one key, kept in dictionaries here."""
+    seen = []
+
+    class Values(dict):
+        exists = lambda self: bool(self)
+        get = lambda self: self["v"]
+        update = lambda self, v: self.__setitem__("v", v)
+        getValue = dict.__getitem__
+        updateValue = dict.__setitem__
+
+    def step(total, row):
+        seen.append(row[0])
+        return total + row[1], total + row[1]
+
+    history = OrderedHistory(["at", "n"], 1, 0, step, lambda key, rows, results, state: (results[-1], state), 10)
+    history.parts, history.firsts = Values(), Values()
+    give = lambda places: list(history.handleInputRows(("k",), iter([pd.DataFrame({"at": places, "n": 1})]), None))
+    assert give(list(range(100))) == [(100, 100)]
+    seen.clear()
+    assert give([100, 101]) == [(102, 102)] and min(seen) == 90
+    seen.clear()
+    assert give([55.5]) == [(103, 103)] and min(seen) == 50
+    assert give([-1, 3]) == [(104, 104)]
