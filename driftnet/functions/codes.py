@@ -25,6 +25,12 @@ def base62(id_col: str, length: int = CODE_LENGTH) -> Column:
     return F.concat(*[F.substr(F.lit(BASE62), d + 1, F.lit(1)) for d in digits])
 
 
+def base32(code_col: str, length: int) -> Column:
+    """A cell number in geohash digits, most significant digit first."""
+    digits = [F.shiftright(code_col, 5 * (length - 1 - k)).bitwiseAND(F.lit(31)).cast("int") for k in range(length)]
+    return F.concat(*[F.substr(F.lit(BASE32), d + 1, F.lit(1)) for d in digits])
+
+
 def interval_index(value: Column, lo: float, span: float, bits: Column) -> Column:
     """Index of the cell holding ``value`` after ``bits`` halvings of ``[lo, lo + span]``.
 

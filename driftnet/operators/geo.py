@@ -45,12 +45,11 @@ def cover_boxes(boxes: DataFrame) -> DataFrame:
 
     A cell overlaps when ``cell.min <= box.max`` and ``cell.max > box.min`` on both axes. The
     candidate index ranges come from the box corners (widened by one cell for rounding) and
-    are then checked against the exact cell edges. A box with ``min_lon > max_lon`` has none. A
-    point has its one cell, also on the eastern and northern edge of the map. The cells of a wide
+    are then checked against the exact cell edges. A box with ``min_lon > max_lon`` has none. The
+    eastern and northern edge of the map belong to the last cells. The cells of a wide
     box are spread over tasks column by column.
     """
     boxes = boxes.where("min_lon <= max_lon and min_lat <= max_lat")
-    point = (F.col("min_lon") == F.col("max_lon")) & (F.col("min_lat") == F.col("max_lat"))
     p = F.col("precision")
     nlon, nlat = lon_bits(p), lat_bits(p)
     wlon, wlat = _width(360.0, nlon), _width(180.0, nlat)
@@ -68,7 +67,7 @@ def cover_boxes(boxes: DataFrame) -> DataFrame:
         (F.lit(-180.0) + F.col("_xi").cast("double") * wlon <= F.col("max_lon"))
         & (
             (F.lit(-180.0) + (F.col("_xi") + 1).cast("double") * wlon > F.col("min_lon"))
-            | (point & (F.col("min_lon") == 180.0) & (F.col("_xi") == top_lon))
+            | ((F.col("min_lon") == 180.0) & (F.col("_xi") == top_lon))
         )
     ).repartition("box_id", "_xi")
     cells = xs.select(
@@ -77,7 +76,7 @@ def cover_boxes(boxes: DataFrame) -> DataFrame:
         (F.lit(-90.0) + F.col("_yi").cast("double") * wlat <= F.col("max_lat"))
         & (
             (F.lit(-90.0) + (F.col("_yi") + 1).cast("double") * wlat > F.col("min_lat"))
-            | (point & (F.col("min_lat") == 90.0) & (F.col("_yi") == top_lat))
+            | ((F.col("min_lat") == 90.0) & (F.col("_yi") == top_lat))
         )
     )
     bounds = _bounds(F.col("_xi"), F.col("_yi"), p)

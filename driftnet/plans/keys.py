@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftnet.operators import geo, keys
+from driftnet.operators import geo, georanges, keys
 from driftnet.session import work_dir
 from driftnet.sources.store import RunStore
 from driftnet.sources.tables import read_table
@@ -126,3 +126,8 @@ def run_cover_boxes(spark: SparkSession, folder: str) -> DataFrame:
 def run_box_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of every query box in pixels, with the requests made from each."""
     return geo.box_heatmaps(read_table(spark, folder, "geo_boxes"), _access(spark, folder).select("lon", "lat"))
+
+
+def run_box_range_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of 9-character geohash cells that cover every query box, with the requests made from each."""
+    return georanges.box_ranges(read_table(spark, folder, "geo_boxes"), _access(spark, folder).select("lon", "lat"), precision=9)

@@ -129,12 +129,12 @@ x as (
   select b.*, xi from b,
     range(greatest(cast(floor((min_lon + 180) / wx) as bigint) - 1, 0),
           least(cast(floor((max_lon + 180) / wx) as bigint) + 1, cast(pow(2, nx) as bigint) - 1) + 1) t(xi)
-  where -180 + xi * wx <= max_lon and -180 + (xi + 1) * wx > min_lon),
+  where -180 + xi * wx <= max_lon and (-180 + (xi + 1) * wx > min_lon or min_lon = 180)),
 c as (
   select x.*, yi from x,
     range(greatest(cast(floor((min_lat + 90) / wy) as bigint) - 1, 0),
           least(cast(floor((max_lat + 90) / wy) as bigint) + 1, cast(pow(2, ny) as bigint) - 1) + 1) t(yi)
-  where -90 + yi * wy <= max_lat and -90 + (yi + 1) * wy > min_lat),
+  where -90 + yi * wy <= max_lat and (-90 + (yi + 1) * wy > min_lat or min_lat = 90)),
 cells as (
   select box_id, p, -90 + yi * wy min_lat, -90 + (yi + 1) * wy max_lat, -180 + xi * wx min_lon, -180 + (xi + 1) * wx max_lon
   from c),
