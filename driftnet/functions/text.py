@@ -33,6 +33,28 @@ def remove_tags(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), TAG, "")
 
 
+def inner_markup(col: Column | str, tag: str, attribute: str, value: str) -> Column:
+    """What stands inside the first ``tag`` element with this attribute; null if there is none or it is not closed.
+
+    Elements of the same tag inside it are part of it: the text is cut before each of their tags, and the parts
+    are taken until as many have been closed as opened.
+    """
+    opening = rf"""(?is)^.*?<{tag}\b[^>]*\b{attribute}\s*=\s*["']?{value}["']?(?=[\s/>])[^>]*>"""
+    rest = F.regexp_replace(_c(col), opening, "")
+    parts = F.split(rest, rf"(?i)(?=</?{tag}\b)")
+    start = F.struct(F.lit(1).alias("open"), F.lit(0).alias("length"))
+
+    def taken(state: Column, part: Column) -> Column:
+        change = F.when(part.rlike(f"(?i)^</{tag}"), -1).when(part.rlike(f"(?i)^<{tag}"), 1).otherwise(0)
+        still = F.when(state["open"] > 0, state["open"] + change).otherwise(0)
+        return F.struct(still.alias("open"), (state["length"] + F.when(still > 0, F.length(part)).otherwise(0)).alias("length"))
+
+    return F.when(
+        _c(col).rlike(opening),
+        F.aggregate(parts, start, taken, lambda s: F.when(s["open"] == 0, F.left(rest, s["length"]))),
+    )
+
+
 def unescape(col: Column | str) -> Column:
     """Decode the common named and numeric character references."""
     out = _c(col)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from driftnet.functions.text import is_json_object, meta_get, py_strip, remove_tags, unescape
+from driftnet.functions.text import inner_markup, is_json_object, meta_get, py_strip, remove_tags, unescape
 from driftnet.operators.crawl import ok_spider
 
 MOVIE_COLUMNS = [
@@ -15,7 +15,6 @@ MOVIE_COLUMNS = [
 ]
 EXPORT_COLUMNS = [c for c in MOVIE_COLUMNS if c != "seq"]
 
-INFO_DIV = r'(?s)<div id="info">(.*?)</div>'
 SUMMARY_SPAN = r'<span property="v:summary"[^>]*>([^<]*)'
 
 # Labels of the detail-page info lines.
@@ -54,8 +53,9 @@ def latest_listing(listings: DataFrame) -> DataFrame:
     )
 
 
-def has_info_div(body: Column | str = "body") -> Column:
-    return F.regexp_extract(F.col(body) if isinstance(body, str) else body, INFO_DIV, 0) != ""
+def info_block(body: Column | str = "body") -> Column:
+    """Markup of the page's info block, null where the page has none or ends within it."""
+    return inner_markup(body, "div", "id", "info")
 
 
 def _info_value(entries: Column, label: str) -> Column:
@@ -71,7 +71,7 @@ def _split_or(entries: Column, label: str, default: list[str]) -> Column:
 
 def html_pages(responses: DataFrame) -> DataFrame:
     """200 detail pages with a complete info block."""
-    return ok_spider(responses, "movie_html").where(has_info_div())
+    return ok_spider(responses, "movie_html").where(info_block().isNotNull())
 
 
 def with_listing(details: DataFrame, listings: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def extract_movies_html(responses: DataFrame, listings: DataFrame | None) -> Dat
     """
     pages = html_pages(responses)
     lines = F.filter(
-        F.split(F.replace(remove_tags(F.regexp_extract("body", INFO_DIV, 1)), F.lit(" "), F.lit("")), "\n", -1),
+        F.split(F.replace(remove_tags(info_block()), F.lit(" "), F.lit("")), "\n", -1),
         lambda x: x != "",
     )
     # Each line splits at its first ':' into label and value.
@@ -138,7 +138,7 @@ def extract_movies_html(responses: DataFrame, listings: DataFrame | None) -> Dat
 
 def html_rejects(responses: DataFrame) -> DataFrame:
     """200 detail pages without a complete info block."""
-    return ok_spider(responses, "movie_html").where(~has_info_div()).select("seq", "url")
+    return ok_spider(responses, "movie_html").where(info_block().isNull()).select("seq", "url")
 
 
 def extract_movies_json(responses: DataFrame, listings: DataFrame | None) -> DataFrame:
@@ -215,16 +215,23 @@ def _flag_exportable(catalog: DataFrame) -> DataFrame:
     return cleaned.withColumn("_ok", F.col("doc_id").isNotNull() & F.col("title").isNotNull())
 
 
-def export_catalog(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Search-ready rows and rejects (no ``doc_id`` or no title) of the stored catalog."""
+def _processed_and_total() -> list[Column]:
+    return [F.count_if(F.col("_ok")).alias("processed"), F.count(F.lit(1)).alias("total")]
+
+
+def export_catalog(catalog: DataFrame, counts: Observation | None = None) -> tuple[DataFrame, DataFrame]:
+    """Search-ready rows and rejects (no ``doc_id`` or no title) of the stored catalog.
+
+    ``counts`` learns the numbers of ``export_counts`` while the search-ready rows are written.
+    """
     flagged = _flag_exportable(catalog)
-    return flagged.where("_ok").select(*EXPORT_COLUMNS), flagged.where(~F.col("_ok")).drop("_ok")
+    counted = flagged.observe(counts, *_processed_and_total()) if counts else flagged
+    return counted.where("_ok").select(*EXPORT_COLUMNS), flagged.where(~F.col("_ok")).drop("_ok")
 
 
 def export_counts(catalog: DataFrame) -> DataFrame:
     """One row: ``processed`` (exported rows) and ``total`` (catalog rows)."""
-    flagged = _flag_exportable(catalog)
-    return flagged.agg(F.count_if("_ok").alias("processed"), F.count(F.lit(1)).alias("total"))
+    return _flag_exportable(catalog).agg(*_processed_and_total())
 
 
 # Facets of the listing crawl: nation tags, genre tags and kind tags, in crawl order.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,13 +147,24 @@ def replace_export(stored: DataFrame, root: str) -> DataFrame:
     export = RunStore(spark, f"{root}/export", _EXPORT_SCHEMA)
     last = export.last()
     run = last["run"] + 1 if last else 0
-    exported, rejects = movies.export_catalog(stored)
-    RunStore(spark, f"{root}/rejects", _REJECT_SCHEMA).commit(run, rejects, kind="snapshot")
-    RunStore(spark, f"{root}/counts", _COUNTS_SCHEMA).commit(run, movies.export_counts(stored))
-    export.commit(run, exported, kind="snapshot")
+    commit_export(run, stored, export, RunStore(spark, f"{root}/rejects", _REJECT_SCHEMA), RunStore(spark, f"{root}/counts", _COUNTS_SCHEMA))
     return export.read(latest_only=True)
 
 
+def commit_export(run: int, stored: DataFrame, export: RunStore, rejects: RunStore, counts: RunStore) -> None:
+    """Write the export, its rejects and its counts, which are taken while the export is written.
+
+    Where an earlier try wrote the export but not the counts, these are counted afresh.
+    """
+    seen = Observation()
+    exported, rejected = movies.export_catalog(stored, seen)
+    rejects.commit(run, rejected.select(*rejects.schema.fieldNames()), kind="snapshot")
+    if export.commit(run, exported, kind="snapshot"):
+        counts.commit(run, stored.sparkSession.createDataFrame([seen.get], _COUNTS_SCHEMA))
+    elif not counts.has_run(run):
+        counts.commit(run, movies.export_counts(stored))
+
+
 def run_movie_catalog_build(spark: SparkSession, folder: str) -> DataFrame:
     """Whole movie crawl job over the fetch log; returns the exported catalog."""
     result = build_movie_catalog(spark, responses_of(spark, folder), work_dir(spark, "movie_catalog"))
@@ -206,10 +217,7 @@ class MovieCatalogJob:
         known = self.catalog.read().select("doc_id").unionByName(catalog_ids(parse)).distinct()
         self.frontier.commit(run, crawl.crawl_frontier(crawl.listing_pages(parse), known))
         self.catalog.commit(run, movies.insert_new(self.catalog.read(), extracted(parse, None)))
-        exported, rejects = movies.export_catalog(self.stored())
-        self.export.commit(run, exported, kind="snapshot")
-        self.export_rejects.commit(run, rejects.select("doc_id", "title"), kind="snapshot")
-        self.counts.commit(run, movies.export_counts(self.stored()))
+        commit_export(run, self.stored(), self.export, self.export_rejects, self.counts)
         self.progress.commit(run, None, kind="progress", last_seq=last_seq)
 
     def stored(self) -> DataFrame:

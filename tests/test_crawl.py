@@ -108,6 +108,32 @@ def test_detail_page_extraction(spark):
     assert out["casts"] == [] and out["summary"] == "Tom & Jerry"
 
 
+def test_info_block_with_inner_blocks(spark):
+    import datetime as dt
+
+    # Made-up detail pages: blocks inside the info block, other spellings of its tag, one that ends within it.
+    inner = "<DIV class='a'>导演: 甲<div>\n</div></DIV>\n<divider>类型: 喜剧</divider>\n"
+    pages = [
+        f'<div><div id="info">{inner}</div>\n语言: 法语</div>', f"<div data-id=info2>x</div><div class='b' id='info' >{inner}</div >",
+        f'<div id="info">{inner}', '<div id="information">类型: 喜剧</div>',
+    ]
+    rows = [(i, dt.datetime(2026, 1, 1), "u", 200, p, {"spider": "movie_html", "id": str(i)}) for i, p in enumerate(pages)]
+    found = movies.extract_movies_html(_responses(spark, rows), None).collect()
+    assert {(r["seq"], *r["directors"], *r["genres"], *r["lang"]) for r in found} == {(0, "甲", "喜剧", "Unknown"), (1, "甲", "喜剧", "Unknown")}
+    assert {r["seq"] for r in movies.html_rejects(_responses(spark, rows)).collect()} == {2, 3}
+
+
+def test_export_counts_are_taken_while_writing(spark, tmp_path):
+    rows = [("1", "a"), ("2", None), (None, "b"), ("3", "c")]
+    catalog = spark.createDataFrame(rows, "doc_id string, title string")
+    kinds = {f.name: f.dataType for f in cp.MOVIE_SCHEMA}
+    catalog = catalog.select("*", *[F.lit(None).cast(kinds[c]).alias(c) for c in kinds if c not in catalog.columns])
+    exported = cp.replace_export(catalog, str(tmp_path))
+    assert {r["doc_id"] for r in exported.collect()} == {"1", "3"}
+    counts = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/counts/data").first()
+    assert (counts["processed"], counts["total"]) == (2, 4)
+
+
 def test_insert_new_keeps_first_and_is_idempotent(spark):
     batch = spark.createDataFrame([("a", 5, "x"), ("a", 3, "y"), ("b", 9, "z")], "doc_id string, seq long, title string")
     first = movies.insert_new(None, batch)
