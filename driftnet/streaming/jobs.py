@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from driftnet.functions.scans import prior_max
 from driftnet.operators import feeds, graph, sequences
 from driftnet.operators.sequences import BUFFER, NO_LABEL, merge3, text_lines
 from driftnet.sources.store import RunStore
@@ -146,54 +147,31 @@ def read_insert_new_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 SMOOTHED_SCHEMA = "device string, seq long, code int, smoothed int"
-#: Frames of one device whose labels are kept in one state.
-STRETCH = 4096
-
-
-def buffer_mode(frames: dict[int, int], n: int) -> int:
-    """Most frequent label of the five-slot buffer after frame ``n``; ties to the lowest slot."""
-    buf = []
-    for k in range(BUFFER):
-        m = n - ((n - k) % BUFFER)
-        buf.append(frames.get(m, NO_LABEL) if m >= 0 else NO_LABEL)
-    best = min(range(BUFFER), key=lambda k: (-buf.count(buf[k]), k))
-    return buf[best]
-
-
-def _smooth_state(key, batches: Iterator[pd.DataFrame], state):
-    """Per device and stretch: all its frames so far; emit every frame whose buffer changed."""
-    device, stretch = key
-    frames = {int(k): v for k, v in json.loads(state.get[0]).items()} if state.exists else {}
-    new: dict[int, int] = {}
-    for pdf in batches:
-        new.update(zip(pdf["seq"].astype("int64").tolist(), pdf["code"].astype("int64").tolist()))
-    frames.update(new)
-    touched = sorted(n for n in {s + d for s in new for d in range(BUFFER)} & frames.keys() if n // STRETCH == stretch)
-    state.update((json.dumps(frames),))
-    yield pd.DataFrame(
-        {
-            "device": [device] * len(touched),
-            "seq": touched,
-            "code": [frames[s] for s in touched],
-            "smoothed": [buffer_mode(frames, s) for s in touched],
-        }
-    )
+FRAMES_PER_PART = 1024
+
+
+def _next_frame(state: list, frame: list) -> tuple[list, int]:
+    """Frames so far and the buffer of the last codes; the most frequent code in it, ties to the lowest slot."""
+    number, buffer = state
+    slot = number % BUFFER
+    buffer = buffer[:slot] + [frame[1]] + buffer[slot + 1 :]
+    return [number + 1, buffer], max(buffer, key=buffer.count)
+
+
+def _smoothed_frames(key: tuple, frames: list[list], smoothed: list[int], state: list) -> pd.DataFrame:
+    return pd.DataFrame({"device": key[0], "seq": [f[0] for f in frames], "code": [f[1] for f in frames], "smoothed": smoothed})
 
 
 def start_smooth_labels(frames: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
-    """Smoothed labels per device, corrected however late a frame arrives.
+    """Smoothed labels per device, frames numbered in seq order over those present.
 
-    The frame number is ``seq``. Labels are kept for good, in one state per stretch of frames, so
-    states stay small and a busy device is spread over many. The last frames of a stretch are also
-    given to the next one, whose first buffers hold them.
+    A late frame moves all later ones of its device by a slot, so these are smoothed again.
     """
     table = VersionedTable(frames.sparkSession, f"{root}/smoothed", _struct(SMOOTHED_SCHEMA), ["device", "seq"])
-    own, later = F.floor(F.col("seq") / STRETCH), F.floor((F.col("seq") + BUFFER - 1) / STRETCH)
-    placed = frames.select("device", "seq", "code", F.explode(F.array_distinct(F.array(own, later))).alias("stretch"))
-    smoothed = placed.groupBy("device", "stretch").applyInPandasWithState(
-        _smooth_state, SMOOTHED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(smoothed, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
+    processor = OrderedHistory(["seq", "code"], 1, [0, [NO_LABEL] * BUFFER], _next_frame, _smoothed_frames, FRAMES_PER_PART)
+    smoothed = frames.select("device", "seq", "code").groupBy("device").transformWithStateInPandas(processor, SMOOTHED_SCHEMA, "update", "none")
+    with keyed_state_store(frames.sparkSession):
+        return _start(smoothed, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 
 
 def read_smooth_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -416,10 +394,10 @@ EDIT_FIELDS = "doc string, seq long, ts timestamp, address string, user_agent st
 
 
 def start_edit_sessions(edits: DataFrame, checkpoint: str, root: str, delay_seconds: int = 600, **kw) -> StreamingQuery:
-    """Sessions per document and client, with a watermark ``delay_seconds`` behind the latest edit seen.
+    """Sessions per document and client, without rows that come too late.
 
-    Edits older than the watermark of the batches before are dropped. Sessions that end before the
-    new watermark are appended for good; the edits of the others wait for the next batch.
+    A row comes too late if its time is more than ``delay_seconds`` before the latest time of all rows with a smaller
+    seq. Sessions that no later row can reach are appended for good; the edits of the others wait for the next batch.
     """
     spark = edits.sparkSession
     closed = AppendTable(spark, f"{root}/sessions", SESSION_SCHEMA)
@@ -431,12 +409,12 @@ def start_edit_sessions(edits: DataFrame, checkpoint: str, root: str, delay_seco
         if waiting.has_run(bid):
             return
         last = waiting.last()
-        rows = batch.where(F.col("action").isin("key", "sync") & F.col("address").isNotNull())
-        top = rows.agg(F.max(F.unix_micros("ts"))).first()[0]
         seen = last["last_seq"] if last else None
-        if seen is not None:
-            rows = rows.where(F.unix_micros("ts") >= seen - delay_seconds * MICROS)
-        top = max((t for t in (top, seen) if t is not None), default=None)
+        timed = batch.select(*fields, F.unix_micros("ts").alias("_us"), F.floor(F.col("seq") / sequences.SEQ_BUCKET).alias("_b"))
+        top = max((t for t in (timed.agg(F.max("_us")).first()[0], seen) if t is not None), default=None)
+        latest = F.greatest(F.col("_top"), F.lit(seen).cast("long"))
+        in_time = latest.isNull() | (F.col("_us") >= latest - delay_seconds * MICROS)
+        rows = prior_max(timed, [], "_b", ["seq"], "_us", "_top").where(in_time & F.col("action").isin("key", "sync") & F.col("address").isNotNull())
         open_rows = waiting.read(latest_only=True).unionByName(rows.select(*fields))
         ended = sequences.edit_sessions(open_rows).where(F.unix_micros("end") < F.lit(top) - delay_seconds * MICROS)
         closed.write(ended, bid)

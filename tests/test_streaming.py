@@ -26,6 +26,7 @@ def test_frame_ten_thousand_places_late(spark, tmp_path):
         F.lit("d").alias("device"), F.col("id").alias("seq"), F.timestamp_micros(F.lit(1_767_225_600_000_000) + F.col("id")).alias("ts"),
         (F.col("id") % 7 % 3).cast("int").alias("code"),
     )
+    frames = frames.where("seq not in (50, 51, 9000)")  # as lost on the way
     late = frames.where("seq in (1000, 4095)")
     run_parts(spark, tmp_path, "label_frames", [frames.where("seq not in (1000, 4095)"), late], jobs.start_smooth_labels)
     expected = sequences.smooth_labels(frames).select("device", "seq", "code", "smoothed")
@@ -42,15 +43,17 @@ def test_request_thirty_days_late(spark, tmp_path):
     assert spark_rows(jobs.read_rate_limit(spark, f"{tmp_path}/out")) == spark_rows(expected)
 
 
-def test_open_sessions_are_kept_and_old_edits_dropped(spark, tmp_path):
+def test_open_sessions_are_kept_and_late_edits_dropped(spark, tmp_path):
+    """Made-up edits; the same rows in other batches give the same sessions."""
     def edit(seq, minutes, action="key"):
         return (f"doc{seq % 2}", seq, START + dt.timedelta(minutes=minutes), "10.0.0.1", "agent", action, None)
 
-    parts = [[edit(1, 0), edit(3, 0.005), edit(2, 30)], [edit(5, 31, "sync"), edit(7, 1), edit(9, 25)], [edit(11, 31.005)]]
-    frames = [spark.createDataFrame(p, SCHEMAS["edit_log"]) for p in parts]
-    run_parts(spark, tmp_path, "edit_log", frames, jobs.start_edit_sessions)
-    kept = frames[0].unionByName(frames[1]).unionByName(frames[2]).where("seq <> 7")
-    assert spark_rows(jobs.read_edit_sessions(spark, f"{tmp_path}/out")) == spark_rows(sequences.edit_sessions(kept))
+    rows = [edit(1, 0), edit(2, 0.005), edit(3, 30, "open"), edit(4, 19.9), edit(5, 20.1), edit(6, 31, "sync"), edit(7, 1), edit(9, 25), edit(12, 31.005)]
+    kept = spark.createDataFrame([r for r in rows if r[1] not in (4, 7)], SCHEMAS["edit_log"])
+    for i, cuts in enumerate(([2, 5, 9], [9], [4, 8, 9])):
+        frames = [spark.createDataFrame(rows[a:b], SCHEMAS["edit_log"]) for a, b in zip([0, *cuts], cuts)]
+        run_parts(spark, tmp_path / str(i), "edit_log", frames, jobs.start_edit_sessions)
+        assert spark_rows(jobs.read_edit_sessions(spark, f"{tmp_path / str(i)}/out")) == spark_rows(sequences.edit_sessions(kept))
 
 
 def test_fan_out_after_a_restart_knows_new_follows(spark, tmp_path):
