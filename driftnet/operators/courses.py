@@ -107,3 +107,19 @@ def filter_courses(courses: DataFrame, text: Column | str) -> DataFrame:
     )
     kept = courses.where(F.col("cname").contains(needle) & (F.coalesce(F.col("teacher"), F.lit("")) != ""))
     return kept.select("seq", "row", "cno", "cname", "teacher", schedule.alias("schedule"))
+
+
+def course_clashes(courses: DataFrame) -> DataFrame:
+    """Pairs of courses on one page whose weeks overlap and that have overlapping periods on a weekday and part of the day."""
+    def bounds(text: Column, name: str) -> list[Column]:
+        ends = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+        return [F.get(ends, i).cast("long").alias(f"{name}{i}") for i in (0, 1)]
+
+    lessons = courses.where("weeks is not null").select("seq", "row", "cname", *bounds(F.col("weeks"), "_w"), F.explode("slots").alias("_s")).select(
+        "seq", "row", "cname", "_w0", "_w1", "_s.weekday", "_s.part", *bounds(F.col("_s.periods"), "_p")
+    )
+    others = lessons.select("seq", "weekday", "part", *[F.col(c).alias(f"other_{c}") for c in ("row", "cname", "_w0", "_w1", "_p0", "_p1")])
+    both = lessons.join(others, ["seq", "weekday", "part"]).where(
+        "row < other_row and _w0 <= other__w1 and other__w0 <= _w1 and _p0 <= other__p1 and other__p0 <= _p1"
+    )
+    return both.select("seq", "row", "other_row", "cname", "other_cname").distinct()

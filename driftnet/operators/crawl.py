@@ -222,3 +222,10 @@ def retry_schedule(responses: DataFrame) -> DataFrame:
         F.count_if(F.col("action") == "backoff").alias("backoffs"),
         F.max("not_before").alias("next_fetch"),
     )
+
+
+def crawl_error_rates(responses: DataFrame) -> DataFrame:
+    """Fetches, failed ones and their share per spider and UTC hour; a fetch failed if it calls for anything but parsing."""
+    fetches = responses.select(spider().alias("spider"), F.date_trunc("hour", "fetched_at").alias("hour"), (action() != "parse").alias("_bad"))
+    counted = fetches.groupBy("spider", "hour").agg(F.count("*").alias("fetches"), F.count_if("_bad").alias("failed"))
+    return counted.withColumn("error_rate", F.col("failed") / F.col("fetches"))

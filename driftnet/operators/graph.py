@@ -22,19 +22,34 @@ def follow_graph(follow_log: DataFrame) -> DataFrame:
     )
 
 
-def edge_intervals(follow_log: DataFrame) -> DataFrame:
-    """Intervals ``[start, end)`` in which each pair is an edge; ``end`` is null while it lasts.
+def edge_changes(follow_log: DataFrame) -> DataFrame:
+    """``(follower, followee, ts, event_id, _on)``: the actions that make a pair an edge or end it.
 
-    The state after each action (ordered by ``ts``, then ``event_id``) is follow or not; only
-    changes of state open or close an interval, so repeated follows and copied rows are
-    absorbed. Zero-length intervals from several actions at one instant are dropped.
+    The state after each action (ordered by ``ts``, then ``event_id``) is follow or not; repeated follows and
+    copied rows change nothing.
     """
     w = Window.partitionBy("follower", "followee").orderBy("ts", "event_id")
     states = follow_log.select(
         "follower", "followee", "ts", "event_id", (F.col("action") == "follow").alias("_on")
     )
-    changes = states.withColumn("_prev", F.lag("_on", 1, False).over(w)).where(F.col("_on") != F.col("_prev"))
-    bounded = changes.withColumn("end", F.lead("ts").over(w))
+    return states.withColumn("_prev", F.lag("_on", 1, False).over(w)).where(F.col("_on") != F.col("_prev")).drop("_prev")
+
+
+def follower_history(follow_log: DataFrame) -> DataFrame:
+    """Followers gained and lost per account and UTC day with any change, and their number at the day's end."""
+    daily = edge_changes(follow_log).groupBy(F.col("followee").alias("uid"), F.to_date("ts").alias("day")).agg(
+        F.count_if("_on").alias("gained"), F.count_if(~F.col("_on")).alias("lost")
+    )
+    return daily.withColumn("followers", F.sum(F.col("gained") - F.col("lost")).over(Window.partitionBy("uid").orderBy("day")))
+
+
+def edge_intervals(follow_log: DataFrame) -> DataFrame:
+    """Intervals ``[start, end)`` in which each pair is an edge; ``end`` is null while it lasts.
+
+    Zero-length intervals from several actions at one instant are dropped.
+    """
+    w = Window.partitionBy("follower", "followee").orderBy("ts", "event_id")
+    bounded = edge_changes(follow_log).withColumn("end", F.lead("ts").over(w))
     return bounded.where(F.col("_on") & (F.col("end").isNull() | (F.col("ts") < F.col("end")))).select(
         "follower", "followee", F.col("ts").alias("start"), "end"
     )

@@ -165,6 +165,11 @@ def commit_export(run: int, stored: DataFrame, export: RunStore, rejects: RunSto
         counts.commit(run, movies.export_counts(stored))
 
 
+def run_crawl_error_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of failed fetches per spider and hour."""
+    return crawl.crawl_error_rates(responses_of(spark, folder))
+
+
 def run_movie_catalog_build(spark: SparkSession, folder: str) -> DataFrame:
     """Whole movie crawl job over the fetch log; returns the exported catalog."""
     result = build_movie_catalog(spark, responses_of(spark, folder), work_dir(spark, "movie_catalog"))

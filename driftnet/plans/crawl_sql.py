@@ -21,6 +21,12 @@ select seq, url, meta['spider'] spider, status,
 from responses
 """
 
+ERROR_RATES_SQL = f"""
+select a.spider, date_trunc('hour', r.fetched_at) as hour, count(*) fetches, count(*) filter (a.action <> 'parse') failed,
+       count(*) filter (a.action <> 'parse') / count(*) error_rate
+from ({ROUTED_SQL}) a join responses r using (seq) group by 1, 2
+"""
+
 VALIDATED_SQL = """
 select seq, meta['spider'] spider,
        case when meta['spider'] is null then 'no_spider'
@@ -243,6 +249,15 @@ select seq, "row", cno, cname, teacher,
 from s
 """
 
+COURSE_CLASHES_SQL = f"""
+with s as ({SCHEDULES_SQL}),
+c as (select seq, "row", cname, string_split(replace("weeks", '周', ''), '-')::bigint[] wk, unnest(slots) x from s where "weeks" is not null),
+l as (select *, string_split(x.periods, '-')::bigint[] pd from c)
+select distinct a.seq, a."row", b."row" other_row, a.cname, b.cname other_cname
+from l a join l b on a.seq = b.seq and a."row" < b."row" and a.x.weekday = b.x.weekday and a.x.part = b.x.part
+where a.wk[1] <= b.wk[2] and b.wk[1] <= a.wk[2] and a.pd[1] <= b.pd[2] and b.pd[1] <= a.pd[2]
+"""
+
 COURSE_FILTER_SQL = f"""
 with s as ({SCHEDULES_SQL}),
 needle as (select cname text from s order by seq, "row" limit 1)

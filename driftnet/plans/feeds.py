@@ -137,3 +137,19 @@ def build_current_feeds(spark: SparkSession, folder: str, deleted: DataFrame, li
     page = feeds.home_timeline(entries, posts, limit, offset).drop("original")
     page.write.parquet(f"{out}/first_pages")
     return spark.read.parquet(f"{out}/first_pages").select("owner", "pos", "tid", "author", "ts", "body", "location")
+
+
+def run_follower_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How every account's followers grew and shrank, day by day."""
+    return graph.follower_history(read_table(spark, folder, "follow_log"))
+
+
+def run_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that pushed timelines lack, per owner and followed author."""
+    follow_log, posts = _inputs(spark, folder)
+    return feeds.feed_gaps(feeds.distinct_posts(posts), graph.edge_intervals(follow_log), THRESHOLD)
+
+
+def run_trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words a day that suddenly many more people post about."""
+    return feeds.trending_words(read_table(spark, folder, "posts"))

@@ -125,3 +125,35 @@ r as (
   from t join p using (tid))
 select * from r where pos <= 20
 """
+
+FOLLOWER_HISTORY_SQL = """
+with f as (select distinct event_id, follower, followee, action = 'follow' is_on, ts from follow_log),
+s as (select *, lag(is_on, 1, false) over (partition by follower, followee order by ts, event_id) was from f),
+d as (select followee uid, cast(ts as date) as day, count(*) filter (is_on) gained, count(*) filter (not is_on) lost
+      from s where is_on <> was group by 1, 2)
+select uid, day, gained, lost, cast(sum(gained - lost) over (partition by uid order by day) as bigint) followers from d
+"""
+
+FEED_GAPS_SQL = f"""
+with p as (select distinct tid, uid, ts from posts),
+f as (select distinct event_id, follower, followee, action, ts from follow_log),
+last as (
+  select p.tid, p.uid, p.ts, f.follower, f.action,
+         row_number() over (partition by p.tid, f.follower order by f.ts desc, f.event_id desc) rn
+  from p join f on f.followee = p.uid and f.ts <= p.ts)
+select follower as owner, uid as author, count(*) missing, min(ts) oldest, max(ts) newest
+from last where rn = 1 and action = 'follow' and follower <> uid
+  and (follower, tid) not in (select (owner, tid) from ({PUSHED_TIMELINES_SQL}))
+group by 1, 2
+"""
+
+TRENDING_WORDS_SQL = """
+with w as (select distinct cast(ts as date) as day, uid,
+             unnest(regexp_extract_all(lower(body), '\\p{Han}|(?:[^\\P{L}\\p{Han}]|[\\p{N}_])+')) word from posts),
+u as (select day, word, count(*) users from w group by 1, 2),
+r as (select a.day, a.word, a.users, 7 * a.users / (coalesce(sum(b.users), 0) + 7) rise
+      from u a left join u b on b.word = a.word and b.day between a.day - 7 and a.day - 1 group by 1, 2, 3),
+k as (select *, row_number() over (partition by day order by rise desc, users desc, word) rank
+      from r where day >= (select cast(min(ts) as date) + 7 from posts))
+select day, cast(rank as integer) rank, word, users, rise from k where rank <= 10
+"""

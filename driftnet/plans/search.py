@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from driftnet.operators import hitpages, languages, movies, search
+from driftnet.operators import exports, hitpages, languages, movies, search, spelling
 from driftnet.plans import catalog
 from driftnet.session import work_dir
+from driftnet.sources.store import RunStore
 from driftnet.sources.tables import read_table
+from driftnet.streaming.sinks import VersionedTable
 
+POSTING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in exports.POSTING] + [T.StructField(c, T.IntegerType()) for c in ("tf", "length")])
 WHITESPACE_RUN = r"[\s\x1c-\x1f\x85\p{Z}]+"
 
 
@@ -173,3 +179,49 @@ def run_search_term_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Search terms by how often they are asked for, and the queries that find nothing."""
     clauses, _, hits, scored, numbers = numbered_answers(spark, folder, work_dir(spark, "search_stats"))
     return search.search_term_stats(_queries(spark, folder), hitpages.answered_queries(clauses, hits, scored, numbers))
+
+
+def run_suggest_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest title word for every searched word that no title has."""
+    _, postings, _ = index(spark, folder)
+    titles = postings.where(F.col("field") == search.DEFAULT_FIELD).groupBy(F.col("term").alias("word")).agg(F.count("*").alias("movies"))
+    words = search.plain_tokens(_queries(spark, folder)).distinct().groupBy(F.col("term").alias("word")).agg(F.count("*").alias("searches"))
+    return spelling.suggest_spellings(words, titles)
+
+
+def run_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies added, changed and gone between the last two exports."""
+    return exports.catalog_changes(*exports.latest_two(read_table(spark, folder, "catalog_exports")))
+
+
+def stored_postings(spark: SparkSession, root: str) -> VersionedTable:
+    """The index under ``root``; a deleted posting stays as a version without ``tf``."""
+    return VersionedTable(spark, f"{root}/postings", POSTING_SCHEMA, exports.POSTING)
+
+
+def update_index(catalog_exports: DataFrame, root: str) -> DataFrame:
+    """Bring the index stored under ``root`` up to the latest export and return the changes made to it.
+
+    Where no index is stored yet, that of the export before is written first. Versions are named by the time of their
+    export, so a repeated run changes nothing more, and one that follows several exports makes up for all of them.
+    """
+    spark = catalog_exports.sparkSession
+    latest, second = [*exports.export_times(catalog_exports), 0, 0][:2]
+    table = stored_postings(spark, root)
+    earlier = [c["run"] for c in table.store.commits() if c["run"] < latest]
+    base = max(earlier, default=second)
+    before, after = exports.export_of(catalog_exports, base), exports.export_of(catalog_exports, latest)
+    if not earlier:
+        table.write(search.build_postings(before)[0], base)
+    found = f"{root}/changes-{uuid.uuid4().hex[:12]}"
+    exports.index_changes(before, after).write.mode("errorifexists").parquet(found)
+    changes = spark.read.parquet(found)
+    table.write(changes, latest)
+    stats = exports.field_statistics(table.read().where("tf is not null"))
+    RunStore(spark, f"{root}/field_stats", stats.schema).commit(latest, stats, kind="snapshot")
+    return changes
+
+
+def run_update_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings put or deleted to bring the index of the last export but one up to date."""
+    return update_index(read_table(spark, folder, "catalog_exports"), work_dir(spark, "updated_index"))

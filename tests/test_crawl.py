@@ -22,6 +22,8 @@ CASES = [
     (pg.run_course_catalog_job, sql.PROGRAM_COURSES_SQL),
     (pg.run_extract_schedules, sql.SCHEDULES_SQL),
     (cp.run_crawl_retry_schedule, sql.RETRY_SCHEDULE_SQL),
+    (cp.run_crawl_error_rates, sql.ERROR_RATES_SQL),
+    (pg.run_course_clashes, sql.COURSE_CLASHES_SQL),
 ]
 
 

@@ -20,6 +20,9 @@ CASES = [
     (fp.run_apply_unfollows, sql.UNFOLLOW_RETRACTED_TIMELINES_SQL),
     (fp.run_follow_reciprocity, sql.RECIPROCITY_SQL),
     (fp.run_suggest_follows, sql.SUGGESTED_FOLLOWS_SQL),
+    (fp.run_follower_history, sql.FOLLOWER_HISTORY_SQL),
+    (fp.run_feed_gaps, sql.FEED_GAPS_SQL),
+    (fp.run_trending_words, sql.TRENDING_WORDS_SQL),
 ]
 
 
