@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from driftnet.llm import words as W
 from driftnet.llm.components import components
-from driftnet.llm.store import kept
+from driftnet.llm.store import broadcast_if_small, kept
 
 SHINGLE = 5
 PERMUTATIONS = 128
@@ -98,36 +98,56 @@ def bands(fingerprint: Column) -> Column:
 MARGIN = 0.2
 
 
-def best_partners(codes: np.ndarray, group: np.ndarray, refuted: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each fingerprint the most alike one of another group, if alike to ``floor``: (from, to) as indices.
+def best_partners(codes: np.ndarray, group: np.ndarray, refuted: np.ndarray, floor: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each fingerprint outside the largest group up to ``most`` of the most alike ones of other groups: (from, to) as indices.
 
-    ``refuted`` holds index pairs that are not to be given again.
+    Only pairs alike to ``floor`` count. ``refuted`` holds index pairs that are not to be given again. Any pair of
+    two groups has an end outside the largest, so the members of one large family are not compared with each other.
     """
-    out_from, out_to = [], []
-    step = max(1, (1 << 24) // (len(codes) * PERMUTATIONS))
-    for at in range(0, len(codes), step):
-        near = (codes[at : at + step, None] == codes[None]).mean(2)
-        near[group[at : at + step, None] == group[None]] = 0
-        own = refuted[(refuted[:, 0] >= at) & (refuted[:, 0] < at + step)]
-        near[own[:, 0] - at, own[:, 1]] = 0
-        best = near.argmax(1)
-        found = np.flatnonzero(near[np.arange(len(best)), best] >= floor)
-        out_from.append(found + at)
-        out_to.append(best[found])
+    out_from, out_to = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    _, group, size = np.unique(group, return_inverse=True, return_counts=True)
+    asking = np.flatnonzero(group != size.argmax())
+    step, most = max(1, (1 << 24) // (len(codes) * PERMUTATIONS)), min(most, len(codes))
+    for at in range(0, len(asking), step):
+        own = asking[at : at + step]
+        near = (codes[own, None] == codes[None]).mean(2)
+        near[group[own, None] == group[None]] = 0
+        told = refuted[np.isin(refuted[:, 0], own)]
+        near[np.searchsorted(own, told[:, 0]), told[:, 1]] = 0
+        best = np.argpartition(near, -most, axis=1)[:, -most:]
+        row, place = np.nonzero(np.take_along_axis(near, best, 1) >= floor)
+        out_from.append(own[row])
+        out_to.append(best[row, place])
     return np.concatenate(out_from), np.concatenate(out_to)
 
 
-def band_links(members: DataFrame, refuted: DataFrame, floor: float) -> DataFrame:
-    """Candidate links (a, b), a < b, between groups that meet in a band.
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """Rows (band, id) of the bands that several fingerprints of (id, fingerprint) have."""
+    slim = texts.select("id", F.explode(F.array_distinct(bands(F.col("fingerprint")))).alias("band"))
+    shared = slim.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1")
+    return slim.join(shared.select("band"), "band", "left_semi")
 
-    ``members`` has (id, group, fingerprint). However many share a band, each gives one link at most.
+
+def first_links(texts: DataFrame, banded: DataFrame, floor: float) -> DataFrame:
+    """One candidate link (a, b) per text: to the most alike of those that come first in its bands."""
+    firsts = banded.groupBy("band").agg(F.min("id").alias("a"))
+    met = banded.join(firsts, "band").where("id != a").select("a", F.col("id").alias("b")).distinct()
+    named = lambda end: texts.select(F.col("id").alias(end), F.col("fingerprint").alias(f"_{end}"))
+    near = met.join(named("a"), "a").join(named("b"), "b").select("a", "b", likeness(F.col("_a"), F.col("_b")).alias("near"))
+    return near.where(F.col("near") >= floor).groupBy("b").agg(F.max_by("a", "near").alias("a")).select("a", "b")
+
+
+def band_links(members: DataFrame, banded: DataFrame, refuted: DataFrame, floor: float, most: int) -> DataFrame:
+    """Candidate links (a, b), a < b, between groups that meet in a band, up to ``most`` for each text.
+
+    ``members`` has (id, group, fingerprint), ``banded`` (band, id).
     """
-    slim = members.select("id", "group", F.explode(F.array_distinct(bands(F.col("fingerprint")))).alias("band"))
-    shared = slim.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
-    banded = slim.join(shared.select("band"), "band", "left_semi").join(members.select("id", "fingerprint"), "id")
-    met = refuted.join(banded.select(F.col("id").alias("a"), "band"), "a").join(banded.select(F.col("id").alias("b"), "band"), ["b", "band"])
+    grouped = banded.join(members.select("id", "group"), "id")
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
+    open_bands = banded.join(mixed.select("band"), "band", "left_semi")
+    met = refuted.join(open_bands.select(F.col("id").alias("a"), "band"), "a").join(open_bands.select(F.col("id").alias("b"), "band"), ["b", "band"])
     nothing = F.lit(None).cast("long")
-    rows = banded.select("band", "id", "group", "fingerprint", nothing.alias("other")).unionByName(
+    rows = open_bands.join(members, "id").select("band", "id", "group", "fingerprint", nothing.alias("other")).unionByName(
         met.select("band", F.col("a").alias("id"), nothing.alias("group"), F.lit(None).cast("binary").alias("fingerprint"), F.col("b").alias("other"))
     )
 
@@ -140,7 +160,7 @@ def band_links(members: DataFrame, refuted: DataFrame, floor: float) -> DataFram
         ids = ids[order]
         a, b = (np.searchsorted(ids, pairs.column(c).to_numpy()) for c in ("id", "other"))
         told = np.concatenate([np.stack([a, b], 1), np.stack([b, a], 1)]).astype(np.int64)
-        i, j = best_partners(codes, own.column("group").to_numpy()[order], told, floor) if len(ids) > 1 else (np.zeros(0, int),) * 2
+        i, j = best_partners(codes, own.column("group").to_numpy()[order], told, floor, most)
         return pa.table({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
 
     return rows.groupBy("band").applyInArrow(meet, "a long, b long").distinct()
@@ -158,35 +178,48 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(scan, "id long, shingles array<long>")
 
 
+def verified(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``links`` (a, b) with ``alike``: do the texts (id, text) share ``similarity`` of their shingles?"""
+    ends = broadcast_if_small(links.select(F.col("a").alias("id")).union(links.select("b")).distinct(), 1_000_000)
+    sets = shingle_sets(texts.join(ends, "id", "left_semi").dropDuplicates(["id"]))
+    both = links.join(sets.withColumnsRenamed({"id": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"id": "b", "shingles": "y"}), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    share = F.coalesce(F.try_divide(common, F.size("x") + F.size("y") - common), F.lit(1.0))
+    return both.select("a", "b", (share >= similarity).alias("alike"))
+
+
+def text_classes(named: DataFrame, texts: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Rows (code, class_id): the smallest id reachable over texts that share ``similarity`` of their shingles.
+
+    ``named`` has (id, code, fingerprint), equal texts having equal codes, and ``texts`` (id, text). First every text is
+    linked to the most alike of those that come first in its bands, which joins most families at once. In rounds, texts are
+    then linked to the most alike ones of other classes that share a band, four times as many in each round. The
+    Jaccard similarity of each link is counted on the shingles themselves. A link that does not hold is not asked again,
+    and rounds end when none is left to ask.
+    """
+    firsts = kept(named.groupBy("code").agg(F.min("id").alias("id"), F.first("fingerprint").alias("fingerprint")).where("id is not null"))
+    banded = kept(shared_bands(firsts))
+    links = refuted = firsts.sparkSession.createDataFrame([], "a long, b long")
+    classes, most = firsts.select("id", F.col("id").alias("group")), 1
+    asked = kept(first_links(firsts, banded, similarity - MARGIN))
+    while most == 1 or not asked.isEmpty():
+        checked = kept(verified(asked, texts, similarity))
+        refuted = kept(refuted.union(checked.where("not alike").select("a", "b")))
+        if not checked.where("alike").isEmpty():
+            links = kept(links.union(checked.where("alike").select("a", "b")))
+            roots = components(links).withColumnsRenamed({"node": "id", "root": "group"})
+            classes = kept(firsts.select("id").join(roots, "id", "left").select("id", F.coalesce("group", "id").alias("group")))
+        most *= 4
+        asked = kept(band_links(firsts.select("id", "fingerprint").join(classes, "id"), banded, refuted, similarity - MARGIN, most))
+    return firsts.select("code", "id").join(classes, "id").select("code", F.col("group").alias("class_id"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """Rows (id, class_id): the smallest id reachable over texts that share ``similarity`` of their shingles.
+    """Rows (id, class_id) for every row of ``docs``: the class that ``text_classes`` gives to its text.
 
-    Equal texts are one from the start. In rounds, every text is linked to the most alike text of another
-    class that shares a band of its fingerprint; the Jaccard similarity of each link is then counted on the
-    shingles themselves. A link that does not hold is not asked again, and rounds end when none is left to
-    ask. Ids must be numbers; texts without words are alike; rows with a null id get the class of their text, or null alone.
+    Ids must be numbers, and rows that share one must share a text. Texts without words are alike. Rows with a null id get
+    the class of their text, or null if no other row has it. An empty table gives an empty result.
     """
     whole = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     named = kept(with_fingerprints(whole.withColumn("code", F.xxhash64("text")), {"text": "fingerprint"}))
-    firsts = kept(named.groupBy("code").agg(F.min("id").alias("id"), F.first("fingerprint").alias("fingerprint")).where("id is not null"))
-    spark = docs.sparkSession
-    classes = firsts.select("id", F.col("id").alias("group"))
-    links = refuted = spark.createDataFrame([], "a long, b long")
-    while True:
-        asked = kept(band_links(firsts.select("id", "fingerprint").join(classes, "id"), refuted, similarity - MARGIN))
-        if asked.isEmpty():
-            break
-        ends = asked.select(F.col("a").alias("id")).union(asked.select("b")).distinct()
-        sets = shingle_sets(whole.join(ends, "id", "left_semi").dropDuplicates(["id"]))
-        both = asked.join(sets.withColumnsRenamed({"id": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"id": "b", "shingles": "y"}), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        share = F.coalesce(F.try_divide(common, F.size("x") + F.size("y") - common), F.lit(1.0))
-        checked = kept(both.select("a", "b", (share >= similarity).alias("alike")))
-        refuted = kept(refuted.union(checked.where("not alike").select("a", "b")))
-        if checked.where("alike").isEmpty():
-            continue
-        links = kept(links.union(checked.where("alike").select("a", "b")))
-        roots = components(links).withColumnsRenamed({"node": "id", "root": "group"})
-        classes = kept(firsts.select("id").join(roots, "id", "left").select("id", F.coalesce("group", "id").alias("group")))
-    classed = firsts.select("code", "id").join(classes, "id").select("code", F.col("group").alias("class_id"))
-    return named.join(classed, "code", "left").select(F.col("id").alias(id_col), "class_id")
+    return named.join(text_classes(named, whole, similarity), "code", "left").select(F.col("id").alias(id_col), "class_id")
