@@ -89,8 +89,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def bands(fingerprint: Column) -> Column:
-    """The bands of a fingerprint, each a number that also tells the band's position."""
-    cut = [F.xxhash64(F.lit(i), F.substring(fingerprint, i * BAND + 1, BAND)) for i in range(PERMUTATIONS // BAND)]
+    """The bands of a fingerprint as numbers: the band's own bytes behind its position."""
+    cut = [F.conv(F.hex(F.substring(fingerprint, i * BAND + 1, BAND)), 16, 10).cast("long") + (i << 8 * BAND) for i in range(PERMUTATIONS // BAND)]
     return F.array(*cut)
 
 
@@ -98,20 +98,22 @@ def bands(fingerprint: Column) -> Column:
 MARGIN = 0.2
 
 
-def best_partners(codes: np.ndarray, group: np.ndarray, refuted: np.ndarray, floor: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+def best_partners(codes: np.ndarray, group: np.ndarray, refuted: np.ndarray, band: int, floor: float, most: int) -> tuple[np.ndarray, np.ndarray]:
     """For each fingerprint outside the largest group up to ``most`` of the most alike ones of other groups: (from, to) as indices.
 
-    Only pairs alike to ``floor`` count. ``refuted`` holds index pairs that are not to be given again. Any pair of
+    Only pairs alike to ``floor`` count, and only those that share no band before number ``band``, so that each pair
+    is given in one band. ``refuted`` holds index pairs that are not to be given again. Any pair of
     two groups has an end outside the largest, so the members of one large family are not compared with each other.
     """
     out_from, out_to = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     _, group, size = np.unique(group, return_inverse=True, return_counts=True)
     asking = np.flatnonzero(group != size.argmax())
+    earlier = np.ascontiguousarray(codes).view(np.uint32)[:, :band]
     step, most = max(1, (1 << 24) // (len(codes) * PERMUTATIONS)), min(most, len(codes))
     for at in range(0, len(asking), step):
         own = asking[at : at + step]
         near = (codes[own, None] == codes[None]).mean(2)
-        near[group[own, None] == group[None]] = 0
+        near[(group[own, None] == group[None]) | (earlier[own, None] == earlier[None]).any(2)] = 0
         told = refuted[np.isin(refuted[:, 0], own)]
         near[np.searchsorted(own, told[:, 0]), told[:, 1]] = 0
         best = np.argpartition(near, -most, axis=1)[:, -most:]
@@ -123,7 +125,7 @@ def best_partners(codes: np.ndarray, group: np.ndarray, refuted: np.ndarray, flo
 
 def shared_bands(texts: DataFrame) -> DataFrame:
     """Rows (band, id) of the bands that several fingerprints of (id, fingerprint) have."""
-    slim = texts.select("id", F.explode(F.array_distinct(bands(F.col("fingerprint")))).alias("band"))
+    slim = texts.select("id", F.explode(bands(F.col("fingerprint"))).alias("band"))
     shared = slim.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1")
     return slim.join(shared.select("band"), "band", "left_semi")
 
@@ -134,22 +136,20 @@ def first_links(texts: DataFrame, banded: DataFrame, floor: float) -> DataFrame:
     met = banded.join(firsts, "band").where("id != a").select("a", F.col("id").alias("b")).distinct()
     named = lambda end: texts.select(F.col("id").alias(end), F.col("fingerprint").alias(f"_{end}"))
     near = met.join(named("a"), "a").join(named("b"), "b").select("a", "b", likeness(F.col("_a"), F.col("_b")).alias("near"))
-    return near.where(F.col("near") >= floor).groupBy("b").agg(F.max_by("a", "near").alias("a")).select("a", "b")
+    best = near.where(F.col("near") >= floor).groupBy("b").agg(F.max_by("a", "near").alias("a"))
+    return best.select("a", "b", F.lit(None).cast("long").alias("band"))
 
 
 def band_links(members: DataFrame, banded: DataFrame, refuted: DataFrame, floor: float, most: int) -> DataFrame:
-    """Candidate links (a, b), a < b, between groups that meet in a band, up to ``most`` for each text.
+    """Candidate links (a, b, band), a < b, between groups that meet in a band, up to ``most`` for each text.
 
-    ``members`` has (id, group, fingerprint), ``banded`` (band, id).
+    ``members`` has (id, group, fingerprint), ``banded`` (band, id), and ``refuted`` links of earlier rounds.
     """
-    grouped = banded.join(members.select("id", "group"), "id")
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high")
-    open_bands = banded.join(mixed.select("band"), "band", "left_semi")
-    met = refuted.join(open_bands.select(F.col("id").alias("a"), "band"), "a").join(open_bands.select(F.col("id").alias("b"), "band"), ["b", "band"])
+    grouped = banded.join(members, "id")
+    mixed = grouped.groupBy("band").agg(F.min("group").alias("_low"), F.max("group").alias("_high")).where("_low < _high").select("band")
     nothing = F.lit(None).cast("long")
-    rows = open_bands.join(members, "id").select("band", "id", "group", "fingerprint", nothing.alias("other")).unionByName(
-        met.select("band", F.col("a").alias("id"), nothing.alias("group"), F.lit(None).cast("binary").alias("fingerprint"), F.col("b").alias("other"))
-    )
+    told = refuted.select("band", F.col("a").alias("id"), nothing.alias("group"), F.lit(None).cast("binary").alias("fingerprint"), F.col("b").alias("other"))
+    rows = grouped.select("band", "id", "group", "fingerprint", nothing.alias("other")).unionByName(told).join(mixed, "band", "left_semi")
 
     def meet(key: tuple, rows: pa.Table) -> pa.Table:
         known = rows.column("other").is_valid()
@@ -160,10 +160,11 @@ def band_links(members: DataFrame, banded: DataFrame, refuted: DataFrame, floor:
         ids = ids[order]
         a, b = (np.searchsorted(ids, pairs.column(c).to_numpy()) for c in ("id", "other"))
         told = np.concatenate([np.stack([a, b], 1), np.stack([b, a], 1)]).astype(np.int64)
-        i, j = best_partners(codes, own.column("group").to_numpy()[order], told, floor, most)
-        return pa.table({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
+        band = key[0].as_py()
+        i, j = best_partners(codes, own.column("group").to_numpy()[order], told, band >> 8 * BAND, floor, most)
+        return pa.table({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j]), "band": np.full(len(i), band)})
 
-    return rows.groupBy("band").applyInArrow(meet, "a long, b long").distinct()
+    return rows.groupBy("band").applyInArrow(meet, "a long, b long, band long").distinct()
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -185,7 +186,7 @@ def verified(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     both = links.join(sets.withColumnsRenamed({"id": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"id": "b", "shingles": "y"}), "b")
     common = F.size(F.array_intersect("x", "y"))
     share = F.coalesce(F.try_divide(common, F.size("x") + F.size("y") - common), F.lit(1.0))
-    return both.select("a", "b", (share >= similarity).alias("alike"))
+    return both.select(*links.columns, (share >= similarity).alias("alike"))
 
 
 def text_classes(named: DataFrame, texts: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -199,12 +200,12 @@ def text_classes(named: DataFrame, texts: DataFrame, similarity: float = 0.8) ->
     """
     firsts = kept(named.groupBy("code").agg(F.min("id").alias("id"), F.first("fingerprint").alias("fingerprint")).where("id is not null"))
     banded = kept(shared_bands(firsts))
-    links = refuted = firsts.sparkSession.createDataFrame([], "a long, b long")
+    links, refuted = (firsts.sparkSession.createDataFrame([], kind) for kind in ("a long, b long", "a long, b long, band long"))
     classes, most = firsts.select("id", F.col("id").alias("group")), 1
     asked = kept(first_links(firsts, banded, similarity - MARGIN))
     while most == 1 or not asked.isEmpty():
         checked = kept(verified(asked, texts, similarity))
-        refuted = kept(refuted.union(checked.where("not alike").select("a", "b")))
+        refuted = kept(refuted.unionByName(checked.where("not alike").drop("alike")))
         if not checked.where("alike").isEmpty():
             links = kept(links.union(checked.where("alike").select("a", "b")))
             roots = components(links).withColumnsRenamed({"node": "id", "root": "group"})
