@@ -8,6 +8,7 @@ words were added or left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftnet.llm import words as W
+from driftnet.llm.store import broadcast_if_small
 
 #: Phrases that tell a license by themselves.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -33,6 +35,13 @@ NOTICES = [
             "public license as published by the free software foundation"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
     ("cc-by", "this work is licensed under a creative commons attribution"),
+    *[
+        (f"cc-by-{label}", f"this work is licensed under a creative commons attribution {terms}")
+        for label, terms in {
+            "nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike", "nc-nd": "noncommercial noderivatives",
+            "nc-sa": "noncommercial sharealike",
+        }.items()
+    ],
     ("public-domain", "this work is dedicated to the public domain"),
 ]
 GRAM = 4
@@ -118,7 +127,8 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, text
     """Rows (id, notice, label, start, end, share): spans of words that hold ``least`` of a notice's words or more.
 
     Votes are summed by diagonal; diagonals at most ``DRIFT`` apart are one span, which counts if the
-    distinct windows voting for it cover enough of the notice and it is not much longer than the notice.
+    distinct windows voting for it cover enough of the notice and it is not much longer than the notice. The words of
+    each span are then compared with the notice's. Of spans that overlap, that with the most words of its notice stays.
     Notices shorter than a window are never found. Texts that share an id are taken as one document.
     """
     spark = docs.sparkSession
@@ -134,11 +144,38 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, text
         F.flatten(F.collect_list("spots")).alias("spots"), F.min("start").alias("start"), F.max("end").alias("end")
     )
     covered = F.size(F.array_distinct(F.flatten(F.transform("spots", lambda s: F.sequence(s, s + GRAM - 1)))))
-    return (
-        spans.withColumn("share", covered / F.col("length"))
-        .where((F.col("share") >= least) & (F.col("end") - F.col("start") <= F.col("length") + F.col("length") / 4 + DRIFT))
-        .select(id_col, "notice", "label", "start", "end", "share")
-    )
+    likely = (covered >= least * F.col("length")) & (F.col("end") - F.col("start") <= F.col("length") + F.col("length") / 4 + DRIFT)
+    return compared_spans(docs, spans.where(likely), notices, text, id_col, least)
+
+
+def compared_spans(docs: DataFrame, spans: DataFrame, notices: list[tuple[str, str]], text: str, id_col: str, least: float) -> DataFrame:
+    """Spans (id, notice, start, end) whose words hold ``least`` of their notice in order, without those that a better one overlaps."""
+    wanted = [codes_of(notice)[0].tolist() for _, notice in notices]
+    listed = spans.groupBy(id_col).agg(F.collect_list(F.struct("notice", "start", "end")).alias("spans"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in W.blocks(batches, text):
+            codes, words = word_codes(block)
+            found = []
+            for i, (key, own) in enumerate(zip(rows.column(id_col).to_pylist(), rows.column("spans").to_pylist())):
+                ranked = []
+                for span in own:
+                    notice, part = wanted[span["notice"]], codes[words.first[i] + span["start"] : words.first[i] + span["end"]].tolist()
+                    same = sum(b.size for b in SequenceMatcher(None, notice, part, autojunk=False).get_matching_blocks())
+                    if same >= least * len(notice):
+                        ranked.append((same, same / len(notice), span["notice"], span["start"], span["end"]))
+                chosen = []
+                for _, share, notice, start, end in sorted(ranked, reverse=True):
+                    if all(end <= s or e <= start for _, s, e, _ in chosen):
+                        chosen.append((notice, start, end, share))
+                found += [(key, notice, notices[notice][0], start, end, share) for notice, start, end, share in chosen]
+            columns = list(zip(*found)) or [[]] * 6
+            kinds = [rows.schema.field(id_col).type, pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [id_col, "notice", "label", "start", "end", "share"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"`{id_col}` {kind}, notice int, label string, start long, end long, share double"
+    return docs.select(id_col, text).join(broadcast_if_small(listed), id_col).mapInArrow(compare, schema)
 
 
 def scan_licenses(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
