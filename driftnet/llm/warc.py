@@ -6,9 +6,11 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -22,7 +24,7 @@ CHUNK = 1 << 16
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = (
     "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, "
-    "intact boolean, payload binary"
+    "intact boolean, record_id string, payload binary"
 )
 
 
@@ -138,44 +140,93 @@ class Members:
 
 
 def page_of(uri: str | None) -> int | None:
-    number = (uri or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    """The number in a record id that ``record`` made, else nothing."""
+    number = re.fullmatch(r"<urn:page:(\d+)>", uri or "")
+    return int(number[1]) if number else None
+
+
+def sha1_of(told: str | None) -> str | None:
+    """A SHA-1 digest of a record header as bare hexadecimal; nothing for other kinds."""
+    kind, _, value = (told or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
+def without_chunks(body: bytes) -> bytes:
+    """A body sent in chunks, put together; as it is if it does not follow the form."""
+    out, rest = [], body
+    while rest:
+        size, found, rest = rest.partition(b"\r\n")
+        length = re.fullmatch(rb"\s*([0-9a-fA-F]+)\s*(;.*)?", size)
+        if not found or not length:
+            return body
+        if not int(length[1], 16):
+            break
+        out.append(rest[: int(length[1], 16)])
+        rest = rest[int(length[1], 16) + 2 :]
+    return b"".join(out)
+
+
+def http_parts(pieces: Iterator[bytes]) -> tuple[dict[bytes, bytes], Iterator[bytes]]:
+    """Header fields of an HTTP message, names in lower case, and the rest of its pieces."""
+    seen = b""
+    for piece in pieces:
+        seen += piece
+        if b"\r\n\r\n" in seen:
+            break
+    head, _, rest = seen.partition(b"\r\n\r\n")
+    fields = (line.partition(b":") for line in head.split(b"\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}, chain([rest], pieces)
 
 
 def read_records(stream: BinaryIO, payloads: bool = True) -> Iterator[tuple]:
-    """Rows as in ``RECORD`` from one archive; ``intact`` tells if lengths and digests hold."""
+    """Rows as in ``RECORD`` from one archive, a row for each record of any kind.
+
+    The payload of an HTTP response or revisit is its body, chunks put together; that of other records their whole
+    block. ``payload_bytes`` and ``payload_digest`` are those that the record tells, else those found. ``intact``
+    tells if the lengths and SHA-1 digests that are given hold; a digest may be that of the body as it was sent.
+    """
     members = Members(stream)
     while members.open_next():
         head = members.head()
-        length = int(head["content-length"])
-        whole, body, kept, seen = hashlib.sha1(), hashlib.sha1(), [], b""
-        size, in_body = 0, False
-        for piece in members.take(length):
-            whole.update(piece)
-            if not in_body:
-                seen += piece
-                if b"\r\n\r\n" not in seen:
-                    continue
-                http, _, piece = seen.partition(b"\r\n\r\n")
-                in_body = True
-            body.update(piece)
+        kind, whole = head.get("warc-type", ""), hashlib.sha1()
+
+        def block() -> Iterator[bytes]:
+            for piece in members.take(int(head["content-length"])):
+                whole.update(piece)
+                yield piece
+
+        http = kind in ("response", "revisit") and head.get("content-type", "").startswith("application/http")
+        fields, pieces = http_parts(block()) if http else ({}, block())
+        chunked = fields.get(b"transfer-encoding", b"").lower() == b"chunked"
+        sent, size, kept = hashlib.sha1(), 0, []
+        for piece in pieces:
+            sent.update(piece)
             size += len(piece)
-            if payloads:
+            if payloads or chunked:
                 kept.append(piece)
-        http_fields = dict(line.split(b": ", 1) for line in http.split(b"\r\n")[1:])
-        told = int(http_fields[b"Content-Length"])
-        code = lambda digest: "sha1:" + base64.b32encode(digest.digest()).decode()
-        intact = b"".join(members.take(4)) == b"\r\n\r\n" and not members.more() and code(whole) == head["warc-block-digest"]
-        response = head["warc-type"] == "response"
-        if response:
-            intact &= size == told and code(body) == head["warc-payload-digest"]
-        digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()
-        payload = b"".join(kept) if payloads and response else None
-        yield page_of(head["warc-record-id"]), head["warc-target-uri"], told, digest, head["warc-type"], page_of(head.get("warc-refers-to")), intact, payload
-
-
-def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """A row per record of the archive files in ``path``, with the payload of responses if asked for."""
+        payload, digests = b"".join(kept), {sent.hexdigest()}
+        if chunked:
+            payload = without_chunks(payload)
+            size = len(payload)
+            digests.add(hashlib.sha1(payload).hexdigest())
+        told = fields.get(b"content-length", b"")
+        length = int(told) if told.isdigit() and not chunked else None
+        told_block, told_payload = sha1_of(head.get("warc-block-digest")), sha1_of(head.get("warc-payload-digest"))
+        intact = b"".join(members.take(4)) == b"\r\n\r\n" and not members.more() and told_block in (None, whole.hexdigest())
+        if kind != "revisit":
+            intact &= length in (None, size) and told_payload in (None, *digests)
+        found = hashlib.sha1(payload).hexdigest() if chunked else sent.hexdigest()
+        ids = page_of(head.get("warc-record-id")), head.get("warc-target-uri", "").strip("<>") or None
+        yield (
+            *ids, size if length is None else length, told_payload or found, kind, page_of(head.get("warc-refers-to")), intact,
+            head.get("warc-record-id"), payload if payloads and kind != "revisit" else None,
+        )
+
+
+def read_archives(spark: SparkSession, path: str, payloads: bool = True, files: str = "part-*") -> DataFrame:
+    """A row per record of the archive ``files`` in ``path``, with the payload if asked for."""
     schema = RECORD if payloads else RECORD.removesuffix(", payload binary")
     names = [f.split()[0] for f in schema.split(", ")]
     kinds = [{"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "binary": pa.binary()}[f.split()[1]] for f in schema.split(", ")]
@@ -195,8 +246,8 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                 if rows:
                     yield packed(rows)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("content").mapInArrow(scan, schema)
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", files).load(path)
+    return archives.select("content").mapInArrow(scan, schema)
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
