@@ -24,8 +24,9 @@ BOILERPLATE = (
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 SEPARATORS = np.isin(np.arange(256), list(b"|<>"))
 STOPS = np.isin(np.arange(256), list(b".!?\"':;)"))
-#: Sentence ends and closing quotes outside ASCII.
-WIDE_STOPS = [int.from_bytes(c.encode()[-2:], "big") for c in "…”’»。！？"]
+#: Sentence ends and closing quotes outside ASCII: general ones, then Chinese and Japanese, Hindi, Arabic and Urdu,
+#: Armenian, Ethiopic, Burmese and Khmer.
+WIDE_STOPS = "…”’»›" "。！？；」』）．｡" "।॥" "؟؛۔" "։" "።፧" "။" "។៕"
 
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -58,6 +59,18 @@ def earlier_copies(data: np.ndarray, rows: W.Spans) -> np.ndarray:
     return out
 
 
+def ends_sentence(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Does the character whose last byte is at ``last`` end a sentence or close a quote?"""
+    out = STOPS[data[last]]
+    for size in (2, 3):
+        marks = [int.from_bytes(c.encode(), "big") for c in WIDE_STOPS if len(c.encode()) == size]
+        tail = np.zeros(len(last), np.int64)
+        for back in range(size - 1, -1, -1):
+            tail = tail << 8 | data[np.maximum(last - back, 0)]
+        out |= np.isin(tail, marks)
+    return out
+
+
 def failing_lines(block: W.Block, rows: W.Spans, spans: W.Spans, per_line: np.ndarray, copies: np.ndarray) -> np.ndarray:
     """Lines with words that break a rule.
 
@@ -69,10 +82,9 @@ def failing_lines(block: W.Block, rows: W.Spans, spans: W.Spans, per_line: np.nd
     full = np.flatnonzero(per_line)
     final = np.zeros(len(per_line), np.int64)
     final[full] = spans.end[np.searchsorted(spans.start, rows.end[full]) - 1] - 1
-    tail = data[np.maximum(final - 1, 0)].astype(np.int64) << 8 | data[final] if len(data) else final
-    ended = STOPS[tail & 255] | np.isin(tail, WIDE_STOPS)
+    ended = ends_sentence(data, final) if len(data) else np.zeros(len(final), bool)
     inside = np.zeros(len(data), bool)
-    inside[spans.end - 1] = STOPS[data[spans.end - 1]]
+    inside[spans.end - 1] = ends_sentence(data, spans.end - 1)
     marks = data == ord("!")
     shouts = np.zeros(len(data), bool)
     shouts[1:] = marks[1:] & marks[:-1]

@@ -1,7 +1,8 @@
+import random
 import re
 from collections import Counter
 
-from driftnet.llm.quality import clean_lines, quality_report
+from driftnet.llm.quality import BOILERPLATE, WIDE_STOPS, clean_lines, quality_report
 
 PROSE = "The river ran past the old mill, and nobody in the valley could say who had built it number {}."
 
@@ -46,3 +47,38 @@ def test_empty_table_and_clashing_columns(spark, make_docs):
     docs = make_docs(["a b"]).selectExpr("*", "'mine' as kept", "1 as n_words")
     assert [r["n_words"] for r in clean_lines(docs).collect()] == [2]
     assert clean_lines(docs.where("false")).count() == 0
+
+
+def test_sentence_ends_of_many_scripts(make_docs):
+    """Lines of made-up sentences: each script's own end passes; a letter whose bytes end alike does not."""
+    ends = {"हिन्दी वाक्य": "।", "جملة عربية": "؟", "اردو جملہ": "۔", "中文句子": "。", "日本語の文": "！", "ما هذا": "؛", "ខ្មែរ": "។", "fin": "»"}
+    for words, end in ends.items():
+        text = "\n".join(f"{words} {i}{end}" for i in range(60))
+        row = clean_lines(make_docs([text, text.replace(end, "弟"), text.replace(end, "")]), max_repeated=1).sort("doc_id").collect()
+        assert [r["kept"] for r in row] == [True, False, False], words
+
+
+def line_fails(line, earlier):
+    """The line rules in plain Python."""
+    words = line.split()
+    if not words:
+        return False
+    end = tuple(".!?\"':;)" + WIDE_STOPS)
+    ended = words[-1].endswith(end) or (len(words) >= 10 and any(w.endswith(end) for w in words))
+    loud = 10 * sum(line[i : i + 2] == "!!" for i in range(len(line))) > len(words)
+    noisy = 10 * len(re.findall(r"[#*$%&|<>]", line)) > len(words)
+    menu = 10 * len(re.findall(r"[|<>]", line)) > len(words)
+    stock = any(p.decode() in re.sub("[A-Z]", lambda m: m[0].lower(), line) for p in BOILERPLATE)
+    return not ended or loud or noisy or menu or stock or line in earlier
+
+
+def test_verdict_equals_plain_python(make_docs):
+    rng = random.Random(2)
+    pieces = ["word", "Ünï", "end.", "wow!!", "a|b", "<x>", "$5", "Click here", "文。", "弟", "privacy policy", "(so)", "…", "né»"]
+    texts = ["\n".join(" ".join(rng.choices(pieces[: rng.choice([3, 14])], k=rng.randrange(14))) for _ in range(rng.randrange(1, 25))) for _ in range(150)]
+    for r in clean_lines(make_docs(texts), min_words=1, max_repeated=1).collect():
+        lines = r["text"].split("\n")
+        failed = [line_fails(line, lines[:i]) for i, line in enumerate(lines)]
+        lost = sum(len(line.split()) for line, bad in zip(lines, failed) if bad)
+        assert r["clean_text"] == "\n".join(line for line, bad in zip(lines, failed) if not bad)
+        assert (r["lost_words"], r["kept"]) == (lost, r["n_words"] > 0 and 2 * lost <= r["n_words"])
