@@ -23,6 +23,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("seq", _L), ("fetched_at", _TS), ("url", _S), ("status", _I), ("body", _S),
         ("meta", T.MapType(_S, _S, True)),
     ),
+    "catalog_exports": _schema(
+        ("exported_at", _TS), ("doc_id", _S), ("title", _S), ("url", _S), ("rate", _D),
+        *[(c, T.ArrayType(_S)) for c in ("directors", "casts", "genres", "source", "lang", "release_date", "runtime", "aliases")],
+        ("imdb_url", _S), ("summary", _S),
+    ),
     "persona_lines": _schema(("line_id", _L), ("file", _S), ("line", _S)),
     "search_log": _schema(("query_id", _L), ("ts", _TS), ("query", _S), ("page", _I)),
     "edit_log": _schema(
