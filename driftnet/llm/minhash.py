@@ -200,16 +200,18 @@ def text_classes(named: DataFrame, texts: DataFrame, similarity: float = 0.8) ->
     """
     firsts = kept(named.groupBy("code").agg(F.min("id").alias("id"), F.first("fingerprint").alias("fingerprint")).where("id is not null"))
     banded = kept(shared_bands(firsts))
-    links, refuted = (firsts.sparkSession.createDataFrame([], kind) for kind in ("a long, b long", "a long, b long, band long"))
+    refuted = firsts.sparkSession.createDataFrame([], "a long, b long, band long")
     classes, most = firsts.select("id", F.col("id").alias("group")), 1
     asked = kept(first_links(firsts, banded, similarity - MARGIN))
     while most == 1 or not asked.isEmpty():
         checked = kept(verified(asked, texts, similarity))
         refuted = kept(refuted.unionByName(checked.where("not alike").drop("alike")))
-        if not checked.where("alike").isEmpty():
-            links = kept(links.union(checked.where("alike").select("a", "b")))
-            roots = components(links).withColumnsRenamed({"node": "id", "root": "group"})
-            classes = kept(firsts.select("id").join(roots, "id", "left").select("id", F.coalesce("group", "id").alias("group")))
+        alike = checked.where("alike")
+        if not alike.isEmpty():
+            group_of = lambda end: classes.select(F.col("id").alias(end), F.col("group").alias(f"_{end}"))
+            met = alike.join(group_of("a"), "a").join(group_of("b"), "b").select("_a", "_b")
+            roots = components(met).withColumnRenamed("node", "group")
+            classes = kept(classes.join(roots, "group", "left").select("id", F.coalesce("root", "group").alias("group")))
         most *= 4
         asked = kept(band_links(firsts.select("id", "fingerprint").join(classes, "id"), banded, refuted, similarity - MARGIN, most))
     return firsts.select("code", "id").join(classes, "id").select("code", F.col("group").alias("class_id"))
