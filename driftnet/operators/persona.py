@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftnet.session import work_dir
+
 SPLIT_OF_FILE = r"_(train|valid)$"
 FILES = [f"{kind}_{split}" for kind in ("users", "fans", "statuses") for split in ("train", "valid")]
 
@@ -185,13 +187,16 @@ def predict_attributes(features: DataFrame, labels: DataFrame, targets: list[str
     """Per validation uid, each target's label when known, else a logistic-regression prediction.
 
     One multinomial model per target, L2-regularised with strength 1 (``regParam = 1/n`` on
-    unstandardised features), trained on every user labelled for that target.
+    unstandardised features), trained on every user labelled for that target. Fitted models are
+    stored under the checkpoint root and predict as read back: a model fresh from training holds a
+    summary bound to its session, which can't be sent to tasks once the session has observed metrics.
     """
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
     from pyspark.ml.feature import IndexToString, StringIndexer
 
     from concurrent.futures import ThreadPoolExecutor
 
+    models = work_dir(features.sparkSession, "attribute_models")
     data = features.join(labels.select("split", "uid", *targets), ["split", "uid"], "left")
     valid = data.where(F.col("split") == "valid").select("uid", "features", *targets)
 
@@ -202,9 +207,10 @@ def predict_attributes(features: DataFrame, labels: DataFrame, targets: list[str
         if n == 0:
             return None
         indexer = StringIndexer(inputCol="_y", outputCol="label").fit(train)
-        model = LogisticRegression(
+        LogisticRegression(
             regParam=1.0 / n, elasticNetParam=0.0, standardization=False, family="multinomial", maxIter=MAX_ITER
-        ).fit(indexer.transform(train))
+        ).fit(indexer.transform(train)).save(f"{models}/{target}")
+        model = LogisticRegressionModel.load(f"{models}/{target}")
         unknown = valid.where(~known).select("uid", "features")
         return IndexToString(inputCol="prediction", outputCol=f"_p_{target}", labels=indexer.labels).transform(
             model.transform(unknown)

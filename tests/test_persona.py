@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from driftnet.operators import persona
@@ -91,6 +92,17 @@ def test_predictions_learn_what_words_reveal(spark):
     assert all(found[uid] == "mf"[int(uid) % 2] for uid in found)
 
 
+def test_predictions_after_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up users of two genders; one has no label.
+    rows = [("train", "1", "engine oil"), ("train", "2", "garden rose"), ("valid", "3", "engine engine")]
+    docs = spark.createDataFrame(rows, "split string, uid string, text string")
+    known = spark.createDataFrame([("train", "1", "m"), ("train", "2", "f")], "split string, uid string, gender string")
+    assert [tuple(r) for r in persona.predict_attributes(persona.feature_vectors(docs), known, ["gender"]).collect()] == [("3", "m")]
+
+
 def test_keywords_leave_stop_words_out(spark):
     docs = spark.createDataFrame([("train", "1", "the the river mill"), ("train", "2", "the river")], "split string, uid string, text string")
     stop = spark.createDataFrame([("The",)], "term string")
