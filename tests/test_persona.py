@@ -103,6 +103,12 @@ def test_predictions_after_observed_metrics(spark):
     assert [tuple(r) for r in persona.predict_attributes(persona.feature_vectors(docs), known, ["gender"]).collect()] == [("3", "m")]
 
 
+def test_whole_job_after_observed_metrics(spark, small_dir):
+    spark.range(3).observe(Observation(), F.count(F.lit(1)).alias("n")).collect()
+    out = pp.run_persona_attribute_job(spark, small_dir)
+    assert out.count() == pp.latest_labels(spark, small_dir, "valid").count()
+
+
 def test_keywords_leave_stop_words_out(spark):
     docs = spark.createDataFrame([("train", "1", "the the river mill"), ("train", "2", "the river")], "split string, uid string, text string")
     stop = spark.createDataFrame([("The",)], "term string")
