@@ -99,3 +99,15 @@ def test_refresh_since_follow_recovers_unpushed(spark):
     by_cursor = {r["tid"] for r in feeds.refresh_timelines(timeline, posts, edges).collect()}
     by_follow = {r["tid"] for r in feeds.refresh_timelines(timeline, posts, edges, since="follow").collect()}
     assert by_cursor == {11} and by_follow == {10, 11}
+
+
+def test_refresh_reads_only_posts_after_the_newest_entry(spark):
+    # Author 2 posts 1000 times; 300 owners' newest entries are as old as its last but two.
+    posts = spark.range(1000).select(F.col("id").alias("tid"), F.lit(2).cast("long").alias("uid"), F.timestamp_seconds("id").alias("ts"))
+    owners = spark.range(10, 310)
+    edges = owners.select(F.col("id").alias("follower"), F.lit(2).cast("long").alias("followee"), F.timestamp_seconds(F.lit(0)).alias("since"))
+    timeline = owners.select(F.col("id").alias("owner"), (-F.col("id")).alias("tid"), F.col("id").alias("author"), F.timestamp_seconds(F.lit(997)).alias("ts"))
+    found = feeds.posts_after(timeline.select("owner", F.lit(2).cast("long").alias("author"), F.col("ts").alias("cursor")), posts)
+    assert {(r["tid"], r["n"]) for r in found.groupBy("tid").agg(F.count("*").alias("n")).collect()} == {(998, 300), (999, 300)}
+    refreshed = feeds.refresh_timelines(timeline, posts, edges)
+    assert refreshed.count() == 300 * 4 and refreshed.where("author = 2").agg(F.min("tid")).first()[0] == 997
