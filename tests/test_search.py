@@ -118,3 +118,21 @@ def test_ratings_and_dates(spark):
     assert {(r["query_id"], r["doc_id"], r["score"]) for r in hits} == {
         (1, "1", 1.0), (2, "1", 1.0), (2, "2", 1.0), (3, "1", 1.0), (5, "1", 0.0), (5, "2", 0.0),
     }
+
+
+def test_all_but_excluded_documents(spark):
+    docs = spark.range(50).select(F.col("id").cast("string").alias("doc_id"))
+    queries = spark.createDataFrame([(1,), (2,)], "query_id long")
+    excluded = spark.createDataFrame([(1, "7"), (1, "7"), (1, "9")], "query_id long, doc_id string")
+    rows = search.all_but(queries, excluded, docs)
+    got = [tuple(r) for r in rows.collect()]
+    want = {(q, str(d)) for q in (1, 2) for d in range(50)} - {(1, "7"), (1, "9")}
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_common_terms_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 10)
+    terms = spark.createDataFrame([(q, "a") for q in range(20)] + [(1, "b")], "query_id long, term string")
+    postings = spark.createDataFrame([("a", str(d)) for d in range(5)] + [("b", "0"), ("c", "1")], "term string, doc_id string")
+    got = [(r["query_id"], r["term"], r["doc_id"]) for r in search.join_postings(terms, postings, ["term"]).collect()]
+    assert sorted(got) == sorted([(q, "a", str(d)) for q in range(20) for d in range(5)] + [(1, "b", "0")])
