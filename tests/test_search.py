@@ -136,3 +136,14 @@ def test_common_terms_are_spread_over_tasks(spark, monkeypatch):
     postings = spark.createDataFrame([("a", str(d)) for d in range(5)] + [("b", "0"), ("c", "1")], "term string, doc_id string")
     got = [(r["query_id"], r["term"], r["doc_id"]) for r in search.join_postings(terms, postings, ["term"]).collect()]
     assert sorted(got) == sorted([(q, "a", str(d)) for q in range(20) for d in range(5)] + [(1, "b", "0")])
+
+
+def test_matches_of_a_lot_stay_in_their_task(spark, monkeypatch):
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 10)
+    postings, stats = search.build_postings(_docs(spark))
+    clauses = search.parse_clauses(_queries(spark, [(i, "iron ?giant -up") for i in range(9)]))
+    found = search.found_documents(clauses, search.scored_postings(postings, stats))
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    lots, tasks = {r["lot"] for r in rows}, {(r["lot"], r["task"]) for r in rows}
+    assert len(lots) == len(tasks) > 1
+    assert sorted((r["query_id"], r["doc_id"]) for r in rows) == [(i, d) for i in range(9) for d in ("1", "2")]
