@@ -30,7 +30,7 @@ from driftnet.functions.scans import prior_max
 from driftnet.operators import feeds, graph, sequences
 from driftnet.operators.sequences import BUFFER, NO_LABEL, merge3, text_lines
 from driftnet.sources.store import RunStore
-from driftnet.streaming.history import OrderedHistory, keyed_state_store
+from driftnet.streaming.history import keyed_state_store, with_history
 from driftnet.streaming.sinks import AppendTable, VersionedTable
 
 # The state functions below run inside Python workers; ship them by value.
@@ -158,8 +158,8 @@ def _next_frame(state: list, frame: list) -> tuple[list, int]:
     return [number + 1, buffer], max(buffer, key=buffer.count)
 
 
-def _smoothed_frames(key: tuple, frames: list[list], smoothed: list[int], state: list) -> pd.DataFrame:
-    return pd.DataFrame({"device": key[0], "seq": [f[0] for f in frames], "code": [f[1] for f in frames], "smoothed": smoothed})
+def _smoothed_frames(key: tuple, frames: list[list], smoothed: list[int], state: list) -> list[tuple]:
+    return [(*key, *frame, label) for frame, label in zip(frames, smoothed)]
 
 
 def start_smooth_labels(frames: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
@@ -168,8 +168,8 @@ def start_smooth_labels(frames: DataFrame, checkpoint: str, root: str, **kw) ->
     A late frame moves all later ones of its device by a slot, so these are smoothed again.
     """
     table = VersionedTable(frames.sparkSession, f"{root}/smoothed", _struct(SMOOTHED_SCHEMA), ["device", "seq"])
-    processor = OrderedHistory(["seq", "code"], 1, [0, [NO_LABEL] * BUFFER], _next_frame, _smoothed_frames, FRAMES_PER_PART)
-    smoothed = frames.select("device", "seq", "code").groupBy("device").transformWithStateInPandas(processor, SMOOTHED_SCHEMA, "update", "none")
+    history = (["seq", "code"], 1, [0, [NO_LABEL] * BUFFER], _next_frame, _smoothed_frames, FRAMES_PER_PART)
+    smoothed = with_history(frames.select("device", "seq", "code"), "device", SMOOTHED_SCHEMA, *history)
     with keyed_state_store(frames.sparkSession):
         return _start(smoothed, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 
@@ -199,14 +199,12 @@ def start_rate_limit(requests: DataFrame, checkpoint: str, root: str, qps: float
         admitted, *after = sequences.take_tokens(us if clock is None else clock, tokens, us, cost, gain, unit)
         return after, admitted
 
-    def decisions(key: tuple, rows: list[list], admitted: list[bool], bucket: list) -> pd.DataFrame:
-        times = pd.to_datetime([r[0] for r in rows], unit="us", utc=True)
-        return pd.DataFrame({"seq": [r[1] for r in rows], "host": key[0], "ts": times, "admitted": admitted})
+    def decisions(key: tuple, rows: list[list], admitted: list[bool], bucket: list) -> list[tuple]:
+        return [(seq, *key, us, enough) for (us, seq, _), enough in zip(rows, admitted)]
 
-    processor = OrderedHistory(["us", "seq", "cost"], 2, [None, 0], decide, decisions, REQUESTS_PER_PART)
-    decided = requests.select(
-        "host", "seq", F.unix_micros("ts").alias("us"), F.coalesce("cost", F.lit(1)).cast("long").alias("cost")
-    ).groupBy("host").transformWithStateInPandas(processor, DECISION_SCHEMA, "update", "none")
+    rows = requests.select("host", "seq", F.unix_micros("ts").alias("us"), F.coalesce("cost", F.lit(1)).cast("long").alias("cost"))
+    history = (["us", "seq", "cost"], 2, [None, 0], decide, decisions, REQUESTS_PER_PART)
+    decided = with_history(rows, "host", "seq long, host string, us long, admitted boolean", *history).withColumn("ts", F.timestamp_micros("us"))
     with keyed_state_store(requests.sparkSession):
         return _start(decided, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 
@@ -235,12 +233,8 @@ def _next_chunk(state: list, chunk: list) -> tuple[list, tuple]:
     return [received, us, received], report
 
 
-def _chunk_reports(key: tuple, chunks: list[list], results: list[tuple], state: list) -> pd.DataFrame:
-    out = pd.DataFrame(results, columns=["reported", "received", "percent", "rate", "eta"]).astype({c: "float64" for c in ("percent", "rate", "eta")})
-    out.insert(0, "transfer", key[0])
-    out.insert(1, "seq", [c[0] for c in chunks])
-    out.insert(2, "ts", pd.to_datetime([c[1] for c in chunks], unit="us", utc=True))
-    return out
+def _chunk_reports(key: tuple, chunks: list[list], results: list[tuple], state: list) -> list[tuple]:
+    return [(*key, chunk[0], chunk[1], *result) for chunk, result in zip(chunks, results)]
 
 
 def start_transfer_progress(chunks: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
@@ -249,10 +243,9 @@ def start_transfer_progress(chunks: DataFrame, checkpoint: str, root: str, **kw)
     A batch goes through the chunks from the earliest new one on; those before it cost nothing.
     """
     table = VersionedTable(chunks.sparkSession, f"{root}/progress", _struct(PROGRESS_SCHEMA), ["transfer", "seq"])
-    processor = OrderedHistory(["seq", "us", "started_us", "bytes", "size"], 1, [0, None, 0], _next_chunk, _chunk_reports, CHUNKS_PER_PART)
-    reports = chunks.select(
-        "transfer", "seq", "bytes", "size", F.unix_micros("ts").alias("us"), F.unix_micros("started").alias("started_us")
-    ).groupBy("transfer").transformWithStateInPandas(processor, PROGRESS_SCHEMA, "update", "none")
+    rows = chunks.select("transfer", "seq", "bytes", "size", F.unix_micros("ts").alias("us"), F.unix_micros("started").alias("started_us"))
+    history = (["seq", "us", "started_us", "bytes", "size"], 1, [0, None, 0], _next_chunk, _chunk_reports, CHUNKS_PER_PART)
+    reports = with_history(rows, "transfer", PROGRESS_SCHEMA.replace("ts timestamp", "us long"), *history).withColumn("ts", F.timestamp_micros("us"))
     with keyed_state_store(chunks.sparkSession):
         return _start(reports, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 
@@ -350,9 +343,8 @@ def _next_edit(state: dict, edit: list) -> tuple[dict, None]:
     return state | counts | {"master": master, "bases": state["bases"] | {client: master}}, None
 
 
-def _current_document(key: tuple, edits: list[list], results: list[None], state: dict) -> pd.DataFrame:
-    row = (key[0], "\n".join(state["master"]), len(state["master"]), state["syncs"], state["conflicts"], state["last"])
-    return pd.DataFrame([row], columns=["doc", "text", "lines", "syncs", "conflicts", "last_seq"])
+def _current_document(key: tuple, edits: list[list], results: list[None], state: dict) -> list[tuple]:
+    return [(*key, "\n".join(state["master"]), len(state["master"]), state["syncs"], state["conflicts"], state["last"])]
 
 
 def start_merge_edit_log(edits: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
@@ -365,8 +357,7 @@ def start_merge_edit_log(edits: DataFrame, checkpoint: str, root: str, **kw) ->
         "doc", "seq", F.unix_micros("ts").alias("us"), "action", sequences.client_id(F.col("address"), F.col("user_agent")).alias("client"), "text"
     )
     empty = {"master": [], "bases": {}, "syncs": 0, "conflicts": 0, "last": -1}
-    processor = OrderedHistory(["us", "seq", "action", "client", "text"], 2, empty, _next_edit, _current_document)
-    merged = rows.groupBy("doc").transformWithStateInPandas(processor, DOCUMENT_SCHEMA, "update", "none")
+    merged = with_history(rows, "doc", DOCUMENT_SCHEMA, ["us", "seq", "action", "client", "text"], 2, empty, _next_edit, _current_document)
     with keyed_state_store(edits.sparkSession):
         return _start(merged, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 

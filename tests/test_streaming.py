@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from driftnet.operators import sequences
 from driftnet.sources.tables import SCHEMAS
 from driftnet.streaming import jobs
-from driftnet.streaming.history import OrderedHistory
+from driftnet.streaming.history import GroupedHistory, OrderedHistory
 from tests.oracle import spark_rows
 
 START = dt.datetime(2026, 1, 1)
@@ -126,3 +126,33 @@ def test_rows_before_the_earliest_new_one_are_not_gone_through():
     seen.clear()
     assert give([55.5]) == [(103, 103)] and min(seen) == 50
     assert give([-1, 3]) == [(104, 104)]
+
+
+def test_keys_of_a_group_are_stored_together_but_gone_through_apart():
+    """The state of one group, kept in dictionaries here that count how often they are asked."""
+    asked = []
+
+    class Values(dict):
+        get = lambda self: asked.append("get") or self.setdefault("v", None)
+        update = lambda self, v: asked.append("update") or self.__setitem__("v", v)
+        getValue = lambda self, k: asked.append("part") or self[k]
+        updateValue = lambda self, k, v: asked.append("part") or self.__setitem__(k, v)
+
+    def step(total, row):
+        return total + row[1], total + row[1]
+
+    history = GroupedHistory("k", ["k", "total"], ["at", "n"], 1, 0, step, lambda key, rows, results, state: [(*key, state)], 10)
+    history.earlier, history.group = Values(), Values()
+
+    def give(rows):
+        asked.clear()
+        frames = history.handleInputRows((0,), iter([pd.DataFrame(rows, columns=["k", "at", "n"])]), None)
+        return {k: total for frame in frames for k, total in frame.itertuples(index=False)}
+
+    keys = [f"k{i}" for i in range(200)]
+    assert give([(k, 0, 1) for k in keys] + [(None, 0, 5)]) == dict.fromkeys(keys, 1) | {None: 5}
+    assert asked == ["get", "update"]
+    assert give([("long", i, 1) for i in range(1, 96)]) == {"long": 95}
+    assert give([("long", 96, 1), ("k3", 1, 1)]) == {"long": 96, "k3": 2} and asked == ["get", "update"]
+    assert give([("long", 55.5, 1), ("long", 0, 1)]) == {"long": 98}
+    assert give([("long", 97 + i, 1) for i in range(30)]) == {"long": 128}
