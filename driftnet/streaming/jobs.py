@@ -67,13 +67,17 @@ EDGE_STATE = T.StructType(
 
 
 def start_follow_graph(events: DataFrame, checkpoint: str, root: str, **kw) -> StreamingQuery:
-    """Latest action per pair (by ts, then event id) as a streaming aggregation in update mode."""
+    """Latest action per pair (by ts, then event id) as a streaming aggregation in update mode.
+
+    Every pair that was ever logged stays in the state, so it is kept in RocksDB rather than in the memory of the tasks.
+    """
     table = VersionedTable(events.sparkSession, f"{root}/pairs", EDGE_STATE, ["follower", "followee"])
     last = events.groupBy("follower", "followee").agg(
         F.max_by(F.struct("action", "ts"), F.struct("ts", "event_id")).alias("_l")
     )
     rows = last.select("follower", "followee", F.col("_l.action").alias("action"), F.col("_l.ts").alias("since"))
-    return _start(rows, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
+    with keyed_state_store(events.sparkSession):
+        return _start(rows, checkpoint, lambda df, bid: table.write(df, bid), "update", **kw)
 
 
 def read_follow_graph(spark: SparkSession, root: str) -> DataFrame:

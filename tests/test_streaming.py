@@ -156,3 +156,13 @@ def test_keys_of_a_group_are_stored_together_but_gone_through_apart():
     assert give([("long", 96, 1), ("k3", 1, 1)]) == {"long": 96, "k3": 2} and asked == ["get", "update"]
     assert give([("long", 55.5, 1), ("long", 0, 1)]) == {"long": 98}
     assert give([("long", 97 + i, 1) for i in range(30)]) == {"long": 128}
+
+
+def test_follow_pairs_are_kept_outside_the_memory_of_tasks(spark, tmp_path):
+    log = "event_id long, follower long, followee long, action string, ts timestamp"
+    rows = spark.range(6).selectExpr("id as event_id", "id % 3 as follower", "7L as followee", "if(id = 5, 'unfollow', 'follow') as action", "timestamp_seconds(id) as ts")
+    rows.write.parquet(f"{tmp_path}/log")
+    query = jobs.start_follow_graph(spark.readStream.schema(log).parquet(f"{tmp_path}/log"), f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for p in query.recentProgress for state in p["stateOperators"] for name in state["customMetrics"])
+    assert sorted(r["follower"] for r in jobs.read_follow_graph(spark, f"{tmp_path}/out").collect()) == [0, 1]
